@@ -188,3 +188,19 @@ def approx_top_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return approx.sampled_null_profile(_all(spark, folder))
+
+
+def stored_quality_checks(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The bundled raw-data rules checked on the stored tables, one scan per table.
+
+    Presence rows compare the contract with the tables in ``folder``; value
+    rules see the stored values (NaN in doubles counts as null).
+    """
+    from landfall.operators import quality
+    from landfall.sources import files
+
+    present = {e.name for e in files.list_entries(spark, folder)}
+    tables = {t.name: read_table(spark, folder, t.name) for t in C.MARKETPLACE.tables
+              if f"{t.name}.parquet" in present}
+    headers = {n: df.columns for n, df in tables.items()}
+    return quality.quality_report(spark, C.MARKETPLACE, tables, headers, _ts(run_ts))
