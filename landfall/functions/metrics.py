@@ -30,15 +30,15 @@ def double_text(c: str | Column) -> Column:
     """
     c = col_of(c)
     plain = c.cast("string")
-    whole = F.concat(c.cast("decimal(38,0)").cast("string"), F.lit(".0"))
-    fraction = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", "")
+    whole = F.concat(c.try_cast("decimal(38,0)").cast("string"), F.lit(".0"))
+    fraction = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", "")
     return (
         F.when(c.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(c), F.lit("nan"))
         .when(c == F.lit(float("inf")), F.lit("inf"))
         .when(c == F.lit(float("-inf")), F.lit("-inf"))
         .when(~plain.contains("E"), plain)
-        .when((c == F.floor(c)) & (F.abs(c) < 1e38), whole)
+        .when((c % 1 == 0) & (F.abs(c) < 1e38), whole)
         .otherwise(F.coalesce(fraction, plain))
     )
 

@@ -204,3 +204,9 @@ def stored_quality_checks(spark: SparkSession, folder: str, run_ts: dt.datetime
               if f"{t.name}.parquet" in present}
     headers = {n: df.columns for n, df in tables.items()}
     return quality.quality_report(spark, C.MARKETPLACE, tables, headers, _ts(run_ts))
+
+
+def late_order_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows arriving more than three days behind the latest purchase seen."""
+    from landfall.operators import arrival
+    return arrival.late_order_rows(with_stored_order(read_table(spark, folder, "shop_orders")))
