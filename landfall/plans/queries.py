@@ -210,3 +210,17 @@ def late_order_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Order rows arriving more than three days behind the latest purchase seen."""
     from landfall.operators import arrival
     return arrival.late_order_rows(with_stored_order(read_table(spark, folder, "shop_orders")))
+
+
+def review_score_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted review scores from title and message for held-out reviews."""
+    from landfall.operators import models
+    return models.review_score_from_text(read_table(spark, folder, "order_reviews"))
+
+
+def late_delivery_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that a held-out delivered order arrived after its estimate, from purchase-time features."""
+    from landfall.operators import models
+    feats = models.late_delivery_features(*_t(spark, folder, "shop_orders", "buyers", "order_lines", "products",
+                                              "merchants", "geo_points"))
+    return models.late_delivery_risk(feats)
