@@ -3,7 +3,8 @@
 Plan, per table:
 
 1. Unpivot every column into ``(column, value, first)`` rows, where ``first``
-   is the row's position in the input (file, then position in the file).
+   is the row's position in the input (file, then position in the file),
+   packed into one long so that ``min(first)`` stays a hash aggregate.
 2. Group by ``(column, value)``: a map-side partial aggregate collapses repeats
    before the shuffle, so a value holding a third of the rows costs one row per
    task.  This is the only data-sized shuffle.
@@ -19,6 +20,7 @@ Nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,31 +36,80 @@ SAMPLE_LIMIT = 5
 TRUE_TEXT = ("True", "TRUE", "true")
 FALSE_TEXT = ("False", "FALSE", "false")
 
-_COLS = "__cols"
-
-
 def _canonical_double(d: Column) -> Column:
     """A double as a grouping key: -0.0 joins 0.0, one text per value."""
     return F.when(d == 0, F.lit(0.0)).otherwise(d).cast("string")
 
 
-def _unpivot(df: DataFrame, order: list[str], keys: list[Column], names: list[str]) -> DataFrame:
-    """(position, column_name, value) rows, one per cell."""
-    cells = F.array(*[
-        F.struct(F.lit(i).alias("pos"), F.lit(n).alias("column_name"), k.alias("value"))
-        for i, (n, k) in enumerate(zip(names, keys))
-    ])
-    first = F.struct(*[F.col(o) for o in order])
-    return df.select(first.alias("first"), F.inline(cells))
+def _file_bases(df: DataFrame, file_col: str, pos_col: str) -> DataFrame:
+    """Per input file: its first position and the rows of all earlier files."""
+    per_file = df.groupBy(file_col).agg(F.min(pos_col).alias("__p0"), F.count(F.lit(1)).alias("__n"))
+    w = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    return per_file.select(file_col, "__p0", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__base"))
+
+
+def with_position(df: DataFrame, order: list[str], single_file: bool) -> DataFrame:
+    """Replace the (file, position) columns by one ``__first`` long.
+
+    With one input file the position alone orders the rows.  Otherwise each
+    file's first position and row count (one row per file, a bounded
+    broadcast) give it a base offset, and ``__first`` is the row's position
+    in the whole input.
+    """
+    file_col, pos_col = order
+    rest = [c for c in df.columns if c not in order]
+    if single_file:
+        return df.select(F.col(pos_col).cast("bigint").alias("__first"), *[F.col(f"`{c}`") for c in rest])
+    bases = _file_bases(df, file_col, pos_col)
+    return (df.join(F.broadcast(bases), file_col)
+            .select((F.col("__base") + F.col(pos_col) - F.col("__p0")).cast("bigint").alias("__first"),
+                    *[F.col(f"`{c}`") for c in rest]))
+
+
+@dataclass(frozen=True)
+class ProfileInput:
+    """One table to profile: its report name, its rows with (file, position)
+    order columns, and whether it is a single file."""
 
+    name: str
+    frame: DataFrame
+    order: tuple[str, str]
+    single_file: bool = True
 
-def _finish(grouped: DataFrame, dtypes: DataFrame, columns: DataFrame, file_name: str,
-            profiled_at: dt.datetime) -> DataFrame:
+    @property
+    def columns(self) -> list[str]:
+        return [c for c in self.frame.columns if c not in self.order]
+
+
+def _cells(inputs: list[ProfileInput], keys_of) -> tuple[DataFrame, DataFrame]:
+    """All tables' cells as one (pos, value, first) table, plus the column list.
+
+    ``pos`` numbers the columns of all tables together, so one aggregate
+    pipeline serves every table; ``first`` is the row's position in its table.
+    """
+    spark = inputs[0].frame.sparkSession
+    parts, listing, pos = [], [], 0
+    for inp in inputs:
+        names = inp.columns
+        keys = keys_of(inp.frame, names)
+        cells = F.array(*[F.struct(F.lit(pos + i).alias("pos"), k.alias("value")) for i, k in enumerate(keys)])
+        framed = with_position(inp.frame, list(inp.order), inp.single_file)
+        parts.append(framed.select(F.col("__first").alias("first"), F.inline(cells)))
+        listing += [(pos + i, inp.name, n) for i, n in enumerate(names)]
+        pos += len(names)
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
+    columns = spark.createDataFrame(listing, "pos int, file_name string, column_name string")
+    return long, columns
+
+
+def _finish(grouped: DataFrame, dtypes: DataFrame, columns: DataFrame, profiled_at: dt.datetime) -> DataFrame:
     """Assemble report rows from distinct typed keys and per-column facts.
 
-    ``grouped``: pos, column_name, key, sample, cnt, first (one row per distinct
-    typed value, nulls as key null).  ``dtypes``: pos, column_dtype.
-    ``columns``: pos, column_name for every column, so empty tables keep rows.
+    ``grouped``: pos, key, sample, cnt, first (one row per distinct typed
+    value; nulls have key null).  ``dtypes``: pos, column_dtype.  ``columns``:
+    pos, file_name, column_name for every column, so empty tables keep rows.
     """
     stats = grouped.groupBy("pos").agg(
         F.sum("cnt").alias("row_count"),
@@ -71,15 +122,16 @@ def _finish(grouped: DataFrame, dtypes: DataFrame, columns: DataFrame, file_name
                .groupBy("pos")
                .agg(F.sort_array(F.collect_list(F.struct("rank", "sample"))).alias("s"))
                .select("pos", json_string_array(F.transform("s", lambda x: x["sample"])).alias("sample_values")))
+    # All three are one row per column: bounded broadcasts.
     out = (columns.join(F.broadcast(dtypes), "pos", "left")
-           .join(stats, "pos", "left")
-           .join(samples, "pos", "left"))
+           .join(F.broadcast(stats), "pos", "left")
+           .join(F.broadcast(samples), "pos", "left"))
     rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
     nulls = F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint")
     return out.orderBy("pos").select(
-        F.lit(file_name).alias("file_name"),
+        F.col("file_name"),
         F.col("column_name"),
-        F.col("column_dtype"),
+        F.coalesce(F.col("column_dtype"), F.lit("str")).alias("column_dtype"),
         rows.alias("row_count"),
         nulls.alias("null_count"),
         pct(nulls, rows).alias("null_percentage"),
@@ -90,21 +142,15 @@ def _finish(grouped: DataFrame, dtypes: DataFrame, columns: DataFrame, file_name
     )
 
 
-def _column_list(df: DataFrame, names: list[str]) -> DataFrame:
-    spark = df.sparkSession
-    return spark.createDataFrame(list(enumerate(names)), "pos int, column_name string")
+def profile_text_tables(inputs: list[ProfileInput], profiled_at: dt.datetime) -> DataFrame:
+    """Profile landed tables read as text (missing tokens already null).
 
-
-def profile_text_table(df: DataFrame, file_name: str, order: list[str], profiled_at: dt.datetime) -> DataFrame:
-    """Profile a landed table read as text (missing tokens already null).
-
-    ``order`` names the columns that give file order (file path, position).
-    Types are inferred: int64 when every cell is a non-null integer, float64
-    when every non-null cell is numeric or all are null, bool when all are
-    true/false text, else str.
+    Types are inferred per column: int64 when every cell is a non-null
+    integer, float64 when every non-null cell is numeric or all are null, bool
+    when all are true/false text, else str.  Distinct values and samples are
+    taken on the typed value, so ``1`` and ``1.0`` are one number.
     """
-    names = [c for c in df.columns if c not in order]
-    long = _unpivot(df, order, [F.col(f"`{n}`") for n in names], names)
+    long, columns = _cells(inputs, lambda df, names: [F.col(f"`{n}`") for n in names])
     raw = long.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("cnt"), F.min("first").alias("first"))
 
     v = F.col("value")
@@ -140,7 +186,13 @@ def profile_text_table(df: DataFrame, file_name: str, order: list[str], profiled
              .groupBy("pos", "key", "column_dtype")
              .agg(F.sum("cnt").alias("cnt"), F.min("first").alias("first"))
              .withColumn("sample", sample))
-    return _finish(typed, dtypes, _column_list(df, names), file_name, profiled_at)
+    return _finish(typed, dtypes, columns, profiled_at)
+
+
+def profile_text_table(df: DataFrame, file_name: str, order: list[str], profiled_at: dt.datetime,
+                       single_file: bool = True) -> DataFrame:
+    """:func:`profile_text_tables` for one table."""
+    return profile_text_tables([ProfileInput(file_name, df, tuple(order), single_file)], profiled_at)
 
 
 def _typed_dtype(dtype: T.DataType) -> str:
@@ -155,18 +207,11 @@ def _typed_dtype(dtype: T.DataType) -> str:
     return "str"
 
 
-def profile_stored_table(df: DataFrame, table_name: str, order: list[str], profiled_at: dt.datetime) -> DataFrame:
-    """Profile a table with its own column types (no inference, no missing tokens).
-
-    Only SQL null, and NaN in doubles, is null.  A bigint column that holds a
-    null is reported as float64, and its samples print as floats.
-    """
-    fields = [f for f in df.schema.fields if f.name not in order]
-    names = [f.name for f in fields]
+def _typed_keys(df: DataFrame, names: list[str]) -> list[Column]:
     keys = []
-    for f in fields:
-        c = F.col(f"`{f.name}`")
-        base = _typed_dtype(f.dataType)
+    for n in names:
+        c = F.col(f"`{n}`")
+        base = _typed_dtype(df.schema[n].dataType)
         if base == "float64":
             d = c.cast("double")
             keys.append(F.when(~F.isnan(d), _canonical_double(d)))
@@ -174,13 +219,25 @@ def profile_stored_table(df: DataFrame, table_name: str, order: list[str], profi
             keys.append(F.when(c, F.lit("True")).when(~c, F.lit("False")))
         else:
             keys.append(c.cast("string"))
-    long = _unpivot(df, order, keys, names)
-    grouped = long.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("cnt"), F.min("first").alias("first"))
+    return keys
+
 
+def profile_stored_tables(inputs: list[ProfileInput], profiled_at: dt.datetime) -> DataFrame:
+    """Profile tables with their own column types (no inference, no missing tokens).
+
+    Only SQL null, and NaN in doubles, is null.  A bigint column that holds a
+    null is reported as float64, and its samples print as floats.
+    """
+    long, columns = _cells(inputs, _typed_keys)
+    grouped = long.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("cnt"), F.min("first").alias("first"))
     has_null = grouped.groupBy("pos").agg(F.max(F.col("value").isNull()).alias("has_null"))
-    spark = df.sparkSession
-    base = spark.createDataFrame([(i, _typed_dtype(f.dataType)) for i, f in enumerate(fields)],
-                                 "pos int, base string")
+    spark = inputs[0].frame.sparkSession
+    bases, pos = [], 0
+    for inp in inputs:
+        for n in inp.columns:
+            bases.append((pos, _typed_dtype(inp.frame.schema[n].dataType)))
+            pos += 1
+    base = spark.createDataFrame(bases, "pos int, base string")
     dtypes = (base.join(has_null, "pos", "left")
               .select("pos", F.when((F.col("base") == "int64") & F.coalesce(F.col("has_null"), F.lit(False)),
                                     F.lit("float64")).otherwise(F.col("base")).alias("column_dtype")))
@@ -189,7 +246,13 @@ def profile_stored_table(df: DataFrame, table_name: str, order: list[str], profi
              .join(F.broadcast(dtypes), "pos")
              .withColumn("sample", F.when(t == "float64", double_text(F.col("key").cast("double")))
                          .otherwise(F.col("key"))))
-    return _finish(typed, dtypes, _column_list(df, names), table_name, profiled_at)
+    return _finish(typed, dtypes, columns, profiled_at)
+
+
+def profile_stored_table(df: DataFrame, table_name: str, order: list[str], profiled_at: dt.datetime,
+                         single_file: bool = False) -> DataFrame:
+    """:func:`profile_stored_tables` for one table."""
+    return profile_stored_tables([ProfileInput(table_name, df, tuple(order), single_file)], profiled_at)
 
 
 def empty_profile(spark) -> DataFrame:

@@ -6,15 +6,16 @@ readable, row counts match, snapshot is not empty, lineage columns exist,
 stops after the two existence rows; an unreadable snapshot after three.
 
 The snapshot is read back from storage, never taken from the cleaning plan.
-Each side is reduced to one row by a single aggregate; the two rows are
-combined and turned into check rows with ``inline``.
+Each side is reduced to one row by a single aggregate (the snapshot's also
+hashes every column, which proves it decodes), so a table costs one pass per
+side; the check rows are built from those two rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,90 +58,76 @@ _ROW = T.StructType([
 ])
 
 
-def _check(seq: int, check_type: str, source_file: str, cleaned_file: str, failed: Column, total: Column,
-           message: Column, raw_rows: Column | None = None, clean_rows: Column | None = None) -> Column:
-    check_file = source_file if check_type == RAW_EXISTS else cleaned_file
-    none = F.lit(None).cast("bigint")
-    return F.struct(
-        F.lit(seq).cast("bigint").alias("seq"),
-        F.lit(PREFIX[check_type] + check_file).alias("check_id"),
-        F.lit(source_file).alias("source_file"),
-        F.lit(cleaned_file).alias("cleaned_file"),
-        F.lit(check_type).alias("check_type"),
-        (raw_rows if raw_rows is not None else none).cast("bigint").alias("raw_row_count"),
-        (clean_rows if clean_rows is not None else none).cast("bigint").alias("cleaned_row_count"),
-        failed.cast("bigint").alias("failed_count"),
-        total.cast("bigint").alias("total_count"),
-        message.alias("message"),
-    )
-
-
-def existence_rows(spark: SparkSession, seq0: int, source_file: str, cleaned_file: str,
-                   raw_path: str, clean_path: str, raw_exists: bool, clean_exists: bool) -> DataFrame:
+def existence_rows(seq0: int, source_file: str, cleaned_file: str,
+                   raw_path: str, clean_path: str, raw_exists: bool, clean_exists: bool) -> list[tuple]:
     rows = []
     for i, (kind, exists, path) in enumerate(((RAW_EXISTS, raw_exists, raw_path),
                                               (CLEAN_EXISTS, clean_exists, clean_path))):
         check_file = source_file if kind == RAW_EXISTS else cleaned_file
         rows.append((seq0 + i, PREFIX[kind] + check_file, source_file, cleaned_file, kind, None, None,
                      0 if exists else 1, 1, "File exists" if exists else f"File is missing: {path}"))
-    return spark.createDataFrame(rows, _ROW)
+    return rows
 
 
-def unreadable_row(spark: SparkSession, seq: int, source_file: str, cleaned_file: str, error: str) -> DataFrame:
-    return spark.createDataFrame(
-        [(seq, PREFIX[READABLE] + cleaned_file, source_file, cleaned_file, READABLE, None, None, 1, 1,
-          f"Cleaned file could not be read: {error}")], _ROW)
+def unreadable_row(seq: int, source_file: str, cleaned_file: str, error: str) -> tuple:
+    return (seq, PREFIX[READABLE] + cleaned_file, source_file, cleaned_file, READABLE, None, None, 1, 1,
+            f"Cleaned file could not be read: {error}")
 
 
-def content_rows(raw: DataFrame, cleaned: DataFrame, seq0: int, source_file: str, cleaned_file: str,
-                 run_date: dt.date) -> DataFrame:
-    """The six checks that need data: readable, counts, emptiness and lineage.
+def snapshot_facts(cleaned: DataFrame, source_file: str, run_date: dt.date) -> dict:
+    """Row count and lineage mismatches of a stored snapshot, in one pass.
 
-    One aggregate per side; lineage column presence comes from the schema.
+    The pass also hashes every column, so every column is decoded: a snapshot
+    that cannot be read fully raises here.
     """
     present = set(cleaned.columns)
-    missing = [c for c in C.LINEAGE_COLUMNS if c not in present]
-    aggs = [F.count(F.lit(1)).alias("clean_n")]
+    aggs = [F.count(F.lit(1)).alias("rows"),
+            F.max(F.xxhash64(*[F.col(f"`{c}`") for c in cleaned.columns])).alias("hash")]
     if "run_date" in present:
         aggs.append(F.count_if(~F.col("run_date").cast("string").eqNullSafe(F.lit(run_date.isoformat())))
                     .alias("bad_date"))
     if "source_file_name" in present:
         aggs.append(F.count_if(~F.col("source_file_name").cast("string").eqNullSafe(F.lit(source_file)))
                     .alias("bad_source"))
-    clean_one = cleaned.agg(*aggs)
-    raw_one = raw.agg(F.count(F.lit(1)).alias("raw_n"))
-    both = raw_one.crossJoin(clean_one)  # two one-row aggregates
-
-    r, c = F.col("raw_n"), F.col("clean_n")
-    differ = (r != c).cast("int")
-    empty = (c == 0).cast("int")
-    rows = [
-        _check(seq0, READABLE, source_file, cleaned_file, F.lit(0), F.lit(1), F.lit("clean file is readable"),
-               clean_rows=c),
-        _check(seq0 + 1, ROW_COUNT, source_file, cleaned_file, differ, F.lit(1),
-               F.when(differ == 0, F.lit("Row counts match"))
-               .otherwise(F.format_string("Row count mismatch: raw= %d, cleaned = %d", r, c)),
-               raw_rows=r, clean_rows=c),
-        _check(seq0 + 2, NOT_EMPTY, source_file, cleaned_file, empty, F.lit(1),
-               F.when(empty == 0, F.lit("Cleaned file is not empty")).otherwise(F.lit("Cleaned file is empty")),
-               clean_rows=c),
-        _check(seq0 + 3, METADATA, source_file, cleaned_file, F.lit(len(missing)), F.lit(len(C.LINEAGE_COLUMNS)),
-               F.lit("All required metadata columns exist" if not missing
-                     else "Missing metadata columns: [" + ", ".join(f"'{m}'" for m in missing) + "]"),
-               clean_rows=c),
+    row = cleaned.agg(*aggs).first().asDict()
+    row["columns"] = list(cleaned.columns)
+    return row
+
+
+def content_checks(seq0: int, source_file: str, cleaned_file: str, raw_rows: int, facts: dict) -> list[tuple]:
+    """The six checks that follow a successful read, as report rows."""
+    c = int(facts["rows"])
+    present = set(facts["columns"])
+    missing = [m for m in C.LINEAGE_COLUMNS if m not in present]
+
+    def row(seq, kind, failed, total, message, raw=None):
+        return (seq, PREFIX[kind] + cleaned_file, source_file, cleaned_file, kind, raw, c, int(failed), int(total),
+                message)
+
+    differ = int(raw_rows != c)
+    out = [
+        row(seq0, READABLE, 0, 1, "clean file is readable"),
+        row(seq0 + 1, ROW_COUNT, differ, 1,
+            "Row counts match" if not differ else f"Row count mismatch: raw= {raw_rows}, cleaned = {c}", raw_rows),
+        row(seq0 + 2, NOT_EMPTY, int(c == 0), 1, "Cleaned file is not empty" if c else "Cleaned file is empty"),
+        row(seq0 + 3, METADATA, len(missing), len(C.LINEAGE_COLUMNS),
+            "All required metadata columns exist" if not missing
+            else "Missing metadata columns: [" + ", ".join(f"'{m}'" for m in missing) + "]"),
     ]
-    for seq, kind, col, bad, what in ((seq0 + 4, RUN_DATE, "run_date", "bad_date",
-                                       "All run_date values match expected run_date"),
-                                      (seq0 + 5, SOURCE_NAME, "source_file_name", "bad_source",
-                                       "All source_file_name values match expected source file")):
+    for seq, kind, col, key, ok in ((seq0 + 4, RUN_DATE, "run_date", "bad_date",
+                                     "All run_date values match expected run_date"),
+                                    (seq0 + 5, SOURCE_NAME, "source_file_name", "bad_source",
+                                     "All source_file_name values match expected source file")):
         if col in present:
-            k = F.col(bad)
-            msg = F.when(k == 0, F.lit(what)).otherwise(F.format_string(f"%d rows have unexpected {col} values", k))
-            rows.append(_check(seq, kind, source_file, cleaned_file, k, c, msg, clean_rows=c))
+            k = int(facts[key])
+            out.append(row(seq, kind, k, c, ok if k == 0 else f"{k} rows have unexpected {col} values"))
         else:
-            rows.append(_check(seq, kind, source_file, cleaned_file, F.lit(1), F.lit(1),
-                               F.lit(f"{col} column is missing"), clean_rows=c))
-    return both.select(F.inline(F.array(*rows)))
+            out.append(row(seq, kind, 1, 1, f"{col} column is missing"))
+    return out
+
+
+def report_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(rows, _ROW)
 
 
 def score(rows: DataFrame, validated_at: dt.datetime) -> DataFrame:

@@ -64,17 +64,24 @@ def inventory_job(spark: SparkSession, landing: str, reports: str, run_date: dt.
 
 def profile_frames(spark: SparkSession, landing: str, run_ts: dt.datetime,
                    contract: C.Contract = C.MARKETPLACE) -> DataFrame:
-    """Profile rows of every column of every landed CSV file (known or not)."""
+    """Profile rows of every column of every landed CSV file (known or not).
+
+    All files feed one aggregate pipeline; a header-only or zero-byte file
+    still lists its columns (with zero rows).
+    """
     pick = _multiline(contract)
-    parts = []
+    inputs, empty = [], []
     for e in files.list_landed_csv(spark, landing):
         header = read_header(spark, e.path, pick(e.name)) if e.size > 0 else []
         if not header:
-            parts.append(spark.createDataFrame([], schemas.PROFILE))
             continue
-        df = with_file_order(load_landed(spark, e.path, header, pick(e.name)))
-        parts.append(profile_ops.profile_text_table(df, e.name, [FILE_COL, ORD_COL], run_ts))
-    return _union(parts)
+        whole = pick(e.name)
+        df = with_file_order(load_landed(spark, e.path, header, whole))
+        # A file parsed whole is one split, so the position alone orders it.
+        inputs.append(profile_ops.ProfileInput(e.name, df, (FILE_COL, ORD_COL), single_file=whole))
+    if not inputs:
+        return spark.createDataFrame(empty, schemas.PROFILE)
+    return profile_ops.profile_text_tables(inputs, run_ts)
 
 
 def profile_job(spark: SparkSession, landing: str, reports: str, run_date: dt.date, run_ts: dt.datetime,
@@ -130,7 +137,7 @@ def clean_one(spark: SparkSession, raw: DataFrame, table: C.TableContract, store
 
 
 def cleaning_job(spark: SparkSession, landing: str, store: str, reports: str, run_date: dt.date,
-                 run_ts: dt.datetime, contract: C.Contract = C.MARKETPLACE, parallelism: int = 4) -> DataFrame:
+                 run_ts: dt.datetime, contract: C.Contract = C.MARKETPLACE, parallelism: int = 16) -> DataFrame:
     """Clean every contract table into ``<store>/<table>_clean/run_date=D``.
 
     All inputs must exist before the first write.  Snapshots are written
@@ -147,7 +154,7 @@ def cleaning_job(spark: SparkSession, landing: str, store: str, reports: str, ru
         raw = load_landed(spark, e.path, header, t.multiline)
         return clean_one(spark, raw, t, store, run_date, run_ts)
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(contract.tables)))) as pool:
         rows = list(pool.map(work, contract.tables))
     summary = spark.createDataFrame(rows, schemas.CLEANING)
     write_report(summary, reports, schemas.CLEANING_REPORT, run_date)
@@ -156,21 +163,9 @@ def cleaning_job(spark: SparkSession, landing: str, store: str, reports: str, ru
 
 # --- validation ----------------------------------------------------------------
 
-def _readable(spark: SparkSession, path: str) -> tuple[DataFrame | None, str | None]:
-    """Read a snapshot fully (to the ``noop`` sink); an error makes it unreadable."""
-    try:
-        df = spark.read.format(SNAPSHOT_FORMAT).load(path)
-        if not df.columns:
-            return None, "no columns"
-        df.write.format("noop").mode("overwrite").save()
-        return df, None
-    except Exception as exc:  # any read failure is a FAIL row, not a job failure
-        text = str(exc).strip().splitlines()
-        return None, (text[0] if text else type(exc).__name__)[:500]
-
-
 def validation_frames(spark: SparkSession, landing: str, store: str, run_date: dt.date, run_ts: dt.datetime,
-                      contract: C.Contract = C.MARKETPLACE, parallelism: int = 4) -> DataFrame:
+                      contract: C.Contract = C.MARKETPLACE, parallelism: int = 16) -> DataFrame:
+    """Validation rows for every contract table; tables are checked concurrently."""
     entries = {e.name: e for e in files.list_entries(spark, landing) if not e.is_dir}
 
     def one(i_t):
@@ -180,24 +175,27 @@ def validation_frames(spark: SparkSession, landing: str, store: str, run_date: d
         clean_path = run_path(store, t.output_name, run_date)
         raw_ok = t.file_name in entries
         clean_ok = files.has_data_files(spark, clean_path)
-        parts = [validate_ops.existence_rows(spark, seq0, t.file_name, t.output_name,
-                                             raw_path, clean_path, raw_ok, clean_ok)]
+        rows = validate_ops.existence_rows(seq0, t.file_name, t.output_name, raw_path, clean_path,
+                                           raw_ok, clean_ok)
         if not (raw_ok and clean_ok):
-            return parts
-        cleaned, error = _readable(spark, clean_path)
-        if cleaned is None:
-            parts.append(validate_ops.unreadable_row(spark, seq0 + 2, t.file_name, t.output_name, error))
-            return parts
+            return rows
+        try:
+            cleaned = spark.read.format(SNAPSHOT_FORMAT).load(clean_path)
+            if not cleaned.columns:
+                raise ValueError("no columns")
+            facts = validate_ops.snapshot_facts(cleaned, t.file_name, run_date)
+        except Exception as exc:  # an unreadable snapshot is a FAIL row, not a job failure
+            text = str(exc).strip().splitlines()
+            error = (text[0] if text else type(exc).__name__)[:500]
+            return rows + [validate_ops.unreadable_row(seq0 + 2, t.file_name, t.output_name, error)]
         e = entries[t.file_name]
         header = read_header(spark, e.path, t.multiline) if e.size > 0 else []
-        raw = (read_landed_csv(spark, e.path, t.multiline, columns=header) if header
-               else spark.range(0).drop("id"))
-        parts.append(validate_ops.content_rows(raw, cleaned, seq0 + 2, t.file_name, t.output_name, run_date))
-        return parts
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = [p for ps in pool.map(one, enumerate(contract.tables)) for p in ps]
-    return validate_ops.score(_union(parts), run_ts)
+        raw_rows = read_landed_csv(spark, e.path, t.multiline, columns=header).count() if header else 0
+        return rows + validate_ops.content_checks(seq0 + 2, t.file_name, t.output_name, raw_rows, facts)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(contract.tables)))) as pool:
+        rows = [r for rs in pool.map(one, enumerate(contract.tables)) for r in rs]
+    return validate_ops.score(validate_ops.report_rows(spark, rows), run_ts)
 
 
 def validation_job(spark: SparkSession, landing: str, store: str, reports: str, run_date: dt.date,

@@ -162,14 +162,12 @@ def status_value_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_column_profile(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Profile of every stored table with its own types (leading zeros kept)."""
-    ts = _ts(run_ts)
-    parts = [profile.profile_stored_table(with_stored_order(read_table(spark, folder, n)), n,
-                                          [ROW_FILE, ROW_INDEX], ts)
-             for n in C.MARKETPLACE.names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    inputs = []
+    for n in C.MARKETPLACE.names:
+        df = read_table(spark, folder, n)
+        inputs.append(profile.ProfileInput(n, with_stored_order(df), (ROW_FILE, ROW_INDEX),
+                                           len(df.inputFiles()) == 1))
+    return profile.profile_stored_tables(inputs, _ts(run_ts))
 
 
 # --- estimates -------------------------------------------------------------------

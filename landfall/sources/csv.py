@@ -8,6 +8,8 @@ single-line, which lets Spark split large files across tasks.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,8 +55,30 @@ def csv_reader(spark: SparkSession, multiline: bool = True):
 
 
 def read_header(spark: SparkSession, path: str, multiline: bool = True) -> list[str]:
-    """Column names from the header of one CSV file; [] for a zero-byte file."""
-    return list(csv_reader(spark, multiline).csv(path).columns)
+    """Column names from the header record of one CSV file; [] for an empty file.
+
+    Only the first record is read, through the file system, so no Spark job
+    runs.  A header whose quoted names hold line breaks is read to its end.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).getLen() == 0:
+        return []
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8"))
+    try:
+        text = reader.readLine() or ""
+        while text.count('"') % 2 == 1:
+            more = reader.readLine()
+            if more is None:
+                break
+            text += "\n" + more
+    finally:
+        reader.close()
+    text = text.lstrip("\ufeff")
+    if not text:
+        return []
+    return next(csv.reader([text], delimiter=",", quotechar='"', doublequote=True))
 
 
 def read_landed_csv(spark: SparkSession, path: str, multiline: bool = True,
@@ -81,13 +105,17 @@ def with_csv_nulls(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def with_file_order(df: DataFrame) -> DataFrame:
-    """Attach (file, position) taken at the scan; sorting by both is file order.
+    """Attach (split, position) taken at the scan; sorting by both is file order.
 
-    Each file is read front to back by one task, so a monotonically increasing
-    id taken before any shuffle grows with the position inside the file.
+    ``__file`` names the file and the byte offset where the task's split of
+    it starts, so it sorts in file order; inside a split, rows are read front
+    to back by one task, so a monotonically increasing id taken before any
+    shuffle grows with the position.
     """
+    split = F.concat(F.col("_metadata.file_path"), F.lit("#"),
+                     F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0"))
     return df.select(
-        F.col("_metadata.file_path").alias(FILE_COL),
+        split.alias(FILE_COL),
         F.monotonically_increasing_id().alias(ORD_COL),
         *[col_of(c) for c in df.columns],
     )
