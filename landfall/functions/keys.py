@@ -13,6 +13,9 @@ EARTH_RADIUS_KM = 6371.0
 
 def key_text(c: str | Column) -> Column:
     """An id as matched across tables: trimmed of Unicode white space, empty is null."""
+    if isinstance(c, str):
+        from landfall.functions import sqltext
+        return F.expr(sqltext.key_text(sqltext.ident(c)))
     t = strip_ws(c)
     return F.when(t != "", t)
 
@@ -24,12 +27,17 @@ def status_text(c: str | Column) -> Column:
 
 def clean_timestamp(c: str | Column) -> Column:
     """A raw timestamp cleaned and parsed as in the cleaned snapshots."""
+    if isinstance(c, str):
+        from landfall.functions import sqltext
+        return F.expr(sqltext.parse_timestamp(sqltext.clean_text(sqltext.ident(c))))
     return parse_timestamp(clean_text(c))
 
 
 def finite(c: str | Column) -> Column:
     """A double with NaN as null."""
-    c = col_of(c)
+    if isinstance(c, str):
+        from landfall.functions import sqltext
+        return F.expr(sqltext.finite(sqltext.ident(c)))
     return F.when(~F.isnan(c), c)
 
 

@@ -38,7 +38,9 @@ def parse_timestamp(c: str | Column) -> Column:
     Impossible calendar days (month 13, 30 February) fail the cast; year 0000
     is refused explicitly because the proleptic calendar would accept it.
     """
-    c = col_of(c)
+    if isinstance(c, str):
+        from landfall.functions import sqltext
+        return F.expr(sqltext.parse_timestamp(sqltext.ident(c)))
     ok = _full(c, ISO_TIMESTAMP) & ~c.startswith("0000")
     return F.when(ok, c.try_cast(T.TimestampNTZType()))
 

@@ -33,19 +33,30 @@ def col_of(c: str | Column) -> Column:
     return F.col("`" + c.replace("`", "``") + "`")
 
 
+def _sql(builder: str, name: str) -> Column:
+    """The expression from :mod:`landfall.functions.sqltext`, in one JVM call."""
+    from landfall.functions import sqltext
+    return F.expr(getattr(sqltext, builder)(sqltext.ident(name)))
+
+
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space, like ``str.strip()``."""
-    return F.btrim(col_of(c), F.lit(WHITESPACE))
+    if isinstance(c, str):
+        return _sql("strip", c)
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def csv_nulls(c: str | Column) -> Column:
     """Null for an empty cell or an untrimmed missing-value token."""
-    c = col_of(c)
+    if isinstance(c, str):
+        return _sql("csv_nulls", c)
     return F.when((c == "") | c.isin(*CSV_NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
 def clean_text(c: str | Column) -> Column:
     """Trim Unicode white space; empty values and missing tokens become null."""
+    if isinstance(c, str):
+        return _sql("clean_text", c)
     t = strip_ws(c)
     return F.when((t == "") | t.isin(*CLEAN_NULL_TOKENS), F.lit(None).cast("string")).otherwise(t)
 

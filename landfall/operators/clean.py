@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall import contracts as C
-from landfall.functions.parse import parse_double, parse_long, parse_timestamp
-from landfall.functions.text import clean_text, col_of
+from landfall.functions import sqltext as S
 
 
 @dataclass
@@ -34,14 +33,44 @@ class CleanPlan:
     numeric_columns: int
 
 
-def _before(name: str, dtype: T.DataType) -> Column:
-    """The value as it stands before parsing: cleaned text, or NaN-free number."""
-    c = col_of(name)
-    if isinstance(dtype, T.StringType):
-        return clean_text(c)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.when(~F.isnan(c), c)
-    return c
+_TIME_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
+_FLOAT_TYPES = (T.DoubleType, T.FloatType)
+_INT_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+
+
+def _column_sql(name: str, dtype: T.DataType, table: C.TableContract) -> tuple[str, str | None, str | None]:
+    """(cleaned value, timestamp-invalid flag, numeric-invalid flag) as SQL text.
+
+    A flag is true for a cell that was non-null before parsing and is null
+    after; columns that cannot lose values have no flag.
+    """
+    e = S.ident(name)
+    text = isinstance(dtype, T.StringType)
+    before = S.clean_text(e) if text else (S.finite(e) if isinstance(dtype, _FLOAT_TYPES) else e)
+    if name in table.timestamps:
+        if isinstance(dtype, _TIME_TYPES):
+            return f"CAST({e} AS TIMESTAMP_NTZ)", None, None
+        after = S.parse_timestamp(before if text else f"CAST({e} AS STRING)")
+        return after, f"({before} IS NOT NULL AND {after} IS NULL)", None
+    if name in table.decimals or name in table.whole_numbers or name in table.passthrough_longs:
+        if name in table.decimals:
+            after = (S.parse_double_text(before) if text
+                     else before if isinstance(dtype, _FLOAT_TYPES) else f"CAST({e} AS DOUBLE)")
+        elif text:
+            after = S.parse_long_text(before)
+        elif isinstance(dtype, _FLOAT_TYPES):
+            after = S.long_from_double(e)
+        else:
+            after = f"CAST({e} AS BIGINT)"
+        flag = None if name in table.passthrough_longs else f"({before} IS NOT NULL AND {after} IS NULL)"
+        return after, None, flag
+    return (before if text else e), None, None
+
+
+def _count(flags: list[str]) -> Column:
+    if not flags:
+        return F.lit(0).cast("bigint")
+    return F.expr("coalesce(sum(" + " + ".join(f"CAST({f} AS INT)" for f in flags) + "), 0)")
 
 
 def plan_clean(df: DataFrame, table: C.TableContract, run_date: dt.date,
@@ -49,53 +78,29 @@ def plan_clean(df: DataFrame, table: C.TableContract, run_date: dt.date,
     """Build the cleaning projection of ``df`` under ``table``'s contract.
 
     Columns named in the contract but absent from ``df`` are skipped; columns
-    not named pass through (text ones are trimmed as well).
+    not named pass through (text ones are trimmed as well).  Existing lineage
+    columns are replaced.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
     out: list[Column] = []
-    bad_ts: list[Column] = []
-    bad_num: list[Column] = []
+    bad_ts: list[str] = []
+    bad_num: list[str] = []
     n_ts = n_num = 0
-    for name in df.columns:
-        if name in C.LINEAGE_COLUMNS:
+    for f in df.schema.fields:
+        if f.name in C.LINEAGE_COLUMNS:
             continue
-        dtype = types[name]
-        before = _before(name, dtype)
-        if name in table.timestamps:
-            n_ts += 1
-            if isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
-                after = col_of(name).cast(T.TimestampNTZType())
-            else:
-                after = parse_timestamp(before.cast("string"))
-                bad_ts.append(before.isNotNull() & after.isNull())
-        elif name in table.decimals or name in table.whole_numbers:
-            n_num += 1
-            parse = parse_double if name in table.decimals else parse_long
-            after = parse(before, dtype if not isinstance(dtype, T.StringType) else T.StringType())
-            bad_num.append(before.isNotNull() & after.isNull())
-        elif name in table.passthrough_longs:
-            after = parse_long(before, dtype if not isinstance(dtype, T.StringType) else T.StringType())
-        elif isinstance(dtype, T.StringType):
-            after = before
-        else:
-            after = col_of(name)
-        out.append(after.alias(name))
+        value, ts_flag, num_flag = _column_sql(f.name, f.dataType, table)
+        n_ts += f.name in table.timestamps
+        n_num += f.name in table.decimals or f.name in table.whole_numbers
+        bad_ts += [ts_flag] if ts_flag else []
+        bad_num += [num_flag] if num_flag else []
+        out.append(F.expr(value).alias(f.name))
     out += [
         F.lit(source_file or table.file_name).alias("source_file_name"),
         F.lit(ingested_at).cast("timestamp").alias("ingested_at"),
         F.lit(run_date).cast("date").alias("run_date"),
     ]
-
-    def total(flags: list[Column]) -> Column:
-        if not flags:
-            return F.lit(0).cast("bigint")
-        s = flags[0].cast("int")
-        for f in flags[1:]:
-            s = s + f.cast("int")
-        return F.sum(s)
-
     # The counts read the raw values, so they are aggregated over the input.
-    return CleanPlan(df.select(*out), total(bad_ts), total(bad_num), n_ts, n_num)
+    return CleanPlan(df.select(*out), _count(bad_ts), _count(bad_num), n_ts, n_num)
 
 
 def clean_table(df: DataFrame, table: C.TableContract, run_date: dt.date,

@@ -2,18 +2,20 @@
 
 Plan, per table:
 
-1. Unpivot every column into ``(column, value, first)`` rows, where ``first``
-   is the row's position in the input (file, then position in the file),
-   packed into one long so that ``min(first)`` stays a hash aggregate.
-2. Group by ``(column, value)``: a map-side partial aggregate collapses repeats
+1. For landed text, infer each column's type with one aggregate that is
+   combined per task on the map side (one row per column reaches the driver).
+2. Unpivot every column into ``(column, typed key, first)`` rows, where
+   ``first`` is the row's position in the input (file, then position in the
+   file) packed into one long, so ``min(first)`` stays a hash aggregate.  The
+   typed key makes ``1`` and ``1.0`` one value in a numeric column.
+3. Group by ``(column, key)``: a map-side partial aggregate collapses repeats
    before the shuffle, so a value holding a third of the rows costs one row per
    task.  This is the only data-sized shuffle.
-3. For landed text, infer each column's type from its distinct values (a tiny
-   per-column aggregate), then re-key the distinct values by their typed form so
-   that ``1`` and ``1.0`` count once in a numeric column.
 4. Count distinct keys per column and keep the five with the earliest first
    appearance; ``row_number() <= 5`` is planned with a partial per-task limit.
 
+All tables go through one pipeline: their cells are unioned before step 3.
+
 Nothing is collected to the driver.
 """
 
@@ -28,7 +30,7 @@ from pyspark.sql import types as T
 
 from landfall import schemas
 from landfall.functions.metrics import double_text, json_string_array, pct
-from landfall.functions.parse import is_integer_text, is_number, parse_double
+from landfall.functions import sqltext as S
 
 SAMPLE_LIMIT = 5
 
@@ -91,7 +93,7 @@ def _cells(inputs: list[ProfileInput], keys_of) -> tuple[DataFrame, DataFrame]:
     parts, listing, pos = [], [], 0
     for inp in inputs:
         names = inp.columns
-        keys = keys_of(inp.frame, names)
+        keys = keys_of(inp.frame, names, pos)
         cells = F.array(*[F.struct(F.lit(pos + i).alias("pos"), k.alias("value")) for i, k in enumerate(keys)])
         framed = with_position(inp.frame, list(inp.order), inp.single_file)
         parts.append(framed.select(F.col("__first").alias("first"), F.inline(cells)))
@@ -142,50 +144,76 @@ def _finish(grouped: DataFrame, dtypes: DataFrame, columns: DataFrame, profiled_
     )
 
 
+def _text_type(rows: int, nulls: int, values: int, all_int: bool, all_num: bool, all_bool: bool) -> str:
+    if rows == 0:
+        return "str"
+    if values > 0 and nulls == 0 and all_int:
+        return "int64"
+    if values > 0 and nulls == 0 and all_bool and not all_num:
+        return "bool"
+    if all_num:
+        return "float64"
+    return "str"
+
+
+def infer_text_types(inputs: list[ProfileInput]) -> dict[int, str]:
+    """Inferred type per column position, from one aggregate over all cells.
+
+    The aggregate is combined per task on the map side; one row per column
+    reaches the driver.
+    """
+    long, _ = _cells(inputs, lambda df, names, start: [F.col(f"`{n}`") for n in names])
+    v = "value"
+    bools = S.in_list(TRUE_TEXT + FALSE_TEXT)
+    facts = long.groupBy("pos").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(v).isNull()).alias("nulls"),
+        F.count(v).alias("values"),
+        F.expr(f"coalesce(bool_and(CASE WHEN {v} IS NOT NULL THEN {S.is_integer_text(v)} END), true)").alias("all_int"),
+        F.expr(f"coalesce(bool_and(CASE WHEN {v} IS NOT NULL THEN {S.is_number(v)} END), true)").alias("all_num"),
+        F.expr(f"coalesce(bool_and(CASE WHEN {v} IS NOT NULL THEN {v} IN ({bools}) END), true)").alias("all_bool"),
+    )
+    return {r["pos"]: _text_type(r["rows"], r["nulls"], r["values"], r["all_int"], r["all_num"], r["all_bool"])
+            for r in facts.collect()}
+
+
+def _text_key(name: str, dtype: str) -> Column:
+    """The grouping key of a text cell under its column's inferred type."""
+    c = S.ident(name)
+    if dtype == "int64":
+        return F.expr(f"CAST(try_cast({c} AS BIGINT) AS STRING)")
+    if dtype == "float64":
+        d = S.parse_double_text(c)
+        return F.expr(f"CAST(CASE WHEN {d} = 0 THEN 0.0D ELSE {d} END AS STRING)")
+    if dtype == "bool":
+        return F.expr(f"CASE WHEN {c} IN ({S.in_list(TRUE_TEXT)}) THEN 'True' WHEN {c} IS NOT NULL THEN 'False' END")
+    return F.col(c)
+
+
 def profile_text_tables(inputs: list[ProfileInput], profiled_at: dt.datetime) -> DataFrame:
     """Profile landed tables read as text (missing tokens already null).
 
     Types are inferred per column: int64 when every cell is a non-null
     integer, float64 when every non-null cell is numeric or all are null, bool
     when all are true/false text, else str.  Distinct values and samples are
-    taken on the typed value, so ``1`` and ``1.0`` are one number.
+    taken on the typed value, so ``1`` and ``1.0`` are one number.  Types come
+    first, from a map-side aggregate; then one shuffle groups the typed cells.
     """
-    long, columns = _cells(inputs, lambda df, names: [F.col(f"`{n}`") for n in names])
-    raw = long.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("cnt"), F.min("first").alias("first"))
-
-    v = F.col("value")
-    is_bool = v.isin(*TRUE_TEXT) | v.isin(*FALSE_TEXT)
-    facts = raw.groupBy("pos").agg(
-        F.sum("cnt").alias("rows"),
-        F.coalesce(F.sum(F.when(v.isNull(), F.col("cnt"))), F.lit(0)).alias("nulls"),
-        F.count("value").alias("values"),
-        F.coalesce(F.bool_and(F.when(v.isNotNull(), is_integer_text(v))), F.lit(True)).alias("all_int"),
-        F.coalesce(F.bool_and(F.when(v.isNotNull(), is_number(v))), F.lit(True)).alias("all_num"),
-        F.coalesce(F.bool_and(F.when(v.isNotNull(), is_bool)), F.lit(True)).alias("all_bool"),
-    )
-    dtype = (F.when(F.col("rows") == 0, F.lit("str"))
-             .when((F.col("values") > 0) & (F.col("nulls") == 0) & F.col("all_int"), F.lit("int64"))
-             .when((F.col("values") > 0) & (F.col("nulls") == 0) & F.col("all_bool") & ~F.col("all_num"),
-                   F.lit("bool"))
-             .when(F.col("all_num"), F.lit("float64"))
-             .otherwise(F.lit("str")))
-    dtypes = facts.select("pos", dtype.alias("column_dtype"))
-
-    t = F.col("column_dtype")
-    as_double = parse_double(v, T.StringType())
-    key = (F.when(v.isNull(), F.lit(None).cast("string"))
-           .when(t == "int64", v.try_cast("bigint").cast("string"))
-           .when(t == "float64", _canonical_double(as_double))
-           .when(t == "bool", F.when(v.isin(*TRUE_TEXT), F.lit("True")).otherwise(F.lit("False")))
-           .otherwise(v))
-    sample = (F.when(t == "float64", double_text(F.col("key").cast("double")))
-              .otherwise(F.col("key")))
-    # Per-column facts are one row per column: a bounded broadcast.
-    typed = (raw.join(F.broadcast(dtypes), "pos")
-             .withColumn("key", key)
-             .groupBy("pos", "key", "column_dtype")
-             .agg(F.sum("cnt").alias("cnt"), F.min("first").alias("first"))
-             .withColumn("sample", sample))
+    types = infer_text_types(inputs)
+
+    def keys(df: DataFrame, names: list[str], start: int) -> list[Column]:
+        return [_text_key(n, types.get(start + i, "str")) for i, n in enumerate(names)]
+
+    long, columns = _cells(inputs, keys)
+    grouped = (long.groupBy("pos", "value")
+               .agg(F.count(F.lit(1)).alias("cnt"), F.min("first").alias("first"))
+               .withColumnRenamed("value", "key"))
+    floats = [p for p, t in types.items() if t == "float64"]
+    typed = grouped.withColumn(
+        "sample", F.when(F.col("pos").isin(*floats), double_text(F.col("key").cast("double")))
+        .otherwise(F.col("key")) if floats else F.col("key"))
+    spark = inputs[0].frame.sparkSession
+    dtypes = spark.createDataFrame(sorted(types.items()), "pos int, column_dtype string")
     return _finish(typed, dtypes, columns, profiled_at)
 
 
@@ -228,7 +256,7 @@ def profile_stored_tables(inputs: list[ProfileInput], profiled_at: dt.datetime)
     Only SQL null, and NaN in doubles, is null.  A bigint column that holds a
     null is reported as float64, and its samples print as floats.
     """
-    long, columns = _cells(inputs, _typed_keys)
+    long, columns = _cells(inputs, lambda df, names, start: _typed_keys(df, names))
     grouped = long.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("cnt"), F.min("first").alias("first"))
     has_null = grouped.groupBy("pos").agg(F.max(F.col("value").isNull()).alias("has_null"))
     spark = inputs[0].frame.sparkSession

@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 
 from landfall import contracts as C
 from landfall import schemas
+from landfall.functions import sqltext as S
 from landfall.functions.metrics import pct, status_of
-from landfall.functions.parse import parse_double, parse_timestamp
-from landfall.functions.text import col_of
 
 FILE_EXISTS = "file_exists"
 REQUIRED_COLUMN = "required_column_exists"
@@ -58,28 +57,35 @@ COUNTS = T.StructType([
 ])
 
 
-def _present(c: Column, dtype: T.DataType) -> Column:
-    """The value with NaN folded into null for floating columns."""
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.when(~F.isnan(c), c)
-    return c
+_FLOATS = (T.DoubleType, T.FloatType)
+_TIMES = (T.TimestampNTZType, T.TimestampType, T.DateType)
 
 
 def rule_counts(rule: C.Rule, df: DataFrame) -> tuple[Column, Column]:
-    """(failed, total) aggregate expressions of a rule on a table holding its column."""
+    """(failed, total) aggregate expressions of a rule on a table holding its column.
+
+    NaN in a floating column counts as null.
+    """
     dtype = df.schema[rule.column].dataType
-    c = _present(col_of(rule.column), dtype)
+    e = S.ident(rule.column)
+    v = S.finite(e) if isinstance(dtype, _FLOATS) else e
     if rule.kind == C.NOT_NULL:
-        return F.count_if(c.isNull()), F.count(F.lit(1))
+        return F.expr(f"count_if({v} IS NULL)"), F.count(F.lit(1))
     if rule.kind == C.NON_NEGATIVE:
-        num = parse_double(c, dtype)
-        return F.count_if(c.isNotNull() & (num.isNull() | (num < 0))), F.count(F.lit(1))
+        if isinstance(dtype, T.StringType):
+            num = S.parse_double_text(v)
+        else:
+            num = f"CAST({v} AS DOUBLE)"
+        return F.expr(f"count_if({v} IS NOT NULL AND ({num} IS NULL OR {num} < 0))"), F.count(F.lit(1))
     if rule.kind == C.PARSEABLE_TIMESTAMP:
-        if isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
-            return F.lit(0).cast("bigint"), F.count(c)
-        return F.count_if(c.isNotNull() & parse_timestamp(c.cast("string")).isNull()), F.count(c)
+        if isinstance(dtype, _TIMES):
+            return F.lit(0).cast("bigint"), F.expr(f"count({v})")
+        parsed = S.parse_timestamp(f"CAST({v} AS STRING)")
+        return F.expr(f"count_if({v} IS NOT NULL AND {parsed} IS NULL)"), F.expr(f"count({v})")
     if rule.kind == C.ACCEPTED_VALUES:
-        return F.count_if(c.isNotNull() & ~c.cast("string").isin(*rule.allowed)), F.count(c)
+        allowed = S.in_list(rule.allowed)
+        return (F.expr(f"count_if({v} IS NOT NULL AND NOT CAST({v} AS STRING) IN ({allowed}))"),
+                F.expr(f"count({v})"))
     raise ValueError(f"unknown rule kind: {rule.kind}")
 
 

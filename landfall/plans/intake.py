@@ -75,10 +75,10 @@ def profile_frames(spark: SparkSession, landing: str, run_ts: dt.datetime,
         header = read_header(spark, e.path, pick(e.name)) if e.size > 0 else []
         if not header:
             continue
-        whole = pick(e.name)
-        df = with_file_order(load_landed(spark, e.path, header, whole))
-        # A file parsed whole is one split, so the position alone orders it.
-        inputs.append(profile_ops.ProfileInput(e.name, df, (FILE_COL, ORD_COL), single_file=whole))
+        df = with_file_order(load_landed(spark, e.path, header, pick(e.name)))
+        # One landed file: its splits are read in offset order, so the scan
+        # position alone orders its rows.
+        inputs.append(profile_ops.ProfileInput(e.name, df, (FILE_COL, ORD_COL), single_file=True))
     if not inputs:
         return spark.createDataFrame(empty, schemas.PROFILE)
     return profile_ops.profile_text_tables(inputs, run_ts)
