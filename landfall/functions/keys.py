@@ -55,10 +55,23 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per non-null ``key``; rows with a null key are all kept.
+def one_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the smallest row, comparing the other columns in order
+    with nulls first.
 
-    Rows that share a key are promised to be copies, so which one stays does
-    not matter.  The dedup shuffles on the key, which is not skewed.
+    Rows sharing a key are normally copies; when they are not, the choice is
+    still the same on every run and partitioning.  The aggregate shuffles on
+    the key (ids, not skewed) and keeps one row per key and task.
     """
-    return df.where(F.col(key).isNotNull()).dropDuplicates([key]).unionByName(df.where(F.col(key).isNull()))
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.select(*keys).distinct()
+    return (df.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in others])).alias("__row"))
+            .select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others]))
+
+
+def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per non-null ``key`` (see :func:`one_row_per_key`); rows with a
+    null key are all kept."""
+    return one_row_per_key(df.where(F.col(key).isNotNull()), [key]).select(*df.columns).unionByName(
+        df.where(F.col(key).isNull()))

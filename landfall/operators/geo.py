@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions import duck as D
 from landfall.functions.keys import days_between, finite, haversine_km, key_text
 from landfall.functions.text import strip_ws
 from landfall.operators.orders import distinct_lines, distinct_orders
@@ -176,3 +177,39 @@ def refine_centroids(spark: SparkSession, geo: DataFrame, radius_km: float = 50.
         F.col("kept").alias("kept_points"), (F.col("total") - F.col("kept")).alias("dropped_points"),
         F.col("steps").cast("int").alias("steps"),
     ).orderBy("zip_code_prefix")
+
+
+# --- the same queries in plain SQL (DuckDB), over the raw tables ---------------------------
+
+_G = (f"(SELECT {D.key('geolocation_zip_code_prefix')} AS zip, {D.finite('geolocation_lat')} AS lat, "
+      f"{D.finite('geolocation_lng')} AS lng, upper({D.strip('geolocation_state')}) AS state FROM geo_points)")
+
+ZIP_CENTROIDS_SQL = f"""
+WITH g AS {_G},
+     r AS (SELECT zip, count(*) AS point_rows FROM g GROUP BY 1),
+     p AS (SELECT zip, count(*) AS distinct_points, avg(lat) AS lat, avg(lng) AS lng
+           FROM (SELECT DISTINCT zip, lat, lng FROM g WHERE lat IS NOT NULL AND lng IS NOT NULL) GROUP BY 1),
+     s AS (SELECT zip, state FROM (SELECT zip, state, count(*) AS n FROM g WHERE state IS NOT NULL GROUP BY 1, 2)
+           QUALIFY row_number() OVER (PARTITION BY zip ORDER BY n DESC, state) = 1)
+SELECT r.zip AS zip_code_prefix, point_rows, coalesce(distinct_points, 0) AS distinct_points, lat, lng, s.state
+FROM r LEFT JOIN p ON r.zip IS NOT DISTINCT FROM p.zip LEFT JOIN s ON r.zip IS NOT DISTINCT FROM s.zip ORDER BY 1
+"""
+
+ZIP_STATE_CONFLICTS_SQL = f"""
+WITH g AS {_G},
+     s AS (SELECT zip, state, count(*) AS n FROM g GROUP BY 1, 2),
+     z AS (SELECT zip, list_sort(list(state) FILTER (WHERE state IS NOT NULL)) AS states, sum(n) AS row_count,
+                  arg_max(n, n) AS mode_rows FROM s GROUP BY 1)
+SELECT zip AS zip_code_prefix, states, CAST(row_count AS BIGINT) AS row_count,
+       CAST(row_count - mode_rows AS BIGINT) AS minority_rows
+FROM z WHERE len(states) >= 2 ORDER BY 1
+"""
+
+ZIP_COVERAGE_SQL = f"""
+WITH z AS (SELECT DISTINCT zip FROM {_G} g WHERE zip IS NOT NULL),
+     b AS (SELECT 'buyer' AS party, {D.key('customer_zip_code_prefix')} AS zip FROM buyers
+           UNION ALL SELECT 'seller', {D.key('seller_zip_code_prefix')} FROM merchants)
+SELECT party, count(*) AS party_rows, count(b.zip) AS with_zip, CAST(count(z.zip) AS BIGINT) AS covered,
+       CASE WHEN count(b.zip) = 0 THEN NULL ELSE count(z.zip) / count(b.zip) END AS coverage
+FROM b LEFT JOIN z ON b.zip = z.zip GROUP BY 1 ORDER BY 1
+"""
