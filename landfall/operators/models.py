@@ -15,7 +15,7 @@ is stable across runs and needs no random seed.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (HashingTF, IDF, OneHotEncoder, RegexTokenizer, StandardScaler, StringIndexer,
                                 VectorAssembler)
@@ -23,15 +23,27 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.keys import days_between, haversine_km, key_text
+from landfall.functions.keys import days_between, haversine_km, key_text, one_row_per_key
 from landfall.functions.text import strip_ws
 from landfall.operators.geo import _centres
 from landfall.operators.orders import distinct_lines, distinct_orders
+from landfall.sources.scratch import work_path
 
 TRAIN_DIGITS = "0123456789ab"
 TEXT_FEATURES = 1 << 18
 
 
+def fit_and_store(pipeline: Pipeline, train: DataFrame, tag: str) -> PipelineModel:
+    """Fit ``pipeline`` and keep the fitted model in the shared work folder.
+
+    The stored model is what scores rows: it can be reused later, and unlike
+    the freshly fitted one it carries no training summary tied to the session.
+    """
+    path = work_path(train.sparkSession, tag)
+    pipeline.fit(train).write().save(path)
+    return PipelineModel.load(path)
+
+
 def _split_flag(id_col: str) -> F.Column:
     return F.lower(F.substring(F.col(id_col), -1, 1)).isin(*TRAIN_DIGITS)
 
@@ -40,7 +52,8 @@ def _split_flag(id_col: str) -> F.Column:
 
 def review_text_rows(reviews: DataFrame) -> DataFrame:
     """Distinct reviews with a 1-5 score and a message, with train/hold-out flag."""
-    r = (reviews.dropDuplicates(["review_id", "order_id"])
+    cols = ["review_id", "order_id", "review_score", "review_comment_title", "review_comment_message"]
+    r = (one_row_per_key(reviews.select(*cols), ["review_id", "order_id"])
          .where(F.col("review_score").between(1, 5) & F.col("review_comment_message").isNotNull()))
     text = F.concat_ws(" ", F.coalesce("review_comment_title", F.lit("")), F.col("review_comment_message"))
     return r.select("review_id", "order_id", "review_score", F.lower(text).alias("text"),
@@ -57,7 +70,7 @@ def review_score_from_text(reviews: DataFrame, reg: float = 0.02) -> DataFrame:
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                            regParam=reg, elasticNetParam=0.0, maxIter=100),
     ])
-    model = pipeline.fit(train)
+    model = fit_and_store(pipeline, train, "review-score-model")
     held = model.transform(rows.where(~F.col("is_train")))
     predicted = (F.col("prediction") + 1).cast("int")
     return held.select("review_id", "order_id", "review_score", predicted.alias("predicted_score"),
@@ -134,7 +147,7 @@ def late_delivery_risk(features: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=["nums_scaled"] + [f"{c}_oh" for c in cats], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
     ])
-    model = pipeline.fit(features.where("is_train"))
+    model = fit_and_store(pipeline, features.where("is_train"), "late-delivery-model")
     scored = model.transform(features.where(~F.col("is_train")))
     return scored.select("order_id", F.col("label").cast("boolean").alias("late"),
                          vector_to_array("probability")[1].alias("late_probability"),
