@@ -45,7 +45,8 @@ def near_links(nodes: DataFrame) -> DataFrame:
     a = variants.select("state", "v", F.col("key").alias("a"))
     b = variants.select("state", "v", F.col("key").alias("b"))
     pairs = a.join(b, ["state", "v"]).where(F.col("a") < F.col("b")).select("state", "a", "b").distinct()
-    return pairs.where(F.levenshtein("a", "b", 1) <= 1)
+    # With a threshold, levenshtein gives -1 when the distance is above it.
+    return pairs.where(F.levenshtein("a", "b", 1).between(0, 1))
 
 
 def connected_min_key(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> DataFrame:
