@@ -30,7 +30,7 @@ from landfall.operators.orders import distinct_lines, distinct_orders
 from landfall.sources.scratch import work_path
 
 TRAIN_DIGITS = "0123456789ab"
-TEXT_FEATURES = 1 << 18
+TEXT_FEATURES = 1 << 16
 
 
 def fit_and_store(pipeline: Pipeline, train: DataFrame, tag: str) -> PipelineModel:
@@ -68,7 +68,7 @@ def review_score_from_text(reviews: DataFrame, reg: float = 0.02) -> DataFrame:
         HashingTF(inputCol="words", outputCol="tf", numFeatures=TEXT_FEATURES),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           regParam=reg, elasticNetParam=0.0, maxIter=100),
+                           regParam=reg, elasticNetParam=0.0, maxIter=50),
     ])
     model = fit_and_store(pipeline, train, "review-score-model")
     held = model.transform(rows.where(~F.col("is_train")))

@@ -183,7 +183,8 @@ def _text_key(name: str, dtype: str) -> Column:
     if dtype == "int64":
         return F.expr(f"CAST(try_cast({c} AS BIGINT) AS STRING)")
     if dtype == "float64":
-        d = S.parse_double_text(c)
+        # The type pass found every value of the column to be a plain number.
+        d = f"try_cast({c} AS DOUBLE)"
         return F.expr(f"CAST(CASE WHEN {d} = 0 THEN 0.0D ELSE {d} END AS STRING)")
     if dtype == "bool":
         return F.expr(f"CASE WHEN {c} IN ({S.in_list(TRUE_TEXT)}) THEN 'True' WHEN {c} IS NOT NULL THEN 'False' END")
