@@ -40,8 +40,15 @@ def in_list(values) -> str:
 WS = lit(WHITESPACE)
 
 
+WS_CHARS = ", ".join(lit(ch) for ch in WHITESPACE)
+
+
 def strip(e: str) -> str:
-    return f"btrim({e}, {WS})"
+    """``btrim`` with the Unicode white-space set, called only when the first or
+    last character is white space (most values have none, and the general trim
+    is several times slower than the check)."""
+    return (f"CASE WHEN substr({e}, 1, 1) IN ({WS_CHARS}) OR substr({e}, -1, 1) IN ({WS_CHARS}) "
+            f"THEN btrim({e}, {WS}) ELSE {e} END")
 
 
 def csv_nulls(e: str) -> str:
@@ -62,13 +69,39 @@ def _full(e: str, pattern: str) -> str:
     return f"({e} RLIKE {lit(pattern)} AND NOT contains({e}, {lit(chr(10))}))"
 
 
+# The punctuation left when the digits of an accepted ISO form are removed.
+ISO_SKELETONS = ("--", "-- ::", "--T::", "-- ::.", "--T::.")
+# Spellings of infinity a number may take.
+INFINITIES = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
+
+
+def iso_shape(e: str) -> str:
+    """True when ``e`` has the shape of ISO_TIMESTAMP, checked without a regex:
+    only digits and the form's punctuation, each separator at its place, and at
+    least one digit after a decimal point."""
+    skeleton = f"translate({e}, '0123456789', '')"
+    return (f"({skeleton} IN ({in_list(ISO_SKELETONS)}) AND substr({e}, 5, 1) = '-' AND substr({e}, 8, 1) = '-' "
+            f"AND (length({e}) = 10 OR (substr({e}, 14, 1) = ':' AND substr({e}, 17, 1) = ':' "
+            f"AND (length({e}) = 19 OR (substr({e}, 20, 1) = '.' AND length({e}) > 20)))))")
+
+
+def number_shape(e: str) -> str:
+    """True when ``e`` uses only the characters of a plain decimal number (or
+    spells infinity); ``try_cast`` then settles whether it is one."""
+    return f"(translate({e}, '0123456789eE+-.', '') = '' OR lower({e}) IN ({in_list(INFINITIES)}))"
+
+
+def integer_shape(e: str) -> str:
+    return f"(translate({e}, '0123456789+-', '') = '')"
+
+
 def parse_timestamp(e: str) -> str:
-    return (f"CASE WHEN {_full(e, ISO_TIMESTAMP)} AND NOT startswith({e}, '0000') "
+    return (f"CASE WHEN {iso_shape(e)} AND NOT startswith({e}, '0000') "
             f"THEN try_cast({e} AS TIMESTAMP_NTZ) END")
 
 
 def parse_double_text(e: str) -> str:
-    d = f"CASE WHEN {_full(e, NUMBER)} THEN try_cast({e} AS DOUBLE) END"
+    d = f"CASE WHEN {number_shape(e)} THEN try_cast({e} AS DOUBLE) END"
     return f"CASE WHEN NOT isnan({d}) THEN {d} END"
 
 
@@ -77,7 +110,7 @@ def finite(e: str) -> str:
 
 
 def parse_long_text(e: str) -> str:
-    direct = f"CASE WHEN {_full(e, INTEGER)} THEN try_cast({e} AS BIGINT) END"
+    direct = f"CASE WHEN {integer_shape(e)} THEN try_cast({e} AS BIGINT) END"
     d = parse_double_text(e)
     whole = f"CASE WHEN {d} % 1 = 0 AND abs({d}) < 9.2e18 THEN CAST({d} AS BIGINT) END"
     return f"coalesce({direct}, {whole})"
@@ -89,8 +122,8 @@ def long_from_double(e: str) -> str:
 
 
 def is_integer_text(e: str) -> str:
-    return f"({_full(e, INTEGER)} AND try_cast({e} AS BIGINT) IS NOT NULL)"
+    return f"({integer_shape(e)} AND try_cast({e} AS BIGINT) IS NOT NULL)"
 
 
 def is_number(e: str) -> str:
-    return f"({_full(e, NUMBER)} AND try_cast({e} AS DOUBLE) IS NOT NULL)"
+    return f"({number_shape(e)} AND try_cast({e} AS DOUBLE) IS NOT NULL)"

@@ -31,6 +31,8 @@ class CleanPlan:
     invalid_numeric: Column
     timestamp_columns: int
     numeric_columns: int
+    staged: DataFrame
+    outputs: list
 
 
 _TIME_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
@@ -38,33 +40,34 @@ _FLOAT_TYPES = (T.DoubleType, T.FloatType)
 _INT_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
 
 
-def _column_sql(name: str, dtype: T.DataType, table: C.TableContract) -> tuple[str, str | None, str | None]:
-    """(cleaned value, timestamp-invalid flag, numeric-invalid flag) as SQL text.
+def _column_sql(name: str, dtype: T.DataType, table: C.TableContract) -> tuple[str, str, str]:
+    """(value before parsing, cleaned value, kind) for one column as SQL text.
 
-    A flag is true for a cell that was non-null before parsing and is null
-    after; columns that cannot lose values have no flag.
+    The cleaned value refers to the before-value as ``__b``, so that the
+    trimmed text is computed once per cell and parsed from there.  ``kind``
+    says which invalid count the column feeds: ``ts``, ``num`` or ``""``.
     """
     e = S.ident(name)
     text = isinstance(dtype, T.StringType)
-    before = S.clean_text(e) if text else (S.finite(e) if isinstance(dtype, _FLOAT_TYPES) else e)
+    floats = isinstance(dtype, _FLOAT_TYPES)
+    before = S.clean_text(e) if text else (S.finite(e) if floats else e)
+    b = "__b"
     if name in table.timestamps:
         if isinstance(dtype, _TIME_TYPES):
-            return f"CAST({e} AS TIMESTAMP_NTZ)", None, None
-        after = S.parse_timestamp(before if text else f"CAST({e} AS STRING)")
-        return after, f"({before} IS NOT NULL AND {after} IS NULL)", None
-    if name in table.decimals or name in table.whole_numbers or name in table.passthrough_longs:
-        if name in table.decimals:
-            after = (S.parse_double_text(before) if text
-                     else before if isinstance(dtype, _FLOAT_TYPES) else f"CAST({e} AS DOUBLE)")
-        elif text:
-            after = S.parse_long_text(before)
-        elif isinstance(dtype, _FLOAT_TYPES):
-            after = S.long_from_double(e)
+            return e, f"CAST({b} AS TIMESTAMP_NTZ)", ""
+        return before, S.parse_timestamp(b if text else f"CAST({b} AS STRING)"), "ts"
+    if name in table.decimals:
+        after = S.parse_double_text(b) if text else (b if floats else f"CAST({b} AS DOUBLE)")
+        return before, after, "num"
+    if name in table.whole_numbers or name in table.passthrough_longs:
+        if text:
+            after = S.parse_long_text(b)
+        elif floats:
+            after = S.long_from_double(b)
         else:
-            after = f"CAST({e} AS BIGINT)"
-        flag = None if name in table.passthrough_longs else f"({before} IS NOT NULL AND {after} IS NULL)"
-        return after, None, flag
-    return (before if text else e), None, None
+            after = f"CAST({b} AS BIGINT)"
+        return before, after, "" if name in table.passthrough_longs else "num"
+    return before, b, ""
 
 
 def _count(flags: list[str]) -> Column:
@@ -77,30 +80,35 @@ def plan_clean(df: DataFrame, table: C.TableContract, run_date: dt.date,
                ingested_at: dt.datetime, source_file: str | None = None) -> CleanPlan:
     """Build the cleaning projection of ``df`` under ``table``'s contract.
 
+    Two projections: the first trims text and folds NaN (the value before
+    parsing), the second parses from it.  Catalyst keeps them apart because
+    merging would repeat the trimming inside every check of the parser.
     Columns named in the contract but absent from ``df`` are skipped; columns
     not named pass through (text ones are trimmed as well).  Existing lineage
     columns are replaced.
     """
+    fields = [f for f in df.schema.fields if f.name not in C.LINEAGE_COLUMNS]
+    specs = [_column_sql(f.name, f.dataType, table) for f in fields]
+    staged = df.select(*[F.expr(before).alias(f"__b{i}") for i, (before, _, _) in enumerate(specs)])
     out: list[Column] = []
     bad_ts: list[str] = []
     bad_num: list[str] = []
-    n_ts = n_num = 0
-    for f in df.schema.fields:
-        if f.name in C.LINEAGE_COLUMNS:
-            continue
-        value, ts_flag, num_flag = _column_sql(f.name, f.dataType, table)
-        n_ts += f.name in table.timestamps
-        n_num += f.name in table.decimals or f.name in table.whole_numbers
-        bad_ts += [ts_flag] if ts_flag else []
-        bad_num += [num_flag] if num_flag else []
+    for i, (f, (_, after, kind)) in enumerate(zip(fields, specs)):
+        value = after.replace("__b", f"__b{i}")
         out.append(F.expr(value).alias(f.name))
+        flag = f"(__b{i} IS NOT NULL AND ({value}) IS NULL)"
+        if kind == "ts":
+            bad_ts.append(flag)
+        elif kind == "num":
+            bad_num.append(flag)
+    n_ts = sum(f.name in table.timestamps for f in fields)
+    n_num = sum(f.name in table.decimals or f.name in table.whole_numbers for f in fields)
     out += [
         F.lit(source_file or table.file_name).alias("source_file_name"),
         F.lit(ingested_at).cast("timestamp").alias("ingested_at"),
         F.lit(run_date).cast("date").alias("run_date"),
     ]
-    # The counts read the raw values, so they are aggregated over the input.
-    return CleanPlan(df.select(*out), _count(bad_ts), _count(bad_num), n_ts, n_num)
+    return CleanPlan(staged.select(*out), _count(bad_ts), _count(bad_num), n_ts, n_num, staged, out)
 
 
 def clean_table(df: DataFrame, table: C.TableContract, run_date: dt.date,
@@ -114,25 +122,25 @@ def observed_clean(df: DataFrame, table: C.TableContract, run_date: dt.date,
     """Cleaned DataFrame whose invalid counts are collected by the first action on it.
 
     Returns ``(frame, observation, timestamp_columns, numeric_columns)``; read
-    ``observation.get`` after writing the frame.
+    ``observation.get`` after writing the frame.  The counts are observed
+    between the two projections, so they add no pass over the data.
     """
     plan = plan_clean(df, table, run_date, ingested_at, source_file)
     obs = Observation(name)
-    watched = df.observe(
+    watched = plan.staged.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(plan.invalid_timestamp, F.lit(0)).cast("bigint").alias("invalid_timestamp"),
-        F.coalesce(plan.invalid_numeric, F.lit(0)).cast("bigint").alias("invalid_numeric"),
+        plan.invalid_timestamp.cast("bigint").alias("invalid_timestamp"),
+        plan.invalid_numeric.cast("bigint").alias("invalid_numeric"),
     )
-    replanned = plan_clean(watched, table, run_date, ingested_at, source_file)
-    return replanned.frame, obs, plan.timestamp_columns, plan.numeric_columns
+    return watched.select(*plan.outputs), obs, plan.timestamp_columns, plan.numeric_columns
 
 
 def invalid_counts(df: DataFrame, table: C.TableContract) -> DataFrame:
     """rows, invalid_timestamp_count, invalid_numeric_count of cleaning ``df``, as one aggregate."""
     plan = plan_clean(df, table, dt.date(1970, 1, 1), dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
-    return df.agg(
+    return plan.staged.agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.coalesce(plan.invalid_timestamp, F.lit(0)).cast("bigint").alias("invalid_timestamp_count"),
-        F.coalesce(plan.invalid_numeric, F.lit(0)).cast("bigint").alias("invalid_numeric_count"),
+        plan.invalid_timestamp.cast("bigint").alias("invalid_timestamp_count"),
+        plan.invalid_numeric.cast("bigint").alias("invalid_numeric_count"),
     )

@@ -63,3 +63,32 @@ def test_json_array_matches_python(spark):
     got = one(spark, json_string_array("v"), values, "v array<string>")
     assert got == json.dumps(values, ensure_ascii=False)
     assert one(spark, json_string_array("v"), [], "v array<string>") == "[]"
+
+
+def test_shape_checks_match_the_patterns(spark):
+    """The regex-free guards used in bulk accept exactly what the patterns accept."""
+    import random
+
+    from landfall.functions import sqltext as S
+    from landfall.functions.parse import INTEGER, ISO_TIMESTAMP, NUMBER
+
+    random.seed(11)
+    alphabet = "0123456789-: T.eE+xdfn"
+    cases = {"2021-01-01", "2021-01-01 10:00:00", "2021-01-01T10:00:00.5", "2021-01-01 10:00:00.", "2021-1-01",
+             "1e5", "1.", ".5", "-.5e-3", "1d", "inf", "-Infinity", "NaN", "1_000", "+5", "5-", "1e", "0x10", " 5"}
+    for _ in range(3000):
+        cases.add("".join(random.choice(alphabet) for _ in range(random.randint(1, 22))))
+        cases.add(f"{random.randint(0, 9999):04d}-{random.randint(0, 19):02d}-{random.randint(0, 39):02d}"
+                  + random.choice(["", " 10:20:30", "T23:59:60", " 24:00:00.123"]))
+    df = spark.createDataFrame([(c,) for c in cases], "v string")
+
+    def full(p):
+        return f"(v RLIKE {S.lit(p)} AND NOT contains(v, {S.lit(chr(10))}))"
+
+    pairs = [(f"{full(ISO_TIMESTAMP)}", S.iso_shape("v")),
+             (f"CASE WHEN {full(NUMBER)} THEN try_cast(v AS DOUBLE) END",
+              f"CASE WHEN {S.number_shape('v')} THEN try_cast(v AS DOUBLE) END"),
+             (f"CASE WHEN {full(INTEGER)} THEN try_cast(v AS BIGINT) END",
+              f"CASE WHEN {S.integer_shape('v')} THEN try_cast(v AS BIGINT) END")]
+    for a, b in pairs:
+        assert df.where(f"NOT (({a}) <=> ({b}))").count() == 0, b
