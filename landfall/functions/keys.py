@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.parse import parse_timestamp
-from landfall.functions.text import clean_text, col_of, strip_ws
+from landfall.functions.text import col_of, strip_ws
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -25,12 +24,22 @@ def status_text(c: str | Column) -> Column:
     return F.lower(key_text(c))
 
 
-def clean_timestamp(c: str | Column) -> Column:
-    """A raw timestamp cleaned and parsed as in the cleaned snapshots."""
-    if isinstance(c, str):
-        from landfall.functions import sqltext
-        return F.expr(sqltext.parse_timestamp(sqltext.clean_text(sqltext.ident(c))))
-    return parse_timestamp(clean_text(c))
+def with_timestamps(df: DataFrame, parsed: dict[str, str], keep: list[str] | None = None) -> DataFrame:
+    """Add parsed timestamps: ``parsed`` maps each new column to a raw text column.
+
+    Text is trimmed and missing tokens nulled in one projection, then parsed
+    from that column in the next.  Catalyst keeps the two apart (merging would
+    repeat the trimming inside every check of the parser), which keeps the
+    generated code small.  ``keep`` lists the columns to carry (default all).
+    """
+    from landfall.functions import sqltext
+    carry = list(df.columns) if keep is None else list(keep)
+    staged = df.select(*[F.col(sqltext.ident(c)) for c in carry],
+                       *[F.expr(sqltext.clean_text(sqltext.ident(raw))).alias(f"__t_{new}")
+                         for new, raw in parsed.items()])
+    return staged.select(*[F.col(sqltext.ident(c)) for c in carry],
+                         *[F.expr(sqltext.parse_timestamp(sqltext.ident(f"__t_{new}"))).alias(new)
+                           for new in parsed])
 
 
 def finite(c: str | Column) -> Column:

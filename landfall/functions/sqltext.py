@@ -44,9 +44,15 @@ WS_CHARS = ", ".join(lit(ch) for ch in WHITESPACE)
 
 
 def strip(e: str) -> str:
-    """``btrim`` with the Unicode white-space set, called only when the first or
-    last character is white space (most values have none, and the general trim
-    is several times slower than the check)."""
+    """``btrim`` with the Unicode white-space set."""
+    return f"btrim({e}, {WS})"
+
+
+def strip_checked(e: str) -> str:
+    """:func:`strip`, called only when the first or last character is white
+    space.  Most values have none and the check is several times cheaper than
+    the general trim, but the expression is larger, so it is used only where a
+    column's expression stands alone (the first projection of cleaning)."""
     return (f"CASE WHEN substr({e}, 1, 1) IN ({WS_CHARS}) OR substr({e}, -1, 1) IN ({WS_CHARS}) "
             f"THEN btrim({e}, {WS}) ELSE {e} END")
 
@@ -55,8 +61,8 @@ def csv_nulls(e: str) -> str:
     return f"CASE WHEN {e} = '' OR {e} IN ({in_list(CSV_NULL_TOKENS)}) THEN NULL ELSE {e} END"
 
 
-def clean_text(e: str) -> str:
-    t = strip(e)
+def clean_text(e: str, checked: bool = False) -> str:
+    t = strip_checked(e) if checked else strip(e)
     return f"CASE WHEN {t} = '' OR {t} IN ({in_list(CLEAN_NULL_TOKENS)}) THEN NULL ELSE {t} END"
 
 

@@ -50,7 +50,7 @@ def _column_sql(name: str, dtype: T.DataType, table: C.TableContract) -> tuple[s
     e = S.ident(name)
     text = isinstance(dtype, T.StringType)
     floats = isinstance(dtype, _FLOAT_TYPES)
-    before = S.clean_text(e) if text else (S.finite(e) if floats else e)
+    before = S.clean_text(e, checked=True) if text else (S.finite(e) if floats else e)
     b = "__b"
     if name in table.timestamps:
         if isinstance(dtype, _TIME_TYPES):

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall import contracts as C
-from landfall.functions.keys import clean_timestamp, key_text
+from landfall.functions.keys import key_text, with_timestamps
 from landfall.functions.metrics import pct, status_of
 from landfall.functions.parse import parse_timestamp
 from landfall.operators import clean as clean_ops
@@ -56,8 +56,8 @@ def _replace(path: str):
 
 def daily_orders_stream(stream: DataFrame) -> DataFrame:
     """purchase_date, order_count from a stream of raw order rows."""
-    o = stream.select(key_text("order_id").alias("order_id"),
-                      clean_timestamp("order_purchase_timestamp").alias("purchase_ts"))
+    ids = stream.select(key_text("order_id").alias("order_id"), "order_purchase_timestamp")
+    o = with_timestamps(ids, {"purchase_ts": "order_purchase_timestamp"}, keep=["order_id"])
     o = o.where(F.col("order_id").isNotNull() & F.col("purchase_ts").isNotNull())
     # Watermarks need an instant; the day itself is taken from the zone-less value.
     o = o.withColumn("event_time", F.col("purchase_ts").cast("timestamp"))
