@@ -10,7 +10,7 @@ tables and compare the results with the Spark queries.
 from __future__ import annotations
 
 from landfall.functions.parse import ISO_TIMESTAMP, NUMBER
-from landfall.functions.text import CLEAN_NULL_TOKENS, CSV_NULL_TOKENS, WHITESPACE
+from landfall.functions.text import CLEAN_NULL_TOKENS, WHITESPACE
 
 # The white-space set as a concatenation of chr() calls.
 WS = " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE)
@@ -56,10 +56,6 @@ def number(e: str) -> str:
     return f"(CASE WHEN regexp_full_match({e}, {q(NUMBER)}) THEN TRY_CAST({e} AS DOUBLE) END)"
 
 
-def csv_null(e: str) -> str:
-    return f"(CASE WHEN {e} IN ('', {in_list(CSV_NULL_TOKENS)}) THEN NULL ELSE {e} END)"
-
-
 def pct(k: str, n: str) -> str:
     """round(k / n * 100, 2) on the exact binary value, 0.0 when n is 0."""
     return f"(CASE WHEN {n} = 0 THEN 0.0 ELSE CAST(printf('%.2f', {k} / {n} * 100) AS DOUBLE) END)"

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from landfall.functions.text import CLEAN_NULL_TOKENS, CSV_NULL_TOKENS, WHITESPACE
 
-# Patterns shared with the Column builders in :mod:`landfall.functions.parse`.
-from landfall.functions.parse import INTEGER, ISO_TIMESTAMP, NUMBER
 
 
 def ident(name: str) -> str:
@@ -71,10 +69,6 @@ def key_text(e: str) -> str:
     return f"CASE WHEN {t} <> '' THEN {t} END"
 
 
-def _full(e: str, pattern: str) -> str:
-    return f"({e} RLIKE {lit(pattern)} AND NOT contains({e}, {lit(chr(10))}))"
-
-
 # The punctuation left when the digits of an accepted ISO form are removed.
 ISO_SKELETONS = ("--", "-- ::", "--T::", "-- ::.", "--T::.")
 # Spellings of infinity a number may take.
@@ -82,7 +76,7 @@ INFINITIES = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
 
 
 def iso_shape(e: str) -> str:
-    """True when ``e`` has the shape of ISO_TIMESTAMP, checked without a regex:
+    """True when ``e`` has the shape of ``landfall.functions.parse.ISO_TIMESTAMP``, checked without a regex:
     only digits and the form's punctuation, each separator at its place, and at
     least one digit after a decimal point."""
     skeleton = f"translate({e}, '0123456789', '')"

@@ -61,11 +61,6 @@ def clean_text(c: str | Column) -> Column:
     return F.when((t == "") | t.isin(*CLEAN_NULL_TOKENS), F.lit(None).cast("string")).otherwise(t)
 
 
-def is_missing_text(c: str | Column) -> Column:
-    """True when a text value is null, blank or a missing token after trimming."""
-    return clean_text(c).isNull()
-
-
 def city_key_basic(c: str | Column) -> Column:
     """Trimmed, inner white-space runs collapsed to one space, lower-cased.
 

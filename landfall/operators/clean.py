@@ -134,13 +134,3 @@ def observed_clean(df: DataFrame, table: C.TableContract, run_date: dt.date,
         plan.invalid_numeric.cast("bigint").alias("invalid_numeric"),
     )
     return watched.select(*plan.outputs), obs, plan.timestamp_columns, plan.numeric_columns
-
-
-def invalid_counts(df: DataFrame, table: C.TableContract) -> DataFrame:
-    """rows, invalid_timestamp_count, invalid_numeric_count of cleaning ``df``, as one aggregate."""
-    plan = plan_clean(df, table, dt.date(1970, 1, 1), dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
-    return plan.staged.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        plan.invalid_timestamp.cast("bigint").alias("invalid_timestamp_count"),
-        plan.invalid_numeric.cast("bigint").alias("invalid_numeric_count"),
-    )

@@ -276,13 +276,3 @@ def profile_stored_tables(inputs: list[ProfileInput], profiled_at: dt.datetime)
              .withColumn("sample", F.when(t == "float64", double_text(F.col("key").cast("double")))
                          .otherwise(F.col("key"))))
     return _finish(typed, dtypes, columns, profiled_at)
-
-
-def profile_stored_table(df: DataFrame, table_name: str, order: list[str], profiled_at: dt.datetime,
-                         single_file: bool = False) -> DataFrame:
-    """:func:`profile_stored_tables` for one table."""
-    return profile_stored_tables([ProfileInput(table_name, df, tuple(order), single_file)], profiled_at)
-
-
-def empty_profile(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.PROFILE)
