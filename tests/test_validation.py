@@ -28,7 +28,7 @@ def cleaned(spark, sf0001, scratch):
     return landing, store
 
 
-def _checks(spark, landing, store, table):
+def _validation_rows(spark, landing, store, table):
     rows = intake.validation_frames(spark, landing, store, RUN_DATE, RUN_TS, SMALL).collect()
     return {r["check_type"]: r for r in rows if r["source_file"] == f"{table}.csv"}
 
@@ -44,14 +44,14 @@ def _rewrite(spark, store, table, change):
 
 def test_clean_run_passes(spark, cleaned):
     landing, store = cleaned
-    checks = _checks(spark, landing, store, "shop_orders")
+    checks = _validation_rows(spark, landing, store, "shop_orders")
     assert len(checks) == 8 and all(r["status"] == "PASS" for r in checks.values())
 
 
 def test_missing_snapshot(spark, cleaned):
     landing, store = cleaned
     shutil.rmtree(run_path(store, "merchants_clean", RUN_DATE))
-    checks = _checks(spark, landing, store, "merchants")
+    checks = _validation_rows(spark, landing, store, "merchants")
     assert set(checks) == {"raw_file_exists", "cleaned_file_exists"}
     assert checks["cleaned_file_exists"]["status"] == "FAIL"
 
@@ -62,7 +62,7 @@ def test_unreadable_snapshot(spark, cleaned):
     for f in os.listdir(path):
         if f.endswith(".parquet"):
             open(os.path.join(path, f), "w").close()
-    checks = _checks(spark, landing, store, "merchants")
+    checks = _validation_rows(spark, landing, store, "merchants")
     assert len(checks) == 3
     assert checks["cleaned_file_readable"]["status"] == "FAIL"
 
@@ -79,7 +79,7 @@ def test_lost_rows_and_bad_lineage(spark, cleaned):
                 .drop("__n"))
 
     _rewrite(spark, store, "shop_orders", tamper)
-    checks = _checks(spark, landing, store, "shop_orders")
+    checks = _validation_rows(spark, landing, store, "shop_orders")
     assert checks["row_count_matches"]["status"] == "FAIL"
     assert checks["row_count_matches"]["raw_row_count"] - checks["row_count_matches"]["cleaned_row_count"] == 10
     assert checks["run_date_values_match"]["failed_count"] == 2
@@ -89,6 +89,6 @@ def test_lost_rows_and_bad_lineage(spark, cleaned):
 def test_dropped_lineage_columns(spark, cleaned):
     landing, store = cleaned
     _rewrite(spark, store, "category_names", lambda df: df.drop("run_date", "ingested_at"))
-    checks = _checks(spark, landing, store, "category_names")
+    checks = _validation_rows(spark, landing, store, "category_names")
     assert (checks["metadata_columns_exist"]["failed_count"], checks["metadata_columns_exist"]["total_count"]) == (2, 3)
     assert (checks["run_date_values_match"]["failed_count"], checks["run_date_values_match"]["total_count"]) == (1, 1)
