@@ -137,31 +137,39 @@ def value_rule_counts(df: DataFrame, source_file: str, rules, seq0: int = 0) ->
     return one.select(F.inline(F.array(*rows)))
 
 
-def file_presence_counts(spark: SparkSession, expected_files, landed_names, seq0: int = 0) -> DataFrame:
+def file_presence_rows(expected_files, landed_names, seq0: int = 0) -> list[tuple]:
     """One row per expected file: failed 1 of 1 when it did not land."""
     landed = set(landed_names)
-    data = []
+    ok, bad = MESSAGES[FILE_EXISTS]
+    rows = []
     for i, name in enumerate(expected_files):
         missing = name not in landed
-        ok, bad = MESSAGES[FILE_EXISTS]
-        data.append((seq0 + i, f"DQ_FILE_EXISTS_{name}", name, None, FILE_EXISTS, C.ERROR,
+        rows.append((seq0 + i, f"DQ_FILE_EXISTS_{name}", name, None, FILE_EXISTS, C.ERROR,
                      int(missing), 1, bad % name if missing else ok))
-    return spark.createDataFrame(data, COUNTS)
+    return rows
 
 
-def required_column_counts(spark: SparkSession, source_file: str, expected, header, seq0: int = 0) -> DataFrame:
+def required_column_rows(source_file: str, expected, header, seq0: int = 0) -> list[tuple]:
     """One row per expected column: failed 1 of 1 when no header name equals it.
 
     Extra columns, column order and types are ignored; names are case-sensitive.
     """
     have = set(header)
     ok, bad = MESSAGES[REQUIRED_COLUMN]
-    data = []
+    rows = []
     for i, col in enumerate(expected):
         missing = col not in have
-        data.append((seq0 + i, f"DQ_REQUIRED_COLUMN_{source_file}_{col}", source_file, col,
+        rows.append((seq0 + i, f"DQ_REQUIRED_COLUMN_{source_file}_{col}", source_file, col,
                      REQUIRED_COLUMN, C.ERROR, int(missing), 1, bad % col if missing else ok))
-    return spark.createDataFrame(data, COUNTS)
+    return rows
+
+
+def file_presence_counts(spark: SparkSession, expected_files, landed_names, seq0: int = 0) -> DataFrame:
+    return spark.createDataFrame(file_presence_rows(expected_files, landed_names, seq0), COUNTS)
+
+
+def required_column_counts(spark: SparkSession, source_file: str, expected, header, seq0: int = 0) -> DataFrame:
+    return spark.createDataFrame(required_column_rows(source_file, expected, header, seq0), COUNTS)
 
 
 def score(counts: DataFrame, checked_at: dt.datetime) -> DataFrame:
@@ -182,22 +190,25 @@ def quality_report(spark: SparkSession, contract: C.Contract, tables: dict[str,
     present table its required columns and value rules.
 
     ``tables`` maps table name to its raw DataFrame (nulls already applied) for
-    the tables that landed; ``headers`` gives their header names.
+    the tables that landed; ``headers`` gives their header names.  Rows that
+    need no data (presence, and rules whose column is absent) form one local
+    table; each present table adds one aggregate for all its rules.
     """
-    parts = [file_presence_counts(spark, [t.file_name for t in contract.tables],
-                                  [contract.table(n).file_name for n in tables])]
+    static = file_presence_rows([t.file_name for t in contract.tables],
+                                [contract.table(n).file_name for n in tables])
+    parts = []
     seq = 1000
     for t in contract.tables:
         if t.name not in tables:
             continue
-        parts.append(required_column_counts(spark, t.file_name, t.columns, headers[t.name], seq))
+        static += required_column_rows(t.file_name, t.columns, headers[t.name], seq)
         seq += 1000
         rules = contract.rules_for(t.name)
         if rules:
             parts.append(value_rule_counts(tables[t.name], t.file_name, rules, seq))
             seq += 1000
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame(static, COUNTS)
+    for p in parts:
         out = out.unionByName(p)
     return score(out, checked_at)
 
