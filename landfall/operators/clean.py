@@ -1,12 +1,14 @@
 """Cleaning: trimmed text, typed timestamps and numbers, lineage columns.
 
-Cleaning is one shuffle-free projection.  Text is trimmed of Unicode white
+Cleaning is two projections and no shuffle.  Text is trimmed of Unicode white
 space and empty or missing-token values become null; then timestamp and
-numeric columns are parsed, so a blank cell ends up null rather than invalid.
+numeric columns are parsed from that, so a blank cell ends up null rather than
+invalid.
 Every row and every column is kept; three lineage columns are appended.
 
 The invalid counts (cells non-null before parsing and null after) are taken
-with ``observe`` while the snapshot is written, so the write is the only pass.
+with ``observe`` between the two projections while the snapshot is written,
+so the write is the only pass.
 """
 
 from __future__ import annotations
