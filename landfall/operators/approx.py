@@ -47,14 +47,16 @@ def approx_distinct_profile(tables: dict[str, DataFrame]) -> DataFrame:
         cells = F.array(*[
             F.struct(F.lit(c).alias("column_name"), _value(df, c).cast("string").alias("v"))
             for c in df.columns])
+        # Every row gives one cell per column, so a column's cell count is the
+        # table's exact row count: one pass yields both.
         sketches = (df.select(F.inline(cells)).groupBy("column_name")
-                    .agg(F.approx_count_distinct("v", DISTINCT_RSD).alias("approx_distinct")))
-        rows = df.agg(F.count(F.lit(1)).alias("exact_rows"))
+                    .agg(F.approx_count_distinct("v", DISTINCT_RSD).alias("approx_distinct"),
+                         F.count(F.lit(1)).alias("exact_rows")))
         names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-        parts.append(names.join(sketches, "column_name", "left").crossJoin(rows).select(  # one-row count
+        parts.append(F.broadcast(names).join(sketches, "column_name", "left").select(
             F.lit(t).alias("table_name"), "column_name",
             F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"),
-            "exact_rows"))
+            F.coalesce(F.col("exact_rows"), F.lit(0)).cast("bigint").alias("exact_rows")))
     return _union(parts)
 
 
