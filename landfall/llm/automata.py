@@ -8,7 +8,7 @@ patterns together and ``minimise`` merges states that behave alike.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -165,3 +165,55 @@ def minimise(dfa: Dfa) -> Dfa:
     rank[order] = np.arange(len(order))
     keep = first[order]
     return Dfa(rank[block[dfa.step[keep]]], [dfa.accepts[s] for s in keep])
+
+
+class StartFinder:
+    """Finds every place where some pattern's match begins, reading a sequence once for all patterns.
+
+    ``add`` holds one function per pattern that adds the pattern's reversed
+    automaton behind a state.  The automata are compiled together; reading
+    from the end, the machine accepts exactly where matches begin.
+    """
+
+    def __init__(self, add: list[Callable[[Nfa, int], int]], symbols: int):
+        nfa = Nfa()
+        begin = nfa.state()
+        nfa.move(begin, range(symbols), begin)
+        machine = minimise(determinise(nfa, [begin], {build(nfa, begin): k for k, build in enumerate(add)}, symbols))
+        # A state is a list of the states that follow each symbol, with the accepted patterns at its end.
+        rows: list[list] = [[] for _ in machine.accepts]
+        for row, steps, accepted in zip(rows, machine.step.tolist(), machine.accepts):
+            row.extend(rows[s] for s in steps)
+            row.append(tuple(sorted(accepted)))
+        self.begin = rows[0]
+        self.symbols = symbols
+
+    def starts(self, sequence: Sequence[int]) -> dict[int, list[int]]:
+        """Per pattern that occurs, all places where it begins, in order."""
+        found: dict[int, list[int]] = {}
+        row, accepted, last = self.begin, self.symbols, len(sequence) - 1
+        for back, symbol in enumerate(reversed(sequence)):
+            row = row[symbol]
+            if row[accepted]:
+                for pattern in row[accepted]:
+                    found.setdefault(pattern, []).append(last - back)
+        return {pattern: places[::-1] for pattern, places in found.items()}
+
+
+def compiled(add: Callable[[Nfa, int], int], symbols: int) -> Dfa:
+    """The automaton of one pattern alone, anchored where it is started."""
+    nfa = Nfa()
+    begin = nfa.state()
+    return minimise(determinise(nfa, [begin], {add(nfa, begin): 0}, symbols))
+
+
+def match_ends(dfa: Dfa, sequence: Sequence[int], at: int) -> list[int]:
+    """Ends of all matches that start at ``at``, the longest last."""
+    state, ends = 0, [at] if dfa.accepts[0] else []
+    for end in range(at, len(sequence)):
+        state = dfa.step[state, sequence[end]]
+        if dfa.accepts[state]:
+            ends.append(end + 1)
+        elif state == dfa.dead:
+            break
+    return ends

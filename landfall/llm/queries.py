@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import secrets, sharding
+from landfall.llm import html_text, licenses, packing, secrets, sharding, tokens
 from landfall.sources.tables import read_table
 
 SHARDS = 8
@@ -34,3 +34,38 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.expr(listed.format(chosen)), 256).alias("base_sha256"),
         F.expr(listed.format("secrets")).alias("spans"),
     )
+
+
+def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences every document names or grants, to keep or leave out text by its terms.
+
+    Phrases count bare mentions; a matched template scores 1, a mention alone
+    one half, neither 0.
+    """
+    found = licenses.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
+    phrases = F.expr("filter(licenses.matches, m -> m.phrase)")
+    labels = "array_join(array_sort(array_distinct({}.label)), ',')"
+    return found.withColumn("phrases", phrases).select(
+        "doc_id", "licenses.n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"),
+        F.array_max("phrases.first_word").alias("last_word"),
+        F.expr(labels.format("phrases")).alias("base_labels"),
+        F.expr(labels.format("licenses.matches")).alias("labels"),
+        F.expr("CASE WHEN exists(licenses.matches, m -> NOT m.phrase) THEN 1.0D"
+               " WHEN size(phrases) > 0 THEN 0.5D ELSE 0.0D END").alias("score"),
+    )
+
+
+SEQUENCE_TOKENS = 1024
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces packed into training sequences of 1024 tokens."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), SEQUENCE_TOKENS, tokens.read_tokenizer())
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, with its length in characters."""
+    return (html_text.extract_text(read_table(spark, folder, "pages"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))

@@ -10,14 +10,14 @@ the longest match; the next one is looked for behind it.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.automata import Dfa, Nfa, add_regex, determinise, minimise
+from landfall.llm.automata import Nfa, StartFinder, add_regex, compiled, match_ends
 
 
 @dataclass(frozen=True)
@@ -56,52 +56,17 @@ class Scanner:
 
     def __init__(self, rules: tuple[Rule, ...] = RULES):
         self.rules = rules
-        nfa = Nfa()
-        begin = nfa.state()
-        nfa.move(begin, range(128), begin)
-        ends = {add_regex(nfa, rule.lead + rule.value, begin, backwards=True): k for k, rule in enumerate(rules)}
-        combined = minimise(determinise(nfa, [begin], ends, 128))
-        # A row of the table is a list whose entries are the next rows, with the accepted rules at the end.
-        self.start_row: list = [[] for _ in combined.accepts]
-        for row, steps, accepted in zip(self.start_row, combined.step, combined.accepts):
-            row.extend(self.start_row[s] for s in steps)
-            row.append(tuple(sorted(accepted)))
-        self.start_row = self.start_row[0]
-        self.leads = [self._forward(rule.lead) for rule in rules]
-        self.values = [self._forward(rule.value) for rule in rules]
-
-    @staticmethod
-    def _forward(pattern: str) -> Dfa:
-        nfa = Nfa()
-        begin = nfa.state()
-        return minimise(determinise(nfa, [begin], {add_regex(nfa, pattern, begin): 0}, 128))
-
-    @staticmethod
-    def _ends(dfa: Dfa, data: bytes, at: int) -> list[int]:
-        """Ends of all matches that start at ``at``, the longest last."""
-        state, ends = 0, [at] if dfa.accepts[0] else []
-        for end in range(at, len(data)):
-            state = dfa.step[state, data[end]]
-            if dfa.accepts[state]:
-                ends.append(end + 1)
-            elif state == dfa.dead:
-                break
-        return ends
+        self.finder = StartFinder([partial(_reversed, pattern=r.lead + r.value) for r in rules], 128)
+        self.leads = [compiled(partial(_forward, pattern=r.lead), 128) for r in rules]
+        self.values = [compiled(partial(_forward, pattern=r.value), 128) for r in rules]
 
     def spans(self, text: str | None) -> list[tuple[int, int, int]]:
         """(rule number, start, end) of every match, by start and then rule."""
         data = _one_byte_each(text or "")
-        begins: dict[int, list[int]] = {}
-        row, last = self.start_row, len(data) - 1
-        for back, byte in enumerate(reversed(data)):
-            row = row[byte]
-            if row[128]:
-                for rule in row[128]:
-                    begins.setdefault(rule, []).append(last - back)
         found = []
-        for rule, places in begins.items():
+        for rule, places in self.finder.starts(data).items():
             free = 0
-            for start in reversed(places):
+            for start in places:
                 if start >= free:
                     value_start, free = self._match(rule, data, start)
                     if free - value_start >= self.rules[rule].min_value:
@@ -110,12 +75,20 @@ class Scanner:
 
     def _match(self, rule: int, data: bytes, start: int) -> tuple[int, int]:
         """Where the value begins and where the longest match from ``start`` ends."""
-        for middle in reversed(self._ends(self.leads[rule], data, start)):
-            if ends := self._ends(self.values[rule], data, middle):
+        for middle in reversed(match_ends(self.leads[rule], data, start)):
+            if ends := match_ends(self.values[rule], data, middle):
                 return middle, ends[-1]
         raise ValueError(f"rule {self.rules[rule].kind} has no match at {start}")
 
 
+def _forward(nfa: Nfa, begin: int, pattern: str) -> int:
+    return add_regex(nfa, pattern, begin)
+
+
+def _reversed(nfa: Nfa, begin: int, pattern: str) -> int:
+    return add_regex(nfa, pattern, begin, backwards=True)
+
+
 def _one_byte_each(text: str) -> bytes:
     """One byte for every character; those outside ASCII become 127, which is in no rule."""
     if text.isascii():
