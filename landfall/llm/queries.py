@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import html_text, licenses, packing, secrets, sharding, tokens
+from landfall.llm import html_text, licenses, line_quality, packing, secrets, sharding, tokens, toxicity
+from landfall.llm.labels import held_out
 from landfall.sources.tables import read_table
 
 SHARDS = 8
@@ -69,3 +70,20 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, with its length in characters."""
     return (html_text.extract_text(read_table(spark, folder, "pages"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a model fitted to the labelled ones that aren't held out."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.train(docs, labels), name="score")
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def line_quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are worth keeping, by simple measures and the share of content lines."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    rated = line_quality.rate_lines(docs.select("doc_id", "text"), line_quality.train(docs, labels))
+    return line_quality.verdict(rated).select(
+        "doc_id", "lines.n_words", "lines.word_chars", "lines.n_symbols", "lines.n_dup_lines", "lines.n_repeat_words",
+        "base_failed", "kept", "lines.content_share")

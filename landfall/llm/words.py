@@ -14,8 +14,9 @@ import pyarrow as pa
 SHINGLE_WORDS = 5
 PIECE_BYTES = 1 << 20
 
-_LOWER = np.arange(256, dtype=np.uint64) + 1
-_LOWER[65:91] += 32
+_CODES = np.arange(256, dtype=np.uint64) + 1
+_FOLDED = _CODES.copy()
+_FOLDED[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 
@@ -58,47 +59,50 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, in order, and each row's bounds among them."""
-    data, bounds = text_bytes(column)
-    hashes, starts = [], []
+    hashes, starts, bounds = located_words(*text_bytes(column))
+    return hashes, np.searchsorted(starts, bounds)
+
+
+def located_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and first byte of every word in texts that stand one after the other, and the texts' bounds."""
+    hashes, starts = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
     low = 0
     while low < len(data):
         high = min(low + PIECE_BYTES, len(data))
-        while high < len(data):  # end the piece at white space or where a row ends
+        while high < len(data):  # end the piece at white space or where a text ends
             near = np.flatnonzero(_SPACE[data[high:high + 65536]])
-            row_end = bounds[np.searchsorted(bounds, high)]
-            stop = min(high + near[0] if len(near) else len(data), row_end)
-            if len(near) or stop <= high + 65536:
-                high = int(stop)
+            stop = min(high + (near[0] if len(near) else 65536), bounds[np.searchsorted(bounds, high)], len(data))
+            found = len(near) or stop < high + 65536
+            high = int(stop)
+            if found:
                 break
-            high = min(high + 65536, len(data))
-        h, s = _piece_hashes(data[low:high], bounds[np.searchsorted(bounds, low):np.searchsorted(bounds, high)] - low)
-        hashes.append(h)
-        starts.append(s + low)
+        inside = bounds[np.searchsorted(bounds, low):np.searchsorted(bounds, high)] - low
+        piece_hashes, piece_starts = _piece_hashes(data[low:high], inside, _FOLDED if fold_case else _CODES)
+        hashes.append(piece_hashes)
+        starts.append(piece_starts + low)
         low = high
-    if not hashes:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(bounds), dtype=np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
+    return np.concatenate(hashes), np.concatenate(starts), bounds
 
 
-def _piece_hashes(data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _piece_hashes(data: np.ndarray, row_starts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     word = ~_SPACE[data]
-    fresh = np.ones(len(data) + 1, dtype=bool)  # nothing of the same word stands before this byte
-    np.logical_not(word, out=fresh[1:])
+    fresh = np.ones(len(data), dtype=bool)  # nothing of the same word stands before this byte
+    np.logical_not(word[:-1], out=fresh[1:])
     fresh[row_starts] = True
-    starts = np.flatnonzero(word & fresh[:-1])
-    ends = np.flatnonzero(word & fresh_after(word, row_starts)) + 1
-    power, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_LOWER[data] * power[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), starts
-
-
-def fresh_after(word: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
-    """Where nothing of the same word follows a byte."""
-    out = np.ones(len(word), dtype=bool)
-    np.logical_not(word[1:], out=out[:-1])
-    out[row_starts[row_starts > 0] - 1] = True
-    return out
+    last = np.ones(len(data), dtype=bool)  # nothing of the same word follows
+    np.logical_not(word[1:], out=last[:-1])
+    last[row_starts[row_starts > 0] - 1] = True
+    starts = np.flatnonzero(word & fresh)
+    return range_hashes(codes[data], starts, np.flatnonzero(word & last) + 1), starts
+
+
+def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of ``codes``, the same wherever equal stretches stand."""
+    power, inverse = _power_tables(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * power[:len(codes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def shingle_hashes(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
