@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import html_text, licenses, line_quality, packing, secrets, sharding, tokens, toxicity
+from landfall.llm import html_text, licenses, line_quality, packing, secrets, sharding, similar_texts, tokens, toxicity
 from landfall.llm.labels import held_out
 from landfall.sources.tables import read_table
 
@@ -87,3 +87,8 @@ def line_quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return line_quality.verdict(rated).select(
         "doc_id", "lines.n_words", "lines.word_chars", "lines.n_symbols", "lines.n_dup_lines", "lines.n_repeat_words",
         "base_failed", "kept", "lines.content_share")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document: all that links of 75 % shared word shingles reach."""
+    return similar_texts.similar_groups(read_table(spark, folder, "documents"))
