@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import html_text, licenses, line_quality, packing, secrets, sharding, similar_texts, tokens, toxicity
+from landfall.llm import (
+    contamination, html_text, licenses, line_quality, packing, secrets, sharding, similar_texts, tokens, toxicity,
+)
 from landfall.llm.labels import held_out
 from landfall.sources.tables import read_table
 
@@ -92,3 +94,8 @@ def line_quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document: all that links of 75 % shared word shingles reach."""
     return similar_texts.similar_groups(read_table(spark, folder, "documents"))
+
+
+def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds the text of a benchmark item, to keep test items out of training data."""
+    return contamination.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
