@@ -86,3 +86,11 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
             .select(F.col("id").alias(id_col), "item_id", "n_shingles", "n_found",
                     (F.col("n_found") / F.col("n_shingles")).alias("containment"))
             .distinct())
+
+
+def without_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """All rows but those whose id belongs to a document that holds a benchmark item."""
+    found = find_items(docs, items, id_col, text_col, item_id_col, item_text_col)
+    gone = stored(found.select(F.col(f"`{id_col}`").alias("__id")).distinct(), "benchmark-documents")
+    return docs.join(gone, F.col(f"`{id_col}`") == F.col("__id"), "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import (
-    contamination, html_text, licenses, line_quality, packing, secrets, sharding, similar_texts, tokens, toxicity,
+    contamination, html_text, licenses, line_dedup, line_quality, packing, secrets, sharding, similar_texts, tokens, toxicity,
 )
 from landfall.llm.labels import held_out
 from landfall.sources.tables import read_table
@@ -99,3 +99,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds the text of a benchmark item, to keep test items out of training data."""
     return contamination.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier line of the corpus, exactly or nearly."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.without_repeats(docs, removed="removed_lines")

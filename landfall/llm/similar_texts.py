@@ -22,100 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.words import mix, shingle_hashes
+from landfall.llm.cells import (
+    MIN_PERCENT, beside_texts, block_pairs, find_cells, name_sets, shingle_sets, slices, with_blocks,
+)
 from landfall.operators.components import connected_components
 from landfall.sources.scratch import stored
 
-MIN_PERCENT = 75  # of the union that two linked documents share
-AGREEMENT_SHARE = 32  # one in so many shingles of a set is looked at beyond those that may be missing
-BLOCK_SHINGLES = 4_000_000  # per task of a cell, 8 bytes each
-ROWS_AT_ONCE = 256
-
-
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    for low in range(0, len(texts), ROWS_AT_ONCE):
-        hashes, bounds = shingle_hashes(texts.slice(low, ROWS_AT_ONCE))
-        for a, b in zip(bounds, bounds[1:]):
-            yield np.unique(hashes[a:b])
-
-
-def set_key(shingles: np.ndarray) -> int:
-    """A 64-bit name of a shingle set, the same for all texts that have it."""
-    total = np.add.reduce(mix(shingles + np.uint64(0x51)), dtype=np.uint64) + np.uint64(len(shingles))
-    return int(mix(np.array([total]))[0].astype(np.int64))
-
-
-def spare(size: int) -> int:
-    """How many shingles of a set may be missing in a linked one."""
-    return size - -(-MIN_PERCENT * size // 100)
-
-
-def agreements(size: int) -> int:
-    """How many of its leading shingles a set shares at least with a linked one; never smaller for larger sets."""
-    return max(1, size // AGREEMENT_SHARE)
-
-
-def leading(size: int) -> int:
-    """How many of a set's first shingles are looked at: what may be missing, and the agreements."""
-    return min(size, spare(size) + agreements(size))
-
-
-def _named_sets(texts: DataFrame) -> DataFrame:
-    """id, name of the shingle set (null if empty) and its size for every row."""
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [(set_key(s) if len(s) else None, len(s)) for s in shingle_sets(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([k for k, _ in sets], type=pa.int64()),
-                 pa.array([n for _, n in sets], type=pa.int64())], names=["id", "node", "n"])
-
-    return texts.mapInArrow(name, f"id {texts.schema['id'].dataType.simpleString()}, node long, n long")
-
-
-def _leading_shingles(texts: DataFrame) -> DataFrame:
-    """(shingle, node, n) for the leading shingles of every set, by hash; a task names each set once."""
-    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            parts, nodes, sizes = [], [], []
-            for shingles in shingle_sets(batch.column("text")):
-                if len(shingles) and (key := set_key(shingles)) not in seen:
-                    seen.add(key)
-                    parts.append(shingles[:leading(len(shingles))])
-                    nodes.append(key)
-                    sizes.append(len(shingles))
-            if parts:
-                counts = [len(p) for p in parts]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(parts).view(np.int64)), pa.array(np.repeat(nodes, counts)),
-                     pa.array(np.repeat(sizes, counts))], names=["shingle", "node", "n"])
-
-    return texts.mapInArrow(lead, "shingle long, node long, n long")
-
-
-def _cells(texts: DataFrame) -> DataFrame:
-    """``node`` and ``cell`` of every set that may be linked to another one.
-
-    Linked sets agree in several of their leading shingles, so also in one of
-    the rarest of these after leaving out as many as must agree, less one.
-    Shingles of one set alone count as the rarest; a set that has enough of
-    them is on its own.
-    """
-    known = stored(_leading_shingles(texts).groupBy("shingle")
-                   .agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("texts"))
-                   .where("low <> high").select("shingle", "texts"), "shared-shingles")
-    agreed = F.greatest(F.lit(1), F.expr(f"({MIN_PERCENT} * n + 99) div 100 div {AGREEMENT_SHARE}"))
-    rare = stored(
-        _leading_shingles(texts).join(known, "shingle")
-        .groupBy("node", "n").agg(F.sort_array(F.collect_set(F.struct("texts", "shingle"))).alias("shared"))
-        .withColumn("take", (F.size("shared") - agreed + 1).cast("int")).where("take > 0")
-        .select("node", F.explode(F.expr("slice(shared, 1, take)")).alias("s")).select("node", "s.shingle"),
-        "rare-shingles")
-    first = rare.groupBy("shingle").agg(F.min("node").alias("first"))
-    links = rare.join(first, "shingle").where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b"))
-    return connected_components(links).withColumnRenamed("component", "cell")
-
 
 def region_links(sets: list[np.ndarray]) -> np.ndarray:
     """For every set, the number of a set that it is connected to by links; exact, without comparing all pairs."""
@@ -179,11 +91,13 @@ def _links(texts: DataFrame, members: DataFrame) -> DataFrame:
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s if len(s) and set_key(s) == node else None  # another text may have the same id
-                    for s, node in zip(shingle_sets(batch.column("text")), batch.column("node").to_pylist())]
-            found = pa.array([None if s is None else s.tobytes() for s in sets], type=pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("cell", "node", "blocks")), found],
-                                             names=["cell", "node", "blocks", "shingles"])
+            for part in slices(batch):
+                sets = shingle_sets(part.column("text"))
+                same = sets.keys == part.column("node").to_numpy()  # another text may have the same id
+                found = [s.tobytes() if ok else None for s, ok in zip(sets, same)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in ("cell", "node", "blocks")), pa.array(found, type=pa.binary())],
+                    names=["cell", "node", "blocks", "shingles"])
 
     def join_region(group: pa.Table) -> pa.Table:
         nodes = group.column("node").to_numpy()
@@ -191,14 +105,10 @@ def _links(texts: DataFrame, members: DataFrame) -> DataFrame:
         linked = nodes[roots] != nodes
         return pa.table({"a": nodes[roots[linked]], "b": nodes[linked]})
 
-    blocks = members.groupBy("cell").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    sets = (texts.join(members.join(blocks, "cell").select("id", "cell", "node", "blocks"), "id")
-            .mapInArrow(read, "cell long, node long, blocks int, shingles binary").where("shingles IS NOT NULL")
-            .withColumn("own", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
-            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
-    return (sets.select("cell", "node", "shingles", F.least("own", "other").alias("i"),
-                        F.greatest("own", "other").alias("j"))
-            .groupBy("cell", "i", "j").applyInArrow(join_region, "a long, b long"))
+    wanted = beside_texts(with_blocks(members).select("id", "cell", "node", "blocks"))
+    sets = (texts.join(wanted, "id").select("cell", "node", "blocks", "text")
+            .mapInArrow(read, "cell long, node long, blocks int, shingles binary").where("shingles IS NOT NULL"))
+    return block_pairs(sets).groupBy("cell", "i", "j").applyInArrow(join_region, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -212,11 +122,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     part in links and have no group.
     """
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    named = stored(_named_sets(texts), "named-sets")
+    named = stored(name_sets(texts), "named-sets")
     texts = texts.where("id IS NOT NULL AND text IS NOT NULL")
     sets = named.where("node IS NOT NULL AND id IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"),
                                                                                  F.max("n").alias("n"))
-    links = stored(_links(texts, stored(sets.join(_cells(texts), "node"), "cells")), "similar")
+    links = stored(_links(texts, stored(sets.join(find_cells(texts), "node"), "cells")), "similar")
     grouped = (sets.join(connected_components(links), "node", "left")
                .select("node", "id", F.coalesce("component", "node").alias("component")))
     smallest = (grouped.join(grouped.groupBy("component").agg(F.min("id").alias("component_id")), "component")
@@ -224,3 +134,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return (named.join(smallest, "node", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.expr("CASE WHEN id IS NOT NULL THEN coalesce(component_id, id) END").alias("component_id")))
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All rows but those of documents that are similar to one with a smaller id, directly or through others.
+
+    Texts without words and rows with a null id stay.  Rows that share an id
+    stay or go together; they go when all of them have a smaller id in their
+    groups.
+    """
+    gone = (similar_groups(docs, id_col, text_col).groupBy(F.col(f"`{id_col}`").alias("__id"))
+            .agg(F.max("component_id").alias("__kept")).where("__kept < __id").select("__id"))
+    return docs.join(beside_texts(gone), F.col(f"`{id_col}`") == F.col("__id"), "left_anti")

@@ -199,3 +199,8 @@ def score_toxicity(df: DataFrame, model: Model, text_col: str = "text", name: st
         return pa.array(pickle.loads(stored).score(texts.to_pylist()))
 
     return df.withColumn(name, score(F.col(f"`{text_col}`")))
+
+
+def without_toxic(df: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """The rows whose text is less likely toxic than not, with the columns they had."""
+    return score_toxicity(df, model, text_col, "__toxicity").where("__toxicity < 0.5").select(*[f"`{c}`" for c in df.columns])

@@ -122,7 +122,7 @@ def shingle_hashes(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndar
     whole = at + size <= row_end
     short = np.zeros(total, dtype=bool)
     short[bounds[:-1][(count > 0) & (count < size)]] = True
-    for k in range(1, size):
+    for k in range(1, min(size, total)):
         step = mix(np.array([k], dtype=np.uint64))[0] | np.uint64(1)
         term = words[k:] * step
         inside = at[:total - k] + k < row_end[:total - k]
