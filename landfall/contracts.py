@@ -43,8 +43,6 @@ class TableContract:
     Columns not listed as timestamp or numeric are text.  ``whole_numbers``
     and ``decimals`` are the numeric columns that cleaning parses and counts;
     ``passthrough_longs`` are typed as bigint but not counted as processed.
-    ``multiline`` marks tables whose text may hold line breaks: such files are
-    parsed whole (one task per file); other files are split across tasks.
     """
 
     name: str
@@ -53,7 +51,6 @@ class TableContract:
     decimals: tuple[str, ...] = ()
     whole_numbers: tuple[str, ...] = ()
     passthrough_longs: tuple[str, ...] = ()
-    multiline: bool = False
 
     @property
     def file_name(self) -> str:
@@ -187,7 +184,6 @@ MARKETPLACE_TABLES = (
          "review_creation_date", "review_answer_timestamp"),
         timestamps=("review_creation_date", "review_answer_timestamp"),
         whole_numbers=("review_score",),
-        multiline=True,
     ),
     TableContract(
         "geo_points",

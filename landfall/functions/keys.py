@@ -84,3 +84,15 @@ def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
     null key are all kept."""
     return one_row_per_key(df.where(F.col(key).isNotNull()), [key]).select(*df.columns).unionByName(
         df.where(F.col(key).isNull()))
+
+
+def join_on_hot_key(rows: DataFrame, sides: DataFrame, key: str, spread: str, how: str = "inner",
+                    parts: int = 16) -> DataFrame:
+    """Join ``rows`` with one ``sides`` row per ``key``, where some keys may hold a large share of the rows.
+
+    A key's rows are dealt to ``parts`` sub-keys by the hash of ``spread``, and
+    the other side's row is repeated for each, so no task gets a whole hot key.
+    """
+    dealt = rows.withColumn("__part", F.pmod(F.xxhash64(spread), F.lit(parts)).cast("int"))
+    repeated = sides.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(repeated, [key, "__part"], how).drop("__part")

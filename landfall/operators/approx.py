@@ -36,27 +36,15 @@ def _value(df: DataFrame, name: str):
 
 
 def approx_distinct_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Estimated distinct non-null values of every column (NaN counts as null).
-
-    Cells are unpivoted to (column, value text) so that one HyperLogLog++
-    aggregate, grouped by column, serves all columns: each task ships one
-    sketch per column.
-    """
+    """Estimated distinct non-null values of every column (NaN counts as null), with one aggregate per table."""
     parts = []
     for t, df in tables.items():
-        cells = F.array(*[
-            F.struct(F.lit(c).alias("column_name"), _value(df, c).cast("string").alias("v"))
-            for c in df.columns])
-        # Every row gives one cell per column, so a column's cell count is the
-        # table's exact row count: one pass yields both.
-        sketches = (df.select(F.inline(cells)).groupBy("column_name")
-                    .agg(F.approx_count_distinct("v", DISTINCT_RSD).alias("approx_distinct"),
-                         F.count(F.lit(1)).alias("exact_rows")))
-        names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-        parts.append(F.broadcast(names).join(sketches, "column_name", "left").select(
-            F.lit(t).alias("table_name"), "column_name",
-            F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"),
-            F.coalesce(F.col("exact_rows"), F.lit(0)).cast("bigint").alias("exact_rows")))
+        sketches = df.agg(F.count(F.lit(1)).alias("rows"), *[
+            F.approx_count_distinct(_value(df, c), DISTINCT_RSD).alias(f"d{i}") for i, c in enumerate(df.columns)])
+        parts.append(sketches.select(F.inline(F.array(*[
+            F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                     F.col(f"d{i}").alias("approx_distinct"), F.col("rows").alias("exact_rows"))
+            for i, c in enumerate(df.columns)]))))
     return _union(parts)
 
 

@@ -4,8 +4,7 @@ Keys are computed on distinct (state, spelling) pairs, not on rows.  Near
 matches (Levenshtein distance at most 1) are found without comparing all pairs
 in a state: two keys within distance 1 always share a key obtained by deleting
 at most one character, so keys are joined on those deletion variants and the
-few candidate pairs are verified.  Clusters are connected components, found by
-propagating the smallest key along the links until nothing changes.
+few candidate pairs are verified.  Clusters are connected components.
 """
 
 from __future__ import annotations
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import strip_ws
 from landfall.functions.unicode import city_key
-
-MAX_PROPAGATION_ROUNDS = 200
+from landfall.operators.components import connected_components
+from landfall.sources.scratch import stored
 
 
 def city_name_variants(geo: DataFrame) -> DataFrame:
@@ -49,22 +48,14 @@ def near_links(nodes: DataFrame) -> DataFrame:
     return pairs.where(F.levenshtein("a", "b", 1).between(0, 1))
 
 
-def connected_min_key(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> DataFrame:
+def smallest_linked_key(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(state, key, label): label is the smallest key of the key's component."""
-    edges = links.select("state", F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        links.select("state", F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
-    labels = nodes.select("state", "key", F.col("key").alias("label")).checkpoint()
-    for _ in range(MAX_PROPAGATION_ROUNDS):
-        offers = (edges.join(labels.select("state", F.col("key").alias("src"), "label"), ["state", "src"])
-                  .groupBy("state", F.col("dst").alias("key")).agg(F.min("label").alias("offer")))
-        new = (labels.join(offers, ["state", "key"], "left")
-               .select("state", "key", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"))
-               .checkpoint())
-        labels = new.select("state", "key", "label")
-        if new.where("changed").limit(1).count() == 0:
-            break
-    return labels
+    node = "concat(state, '|', {})"  # states have no separator in them, and links no null state
+    found = connected_components(links.select(F.expr(node.format("a")).alias("a"), F.expr(node.format("b")).alias("b")))
+    named = nodes.withColumn("node", F.expr(node.format("key"))).join(found, "node", "left")
+    labelled = stored(named.select("state", "key", F.coalesce("component", "node").alias("component")), "city-keys")
+    smallest = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("label"))
+    return labelled.join(smallest, "component", "left").select("state", "key", F.coalesce("label", "key").alias("label"))
 
 
 def city_spelling_clusters(spark: SparkSession, sources: list[tuple[DataFrame, str, str]]) -> DataFrame:
@@ -74,9 +65,10 @@ def city_spelling_clusters(spark: SparkSession, sources: list[tuple[DataFrame, s
         part = (df.where(F.col(city).isNotNull())
                 .select(F.upper(strip_ws(state)).alias("state"), F.col(city).alias("spelling")))
         spellings = part if spellings is None else spellings.unionByName(part)
-    spellings = spellings.distinct().withColumn("key", city_key("spelling")).checkpoint()
+    spellings = spellings.distinct().withColumn("key", city_key("spelling"))
+    spellings = stored(spellings, "spellings")
     nodes = spellings.select("state", "key").distinct()
-    labels = connected_min_key(spark, nodes, near_links(nodes))
+    labels = smallest_linked_key(nodes, near_links(nodes))
     out = spellings.join(labels, ["state", "key"]).select("state", "spelling", F.col("label").alias("cluster_id"))
     sizes = out.groupBy("state", "cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return out.join(sizes, ["state", "cluster_id"]).select(

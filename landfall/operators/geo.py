@@ -2,8 +2,8 @@
 
 One zip prefix holds about a tenth of the points.  Every per-zip result is an
 aggregate (partial on the map side), and tables that are one row per zip are
-joined to the points either by a broadcast that is checked against a size
-bound or by a shuffle join that adaptive execution splits when skewed.
+joined to the points as adaptive execution finds best, which also splits the
+hot prefix in a shuffle join.
 """
 
 from __future__ import annotations
@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions import duck as D
-from landfall.functions.keys import days_between, finite, haversine_km, key_text
+from landfall.functions.keys import days_between, finite, haversine_km, join_on_hot_key, key_text
 from landfall.functions.text import strip_ws
 from landfall.operators.orders import distinct_lines, distinct_orders
-
-# Zip count up to which one-row-per-zip tables are broadcast to the points.
-BROADCAST_ZIP_LIMIT = 1_000_000
+from landfall.sources.scratch import stored
 
 DISTANCE_BUCKETS = ((0.0, 100.0, "0-100"), (100.0, 500.0, "100-500"), (500.0, 1000.0, "500-1000"),
                     (1000.0, None, "1000+"))
@@ -39,11 +37,12 @@ def distinct_points(geo: DataFrame) -> DataFrame:
 
 
 def zip_centroids(geo: DataFrame) -> DataFrame:
-    g = geo_view(geo)
-    rows = g.groupBy("zip").agg(F.count(F.lit(1)).alias("point_rows"))
-    pts = distinct_points(geo).groupBy("zip").agg(
-        F.count(F.lit(1)).alias("distinct_points"), F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
-    states = (g.where(F.col("state").isNotNull()).groupBy("zip", "state").agg(F.count(F.lit(1)).alias("n"))
+    # The points are read once; all three results come from their counts.
+    counts = stored(geo_view(geo).groupBy("zip", "lat", "lng", "state").agg(F.count(F.lit(1)).alias("n")), "point-counts")
+    rows = counts.groupBy("zip").agg(F.sum("n").alias("point_rows"))
+    pts = (counts.where("lat IS NOT NULL AND lng IS NOT NULL").select("zip", "lat", "lng").distinct().groupBy("zip").agg(
+        F.count(F.lit(1)).alias("distinct_points"), F.avg("lat").alias("lat"), F.avg("lng").alias("lng")))
+    states = (counts.where(F.col("state").isNotNull()).groupBy("zip", "state").agg(F.sum("n").alias("n"))
               .groupBy("zip").agg(F.min_by("state", F.struct(-F.col("n"), F.col("state"))).alias("state")))
     return (rows.join(pts, "zip", "left").join(states, "zip", "left")
             .select(F.col("zip").alias("zip_code_prefix"), "point_rows",
@@ -90,7 +89,7 @@ def _centres(geo: DataFrame) -> DataFrame:
 def seller_buyer_distance(lines: DataFrame, orders: DataFrame, buyers: DataFrame, merchants: DataFrame,
                           geo: DataFrame) -> DataFrame:
     centres = _centres(geo)
-    o = distinct_orders(orders).where(F.col("order_id").isNotNull()).select(
+    o = distinct_orders(orders).select(
         "order_id", "customer_id", "status", "purchase_ts", "delivered_ts")
     b = (buyers.select(key_text("customer_id").alias("customer_id"),
                        key_text("customer_zip_code_prefix").alias("bzip"))
@@ -100,20 +99,23 @@ def seller_buyer_distance(lines: DataFrame, orders: DataFrame, buyers: DataFrame
          .where(F.col("seller_id").isNotNull()).dropDuplicates(["seller_id"]))
     bc = centres.select(F.col("zip").alias("bzip"), F.col("clat").alias("blat"), F.col("clng").alias("blng"))
     sc = centres.select(F.col("zip").alias("szip"), F.col("clat").alias("slat"), F.col("clng").alias("slng"))
-    j = (distinct_lines(lines).select("order_id", "seller_id")
-         .join(o, "order_id").join(b, "customer_id").join(m, "seller_id")
-         .join(bc, "bzip").join(sc, "szip"))
+    # Buyers and sellers get their places first, one row each; lines join as one
+    # row per order and seller, so no hot zip or repeated line reaches a join.
+    placed_orders = o.join(b.join(bc, "bzip"), "customer_id")
+    pairs = distinct_lines(lines).groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("n"))
+    j = join_on_hot_key(pairs.join(placed_orders, "order_id"), m.join(sc, "szip"), "seller_id", spread="order_id")
     d = haversine_km(F.col("slat"), F.col("slng"), F.col("blat"), F.col("blng"))
     bucket = F.lit(DISTANCE_BUCKETS[-1][2])
     for lo, hi, name in reversed(DISTANCE_BUCKETS[:-1]):
         bucket = F.when(d < hi, F.lit(name)).otherwise(bucket)
     delivered = ((F.col("status") == "delivered") & F.col("purchase_ts").isNotNull()
                  & F.col("delivered_ts").isNotNull())
-    return (j.select(d.alias("distance_km"), bucket.alias("distance_bucket"),
+    n, days = F.col("n"), F.col("days")
+    return (j.select("n", d.alias("distance_km"), bucket.alias("distance_bucket"),
                      F.when(delivered, days_between(F.col("purchase_ts"), F.col("delivered_ts"))).alias("days"))
             .groupBy("distance_bucket")
-            .agg(F.count(F.lit(1)).alias("lines"), F.avg("distance_km").alias("avg_distance_km"),
-                 F.avg("days").alias("avg_delivery_days"))
+            .agg(F.sum(n).alias("lines"), (F.sum(n * F.col("distance_km")) / F.sum(n)).alias("avg_distance_km"),
+                 F.try_divide(F.sum(n * days), F.sum(F.when(days.isNotNull(), n))).alias("avg_delivery_days"))
             .orderBy("distance_bucket"))
 
 
@@ -127,23 +129,22 @@ def refine_centroids(spark: SparkSession, geo: DataFrame, radius_km: float = 50.
     the smallest (lat, lng)).
 
     Each step is one join of the points with the per-zip state and one
-    aggregate; the state is checkpointed to the shared checkpoint folder so the
+    aggregate; the state is stored in the shared work folder so the
     plan does not grow with the number of steps.  Kept sets are compared by
     size and an order-free fingerprint (sum of 64-bit point hashes).
     """
-    pts = distinct_points(geo).withColumn("h", F.xxhash64("lat", "lng").cast("decimal(38,0)")).checkpoint()
-    n_zips = pts.select("zip").distinct().count()
+    pts = distinct_points(geo).withColumn("h", F.xxhash64("lat", "lng").cast("decimal(38,0)"))
+    pts = stored(pts, "points")
     state = (pts.groupBy("zip").agg(
         F.avg("lat").alias("clat"), F.avg("lng").alias("clng"),
         F.count(F.lit(1)).alias("total"), F.count(F.lit(1)).alias("kept"), F.sum("h").alias("fp"))
         .withColumn("steps", F.lit(0)).withColumn("active", F.lit(True)))
-    state = state.checkpoint()
+    state = stored(state, "centres")
     for step in range(1, max_steps + 1):
         active = state.where("active").select("zip", "clat", "clng")
-        side = F.broadcast(active) if n_zips <= BROADCAST_ZIP_LIMIT else active
         d = haversine_km(F.col("lat"), F.col("lng"), F.col("clat"), F.col("clng"))
         inside = d <= radius_km
-        moved = (pts.join(side, "zip").withColumn("d", d).groupBy("zip").agg(
+        moved = (pts.join(active, "zip").withColumn("d", d).groupBy("zip").agg(
             F.count_if(inside).alias("k"),
             F.avg(F.when(inside, F.col("lat"))).alias("klat"),
             F.avg(F.when(inside, F.col("lng"))).alias("klng"),
@@ -161,7 +162,7 @@ def refine_centroids(spark: SparkSession, geo: DataFrame, radius_km: float = 50.
         j = state.join(new, "zip", "left")
         go = F.col("active") & F.col("nlat").isNotNull()
         same = (F.col("nkept") == F.col("kept")) & (F.col("nfp") == F.col("fp"))
-        state = j.select(
+        state = stored(j.select(
             "zip", "total",
             F.when(go, F.col("nlat")).otherwise(F.col("clat")).alias("clat"),
             F.when(go, F.col("nlng")).otherwise(F.col("clng")).alias("clng"),
@@ -169,7 +170,7 @@ def refine_centroids(spark: SparkSession, geo: DataFrame, radius_km: float = 50.
             F.when(go, F.col("nfp")).otherwise(F.col("fp")).alias("fp"),
             F.when(go, F.lit(step)).otherwise(F.col("steps")).alias("steps"),
             (go & ~same).alias("active"),
-        ).checkpoint()
+        ), "centres")
         if state.where("active").limit(1).count() == 0:
             break
     return state.select(

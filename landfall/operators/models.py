@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.keys import days_between, haversine_km, key_text, one_row_per_key
+from landfall.functions.keys import days_between, haversine_km, join_on_hot_key, key_text, one_row_per_key
 from landfall.functions.text import strip_ws
 from landfall.operators.geo import _centres
 from landfall.operators.orders import distinct_lines, distinct_orders
@@ -83,7 +83,7 @@ def late_delivery_features(orders: DataFrame, buyers: DataFrame, lines: DataFram
                            merchants: DataFrame, geo: DataFrame) -> DataFrame:
     """One row per delivered order with purchase-time features and the late label."""
     o = distinct_orders(orders).where(
-        F.col("order_id").isNotNull() & (F.col("status") == "delivered") & F.col("purchase_ts").isNotNull()
+        (F.col("status") == "delivered") & F.col("purchase_ts").isNotNull()
         & F.col("delivered_ts").isNotNull() & F.col("estimated_ts").isNotNull())
     b = (buyers.select(key_text("customer_id").alias("customer_id"),
                        F.upper(strip_ws("customer_state")).alias("buyer_state"),
@@ -98,10 +98,12 @@ def late_delivery_features(orders: DataFrame, buyers: DataFrame, lines: DataFram
                          F.col("product_weight_g").alias("weight"))
          .where(F.col("product_id").isNotNull()).dropDuplicates(["product_id"]))
     c = _centres(geo)
-    lines_x = (distinct_lines(lines).where(F.col("order_id").isNotNull())
-               .join(m, "seller_id", "left").join(p, "product_id", "left")
-               .join(c.select(F.col("zip").alias("szip"), F.col("clat").alias("slat"),
-                              F.col("clng").alias("slng")), "szip", "left"))
+    lines_x = distinct_lines(lines).where(F.col("order_id").isNotNull())
+    # Sellers get their places first, so that lines join one row per seller and product.
+    placed = m.join(c.select(F.col("zip").alias("szip"), F.col("clat").alias("slat"), F.col("clng").alias("slng")),
+                    "szip", "left")
+    lines_x = join_on_hot_key(lines_x, placed, "seller_id", spread="order_id", how="left")
+    lines_x = join_on_hot_key(lines_x, p, "product_id", spread="order_id", how="left")
     per_order = lines_x.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items"),
         F.sum(F.coalesce("price", F.lit(0.0))).alias("basket"),

@@ -14,16 +14,19 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.sources.scratch import stored
+
 
 def exact_percentiles(df: DataFrame, group: str, value: str, probs: dict[str, float],
                       bin_width: float, count_name: str = "n") -> DataFrame:
     """Per group: the count and, for each named probability q, the smallest
     value v with at least q of the group's values <= v (rank ceil(q * n)).
     """
-    v = df.select(group, value).where(F.col(value).isNotNull())
-    binned = v.withColumn("bin", F.floor(F.col(value) / F.lit(bin_width)))
-    sizes = v.groupBy(group).agg(F.count(F.lit(1)).alias(count_name))
-    per_bin = binned.groupBy(group, "bin").agg(F.count(F.lit(1)).alias("c"))
+    counts = stored(df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("c")),
+                    "value-counts")  # the rows are read once, all else comes from these
+    binned = counts.withColumn("bin", F.floor(F.col(value) / F.lit(bin_width)))
+    sizes = counts.groupBy(group).agg(F.sum("c").alias(count_name))
+    per_bin = binned.groupBy(group, "bin").agg(F.sum("c").alias("c"))
     w = Window.partitionBy(group).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     cum = per_bin.withColumn("upto", F.sum("c").over(w))
 
@@ -34,8 +37,7 @@ def exact_percentiles(df: DataFrame, group: str, value: str, probs: dict[str, fl
     located = (cum.join(targets, group)
                .where((F.col("upto") - F.col("c") < F.col("rank")) & (F.col("rank") <= F.col("upto")))
                .select(group, "bin", "name", (F.col("rank") - (F.col("upto") - F.col("c"))).alias("k")))
-    in_bins = binned.join(located, [group, "bin"])
-    per_value = in_bins.groupBy(group, "name", "k", value).agg(F.count(F.lit(1)).alias("c"))
+    per_value = binned.join(located, [group, "bin"]).select(group, "name", "k", value, "c")
     w2 = Window.partitionBy(group, "name").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     picked = (per_value.withColumn("upto", F.sum("c").over(w2))
               .where((F.col("upto") >= F.col("k")) & (F.col("upto") - F.col("c") < F.col("k")))

@@ -212,6 +212,3 @@ def quality_report(spark: SparkSession, contract: C.Contract, tables: dict[str,
         out = out.unionByName(p)
     return score(out, checked_at)
 
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.QUALITY)

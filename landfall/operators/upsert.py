@@ -1,11 +1,11 @@
-"""Keyed upserts: merge order batches into a current-state table.
-
-Every row carries its version ``(batch_no, seq)``: the batch it came from and
-its position in that batch.  Merging keeps, per key, the row with the highest
-version, so the newest batch wins, the last row of a batch wins inside it,
-and applying a batch again changes nothing.  Each merged state is written as
-a complete snapshot under ``batch=N``; the directory is published by the job
-commit, so a reader never sees half a merge.
+"""Keyed upserts: a table of current rows, kept as the batches it is made of.
+
+Every batch is stored as it comes, one row per key, with its version
+``(batch_no, file, row)``; reading keeps the newest version of each key.  So a
+batch costs its own size, not the table's.  A batch counts once its write has
+been committed, and is never written again after that: applying it again
+changes and deletes nothing, and readers see whole batches only.  ``compact``
+merges what has gathered into one state from which reading goes on.
 """
 
 from __future__ import annotations
@@ -36,53 +36,50 @@ def versioned_batch(batch_ordered: DataFrame, batch_no: int, table: C.TableContr
                              F.col(ROW_INDEX).alias("i")).alias(VERSION)))
 
 
-def merge(current: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
-    """Per key, the row with the highest version among current and batch rows.
-
-    A grouped ``max_by`` keeps one row per key without a sort of the whole table.
-    """
-    rows = batch if current is None else current.unionByName(batch)
+def newest(rows: DataFrame, key: str) -> DataFrame:
+    """Per key, the row with the highest version; partial on the map side, without a sort of the table."""
     payload = [c for c in rows.columns if c != key]
     best = rows.groupBy(key).agg(F.max_by(F.struct(*payload), F.col(VERSION)).alias("__row"))
     return best.select(key, *[F.col(f"__row.{c}").alias(c) for c in payload])
 
 
-def batch_path(table_path: str, batch_no: int) -> str:
-    return f"{table_path.rstrip('/')}/batch={batch_no:06d}"
-
-
-def latest_batch(spark: SparkSession, table_path: str) -> int | None:
-    """Highest batch number whose snapshot was committed (has _SUCCESS)."""
-    done = _committed(spark, table_path)
-    return done[-1] if done else None
-
-
 def upsert_batch(spark: SparkSession, table_path: str, batch_ordered: DataFrame, batch_no: int,
                  table: C.TableContract, key: str = "order_id") -> str:
-    """Merge batch ``batch_no`` into the table and publish the new state.
+    """Add batch ``batch_no`` to the table; does nothing if it is there already.
 
-    The merge starts from the newest committed state older than this batch, so
-    re-applying a batch rewrites the same snapshot.
+    A batch whose write was cut short has no success marker and is written anew.
     """
-    previous = [b for b in _committed(spark, table_path) if b < batch_no]
-    current = spark.read.parquet(batch_path(table_path, max(previous))) if previous else None
-    merged = merge(current, versioned_batch(batch_ordered, batch_no, table, key), key)
-    out = batch_path(table_path, batch_no)
-    merged.write.mode("overwrite").parquet(out)
+    out = f"{table_path.rstrip('/')}/batch={batch_no:06d}"
+    if batch_no not in _committed(spark, table_path, "batch"):
+        newest(versioned_batch(batch_ordered, batch_no, table, key), key).write.mode("overwrite").parquet(out)
     return out
 
 
-def _committed(spark: SparkSession, table_path: str) -> list[int]:
-    out = []
-    for e in files.list_entries(spark, table_path):
-        if e.is_dir and e.name.startswith("batch=") and files.path_exists(spark, f"{e.path}/_SUCCESS"):
-            out.append(int(e.name.split("=", 1)[1]))
-    return sorted(out)
+def compact(spark: SparkSession, table_path: str, key: str = "order_id") -> str:
+    """Store the newest row per key of all batches so far as one state; later reads start from it."""
+    last = max(_committed(spark, table_path, "batch"))
+    out = f"{table_path.rstrip('/')}/state={last:06d}"
+    if last not in _committed(spark, table_path, "state"):
+        newest(_versions(spark, table_path), key).write.mode("overwrite").parquet(out)
+    return out
+
+
+def current_state(spark: SparkSession, table_path: str, key: str = "order_id") -> DataFrame:
+    """The newest row of every key, without version bookkeeping."""
+    return newest(_versions(spark, table_path), key).drop(VERSION)
 
 
-def current_state(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest committed state, without version bookkeeping."""
-    latest = latest_batch(spark, table_path)
-    if latest is None:
+def _versions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest state and all batches after it."""
+    states = _committed(spark, table_path, "state")
+    batches = [b for b in _committed(spark, table_path, "batch") if not states or b > states[-1]]
+    parts = [f"state={n:06d}" for n in states[-1:]] + [f"batch={n:06d}" for n in batches]
+    if not parts:
         raise FileNotFoundError(f"no committed batch in {table_path}")
-    return spark.read.parquet(batch_path(table_path, latest)).drop(VERSION)
+    return spark.read.parquet(*[f"{table_path.rstrip('/')}/{p}" for p in parts])
+
+
+def _committed(spark: SparkSession, table_path: str, kind: str) -> list[int]:
+    """Numbers of the batches or states whose write has ended (they have a success marker)."""
+    return sorted(int(e.name.split("=", 1)[1]) for e in files.list_entries(spark, table_path)
+                  if e.is_dir and e.name.startswith(f"{kind}=") and files.path_exists(spark, f"{e.path}/_SUCCESS"))

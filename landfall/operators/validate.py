@@ -100,15 +100,16 @@ def content_checks(seq0: int, source_file: str, cleaned_file: str, raw_rows: int
     present = set(facts["columns"])
     missing = [m for m in C.LINEAGE_COLUMNS if m not in present]
 
-    def row(seq, kind, failed, total, message, raw=None):
-        return (seq, PREFIX[kind] + cleaned_file, source_file, cleaned_file, kind, raw, c, int(failed), int(total),
+    def row(seq, kind, failed, total, message):
+        return (seq, PREFIX[kind] + cleaned_file, source_file, cleaned_file, kind, raw_rows, c, int(failed), int(total),
                 message)
 
     differ = int(raw_rows != c)
     out = [
         row(seq0, READABLE, 0, 1, "clean file is readable"),
         row(seq0 + 1, ROW_COUNT, differ, 1,
-            "Row counts match" if not differ else f"Row count mismatch: raw= {raw_rows}, cleaned = {c}", raw_rows),
+            "As many cleaned rows as raw records" if not differ
+            else f"{raw_rows} raw records became {c} cleaned rows"),
         row(seq0 + 2, NOT_EMPTY, int(c == 0), 1, "Cleaned file is not empty" if c else "Cleaned file is empty"),
         row(seq0 + 3, METADATA, len(missing), len(C.LINEAGE_COLUMNS),
             "All required metadata columns exist" if not missing
@@ -139,6 +140,3 @@ def score(rows: DataFrame, validated_at: dt.datetime) -> DataFrame:
         F.lit(validated_at).cast("timestamp").alias("validated_at"),
     )
 
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.VALIDATION)

@@ -23,18 +23,18 @@ from landfall.operators import profile as profile_ops
 from landfall.operators import quality as quality_ops
 from landfall.operators import validate as validate_ops
 from landfall.sources import files
-from landfall.sources.csv import FILE_COL, ORD_COL, read_header, read_landed_csv, with_csv_nulls, with_file_order
+from landfall.sources.csv import (
+    FILE_COL, ORD_COL, names_spanning_lines, read_header, read_landed_csv, with_csv_nulls, with_file_order,
+)
 from landfall.sources.sinks import read_report, read_snapshot, run_path, write_report, write_snapshot
 
 # Snapshot storage format.
 SNAPSHOT_FORMAT = "parquet"
 
 
-def _multiline(contract: C.Contract):
-    def pick(file_name: str) -> bool:
-        t = contract.by_file(file_name)
-        return True if t is None else t.multiline
-    return pick
+def spanning_names(spark: SparkSession, entries) -> set[str]:
+    """The landed files that have to be parsed whole."""
+    return names_spanning_lines(spark, [e.path for e in entries if e.size > 0])
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -55,7 +55,7 @@ def inventory_job(spark: SparkSession, landing: str, reports: str, run_date: dt.
                   contract: C.Contract = C.MARKETPLACE) -> DataFrame:
     """Inventory every CSV file directly in ``landing``."""
     landed = files.list_landed_csv(spark, landing)
-    report = inventory_ops.inventory(spark, landed, run_ts, _multiline(contract))
+    report = inventory_ops.inventory(spark, landed, run_ts, spanning_names(spark, landed))
     write_report(report, reports, schemas.INVENTORY_REPORT, run_date)
     return read_report(spark, reports, schemas.INVENTORY_REPORT, run_date, schemas.INVENTORY)
 
@@ -69,13 +69,14 @@ def profile_frames(spark: SparkSession, landing: str, run_ts: dt.datetime,
     All files feed one aggregate pipeline; a header-only or zero-byte file
     still lists its columns (with zero rows).
     """
-    pick = _multiline(contract)
     inputs, empty = [], []
-    for e in files.list_landed_csv(spark, landing):
-        header = read_header(spark, e.path, pick(e.name)) if e.size > 0 else []
+    landed = files.list_landed_csv(spark, landing)
+    spanning = spanning_names(spark, landed)
+    for e in landed:
+        header = read_header(spark, e.path) if e.size > 0 else []
         if not header:
             continue
-        df = with_file_order(load_landed(spark, e.path, header, pick(e.name)))
+        df = with_file_order(load_landed(spark, e.path, header, e.name in spanning))
         # One landed file: its splits are read in offset order, so the scan
         # position alone orders its rows.
         inputs.append(profile_ops.ProfileInput(e.name, df, (FILE_COL, ORD_COL), single_file=True))
@@ -99,14 +100,15 @@ def quality_frames(spark: SparkSession, landing: str, run_ts: dt.datetime,
         raise FileNotFoundError(f"landing folder not found: {landing}")
     landed = {e.name: e for e in files.list_entries(spark, landing) if not e.is_dir}
     tables, headers = {}, {}
+    spanning = spanning_names(spark, [landed[t.file_name] for t in contract.tables if t.file_name in landed])
     for t in contract.tables:
         e = landed.get(t.file_name)
         if e is None:
             continue
-        header = read_header(spark, e.path, t.multiline) if e.size > 0 else []
+        header = read_header(spark, e.path) if e.size > 0 else []
         headers[t.name] = header
         if header:
-            tables[t.name] = load_landed(spark, e.path, header, t.multiline)
+            tables[t.name] = load_landed(spark, e.path, header, e.name in spanning)
         else:
             tables[t.name] = spark.createDataFrame([], "__empty string").drop("__empty")
     return quality_ops.quality_report(spark, contract, tables, headers, run_ts)
@@ -148,10 +150,12 @@ def cleaning_job(spark: SparkSession, landing: str, store: str, reports: str, ru
     if missing:
         raise FileNotFoundError(f"missing landed files: {', '.join(missing)}")
 
+    spanning = spanning_names(spark, [entries[t.file_name] for t in contract.tables])
+
     def work(t: C.TableContract):
         e = entries[t.file_name]
-        header = read_header(spark, e.path, t.multiline)
-        raw = load_landed(spark, e.path, header, t.multiline)
+        header = read_header(spark, e.path)
+        raw = load_landed(spark, e.path, header, e.name in spanning)
         return clean_one(spark, raw, t, store, run_date, run_ts)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(contract.tables)))) as pool:
@@ -168,6 +172,8 @@ def validation_frames(spark: SparkSession, landing: str, store: str, run_date: d
     """Validation rows for every contract table; tables are checked concurrently."""
     entries = {e.name: e for e in files.list_entries(spark, landing) if not e.is_dir}
 
+    spanning = spanning_names(spark, [entries[t.file_name] for t in contract.tables if t.file_name in entries])
+
     def one(i_t):
         i, t = i_t
         seq0 = i * 100
@@ -185,12 +191,11 @@ def validation_frames(spark: SparkSession, landing: str, store: str, run_date: d
                 raise ValueError("no columns")
             facts = validate_ops.snapshot_facts(cleaned, t.file_name, run_date)
         except Exception as exc:  # an unreadable snapshot is a FAIL row, not a job failure
-            text = str(exc).strip().splitlines()
-            error = (text[0] if text else type(exc).__name__)[:500]
+            error = str(exc).strip() or type(exc).__name__
             return rows + [validate_ops.unreadable_row(seq0 + 2, t.file_name, t.output_name, error)]
         e = entries[t.file_name]
-        header = read_header(spark, e.path, t.multiline) if e.size > 0 else []
-        raw_rows = read_landed_csv(spark, e.path, t.multiline, columns=header).count() if header else 0
+        header = read_header(spark, e.path) if e.size > 0 else []
+        raw_rows = read_landed_csv(spark, e.path, e.name in spanning, columns=header).count() if header else 0
         return rows + validate_ops.content_checks(seq0 + 2, t.file_name, t.output_name, raw_rows, facts)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(contract.tables)))) as pool:

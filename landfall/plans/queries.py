@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall import contracts as C
-from landfall.operators import approx, cities, geo, integrity, orders, percentiles, profile
+from landfall.operators import approx, cities, geo, integrity, journeys, orders, percentiles, profile
 from landfall.sources.tables import ROW_FILE, ROW_INDEX, read_table, read_tables, with_stored_order
 
 
@@ -35,6 +35,18 @@ def repeat_buyer_share(spark: SparkSession, folder: str) -> DataFrame:
     return orders.repeat_buyer_share(*_t(spark, folder, "shop_orders", "buyers"))
 
 
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.order_status_transitions(*_t(spark, folder, "shop_orders"))
+
+
+def buyer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.buyer_retention_cohorts(*_t(spark, folder, "shop_orders", "buyers"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.products_bought_together(*_t(spark, folder, "order_lines"))
+
+
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return orders.category_revenue(*_t(spark, folder, "order_lines", "products", "category_names"))
 

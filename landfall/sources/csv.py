@@ -1,9 +1,8 @@
 """Landed CSV files: headed, comma-separated UTF-8, quoted with doubled quotes.
 
 Files are read as text columns named by their header.  Values may hold line
-breaks, so records are parsed with ``multiLine`` (one task per file, since such
-a file cannot be split); a contract can turn this off for tables known to be
-single-line, which lets Spark split large files across tasks.
+breaks.  A file where some record does is parsed whole, by one task; the others
+are split across tasks.  Which is which is read off the quotes beforehand.
 """
 
 from __future__ import annotations
@@ -54,7 +53,21 @@ def csv_reader(spark: SparkSession, multiline: bool = True):
     return spark.read.options(**READ_OPTIONS).option("multiLine", "true" if multiline else "false")
 
 
-def read_header(spark: SparkSession, path: str, multiline: bool = True) -> list[str]:
+def names_spanning_lines(spark: SparkSession, paths: list[str]) -> set[str]:
+    """The names of the files in which some record runs over more than one line.
+
+    A record spans lines exactly if some line has an odd number of quotes: each
+    quoted value adds two, and each doubled quote in it two more.  All files are
+    searched by one job, in splits.
+    """
+    if not paths:
+        return set()
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    found = spark.read.text(paths).where(quotes % 2 == 1).select(F.col("_metadata.file_name").alias("name")).distinct()
+    return {row["name"] for row in found.collect()}  # one row per file at most
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
     """Column names from the header record of one CSV file; [] for an empty file.
 
     Only the first record is read, through the file system, so no Spark job

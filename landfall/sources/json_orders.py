@@ -47,3 +47,20 @@ def flatten_payments(docs: DataFrame) -> DataFrame:
     return docs.select("order_id", F.explode("payments").alias("p")).select(
         "order_id", "p.payment_sequential", "p.payment_type", "p.payment_installments", "p.payment_value")
 
+
+
+def land_documents(spark: SparkSession, source: str, store: str) -> DataFrame:
+    """Flatten the order documents in ``source`` into ``store`` as shop_orders, order_lines and order_payments.
+
+    Returns the rows per table, read back from storage.
+    """
+    docs = read_order_documents(spark, source)
+    counts = None
+    for name, flatten in (("shop_orders", flatten_orders), ("order_lines", flatten_lines),
+                          ("order_payments", flatten_payments)):
+        path = f"{store.rstrip('/')}/{name}.parquet"
+        flatten(docs).write.mode("overwrite").parquet(path)
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts

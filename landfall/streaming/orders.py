@@ -4,9 +4,10 @@ All three jobs read a folder as a file stream with an explicit schema, keep
 their progress (and any state) in a checkpoint folder, and write through
 ``foreachBatch`` in a way that makes a replayed micro-batch harmless:
 
-* daily distinct orders: streaming de-duplication on (order_id, purchase
-  time) under a 30-day watermark, then a per-day count; each batch replaces
-  the whole (small) result table.
+* daily distinct orders: streaming de-duplication on the order id, then a
+  per-day count; each batch replaces the whole (small) result table.  The ids
+  seen are kept for good, spread by key and on disk, as an order may be sent
+  again however late.
 * quality counts: one global streaming aggregate of rule counts; each batch
   replaces the result rows.
 * file intake: each batch is cleaned and written to its own ``batch_id=N``
@@ -35,8 +36,9 @@ from landfall.sources.csv import READ_OPTIONS, with_csv_nulls
 ORDERS = C.MARKETPLACE.table("shop_orders")
 ORDERS_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in ORDERS.columns])
 
-# How far behind the newest purchase time a repeated order may still arrive.
-DEDUP_WATERMARK = "30 days"
+# Keeps streaming state on the executors' disks instead of in their memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -59,16 +61,14 @@ def daily_orders_stream(stream: DataFrame) -> DataFrame:
     ids = stream.select(key_text("order_id").alias("order_id"), "order_purchase_timestamp")
     o = with_timestamps(ids, {"purchase_ts": "order_purchase_timestamp"}, keep=["order_id"])
     o = o.where(F.col("order_id").isNotNull() & F.col("purchase_ts").isNotNull())
-    # Watermarks need an instant; the day itself is taken from the zone-less value.
-    o = o.withColumn("event_time", F.col("purchase_ts").cast("timestamp"))
-    unique = o.withWatermark("event_time", DEDUP_WATERMARK).dropDuplicates(["order_id", "event_time"])
-    return unique.groupBy(F.to_date("purchase_ts").alias("purchase_date")).agg(
+    return o.dropDuplicates(["order_id"]).groupBy(F.to_date("purchase_ts").alias("purchase_date")).agg(
         F.count(F.lit(1)).alias("order_count"))
 
 
 def run_daily_orders(spark: SparkSession, source: str, checkpoint: str, output: str,
                      files_per_batch: int = 1) -> None:
     """Process every order file landed in ``source`` (parquet) and stop."""
+    spark.conf.set(STATE_STORE, ROCKS_DB)
     stream = (spark.readStream.schema(ORDERS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
     _run(daily_orders_stream(stream).writeStream.outputMode("complete").foreachBatch(_replace(output)),

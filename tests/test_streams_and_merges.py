@@ -55,6 +55,15 @@ def test_daily_orders_stream_restarts_without_double_counting(spark, scratch):
                    dt.date(2021, 12, 27): 1}
 
 
+def test_daily_orders_count_each_id_once_however_late_it_comes(spark, scratch):
+    src, ckpt, out = (os.path.join(scratch, x) for x in ("src", "ckpt", "out"))
+    _land(spark, src, 0, [("a1", "created", "2022-01-01 10:00:00"), ("a2", "created", "2099-01-01 10:00:00")])
+    streams.run_daily_orders(spark, src + "/*", ckpt, out)
+    _land(spark, src, 1, [("a1", "created", "2022-06-01 10:00:00"), ("a3", "created", "2020-01-01 10:00:00")])
+    streams.run_daily_orders(spark, src + "/*", ckpt, out)
+    assert sum(r["order_count"] for r in streams.daily_orders_result(spark, out).collect()) == 3
+
+
 def test_quality_counts_stream(spark, scratch):
     src, ckpt, out = (os.path.join(scratch, x) for x in ("src", "ckpt", "out"))
     for i, rows in enumerate(BATCHES):
@@ -100,6 +109,31 @@ def test_upsert_last_write_wins_and_reapply_is_harmless(spark, scratch):
     assert again == first
 
 
+def test_upsert_survives_a_batch_cut_short_and_compaction(spark, scratch):
+    table = os.path.join(scratch, "current")
+
+    def batch(no, rows):
+        path = os.path.join(scratch, f"in_{no}_{len(rows)}")
+        _frame(spark, rows).write.mode("overwrite").parquet(path)
+        return with_stored_order(spark.read.parquet(path))
+
+    def state():
+        return {r["order_id"]: r["order_status"] for r in upsert.current_state(spark, table).collect()}
+
+    upsert.upsert_batch(spark, table, batch(1, [("a1", "created", None), ("a2", "created", None)]), 1, ORDERS)
+    written = upsert.upsert_batch(spark, table, batch(2, [("a1", "shipped", None)]), 2, ORDERS)
+    os.remove(os.path.join(written, "_SUCCESS"))  # as if the job had stopped before its commit
+    assert state() == {"a1": "created", "a2": "created"}
+    upsert.upsert_batch(spark, table, batch(2, [("a1", "shipped", None)]), 2, ORDERS)
+    files = sorted(os.listdir(written))
+    upsert.upsert_batch(spark, table, batch(2, [("a1", "shipped", None)]), 2, ORDERS)
+    assert sorted(os.listdir(written)) == files
+    assert state() == {"a1": "shipped", "a2": "created"}
+    upsert.compact(spark, table)
+    upsert.upsert_batch(spark, table, batch(3, [("a3", "created", None)]), 3, ORDERS)
+    assert state() == {"a1": "shipped", "a2": "created", "a3": "created"}
+
+
 def test_csv_round_trip_keeps_every_value(spark, sf0001, scratch):
     rows = snapshots.csv_round_trip(spark, sf0001, scratch, C.MARKETPLACE.names).collect()
     assert all(r["identical"] and r["rows_written"] == r["rows_read"] for r in rows), rows
