@@ -74,3 +74,26 @@ def test_cleaning_counts_and_blank_ids(spark, scratch):
     assert sum(r["id"] is None for r in rows) == 2
     assert frame.columns[-3:] == ["source_file_name", "ingested_at", "run_date"]
     assert len(rows) == 6
+
+
+def test_a_line_break_in_any_table_starts_no_record(spark, scratch):
+    """A made-up order file whose second record spans two lines, through all five jobs."""
+    from landfall.plans import intake
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    orders = C.MARKETPLACE.table("shop_orders")
+    with open(os.path.join(landing, "shop_orders.csv"), "w", encoding="utf-8") as f:
+        f.write(",".join(orders.columns) + "\n")
+        f.write("a1,c1,delivered,2022-01-01 00:00:00,,,,2022-02-01 00:00:00\n")
+        f.write('a2,"c2\nsecond line",shipped,2022-01-02 00:00:00,,,,2022-02-01 00:00:00\n')
+    contract = C.Contract((orders,), C.MARKETPLACE.rules_for("shop_orders"))
+    store, reports, day = f"{scratch}/store", f"{scratch}/reports", dt.date(2024, 1, 1)
+    assert [r.row_count for r in intake.inventory_job(spark, landing, reports, day, TS, contract).collect()] == [2]
+    profile = {r.column_name: r for r in intake.profile_job(spark, landing, reports, day, TS, contract).collect()}
+    assert profile["customer_id"].row_count == 2 and "second line" in profile["customer_id"].sample_values
+    quality = {r.rule_id: (r.failed_count, r.total_count) for r in intake.quality_job(spark, landing, reports, day, TS, contract).collect()}
+    assert quality["DQ_NOT_NULL_001"] == (0, 2)
+    assert [r.row_count for r in intake.cleaning_job(spark, landing, store, reports, day, TS, contract).collect()] == [2]
+    assert {r.customer_id for r in intake.snapshot(spark, store, orders, day).collect()} == {"c1", "c2\nsecond line"}
+    checks = intake.validation_job(spark, landing, store, reports, day, TS, contract).collect()
+    assert {r.status for r in checks} == {"PASS"} and {r.raw_row_count for r in checks[2:]} == {2}
