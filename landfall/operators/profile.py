@@ -2,19 +2,19 @@
 
 Plan, per table:
 
-1. For landed text, infer each column's type with one aggregate that is
-   combined per task on the map side (one row per column reaches the driver).
-2. Unpivot every column into ``(column, typed key, first)`` rows, where
-   ``first`` is the row's position in the input (file, then position in the
-   file) packed into one long, so ``min(first)`` stays a hash aggregate.  The
-   typed key makes ``1`` and ``1.0`` one value in a numeric column.
-3. Group by ``(column, key)``: a map-side partial aggregate collapses repeats
+1. Unpivot every column into ``(column, value, first)`` rows, where ``first``
+   is the row's position in the input (file, then position in the file) packed
+   into one long, so ``min(first)`` stays a hash aggregate.
+2. Group by ``(column, value)``: a map-side partial aggregate collapses repeats
    before the shuffle, so a value holding a third of the rows costs one row per
    task.  This is the only data-sized shuffle.
+3. For landed text, infer each column's type from its distinct texts (one row
+   per column reaches the driver) and merge texts of one value: ``1`` and
+   ``1.0`` are one number.
 4. Count distinct keys per column and keep the five with the earliest first
    appearance; ``row_number() <= 5`` is planned with a partial per-task limit.
 
-All tables go through one pipeline: their cells are unioned before step 3.
+All tables go through one pipeline: their cells are unioned before step 2.
 
 Nothing is collected to the driver.
 """
@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from landfall import schemas
 from landfall.functions.metrics import double_text, json_string_array, pct
 from landfall.functions import sqltext as S
+from landfall.sources.scratch import stored
 
 SAMPLE_LIMIT = 5
 
@@ -156,18 +157,16 @@ def _text_type(rows: int, nulls: int, values: int, all_int: bool, all_num: bool,
     return "str"
 
 
-def infer_text_types(inputs: list[ProfileInput]) -> dict[int, str]:
-    """Inferred type per column position, from one aggregate over all cells.
+def infer_text_types(texts: DataFrame) -> dict[int, str]:
+    """Inferred type per column position, from the columns' distinct texts.
 
-    The aggregate is combined per task on the map side; one row per column
-    reaches the driver.
+    ``texts`` has pos, value and cnt.  One row per column reaches the driver.
     """
-    long, _ = _cells(inputs, lambda df, names, start: [F.col(f"`{n}`") for n in names])
     v = "value"
     bools = S.in_list(TRUE_TEXT + FALSE_TEXT)
-    facts = long.groupBy("pos").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col(v).isNull()).alias("nulls"),
+    facts = texts.groupBy("pos").agg(
+        F.sum("cnt").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col(v).isNull(), F.col("cnt"))), F.lit(0)).alias("nulls"),
         F.count(v).alias("values"),
         F.expr(f"coalesce(bool_and(CASE WHEN {v} IS NOT NULL THEN {S.is_integer_text(v)} END), true)").alias("all_int"),
         F.expr(f"coalesce(bool_and(CASE WHEN {v} IS NOT NULL THEN {S.is_number(v)} END), true)").alias("all_num"),
@@ -177,18 +176,19 @@ def infer_text_types(inputs: list[ProfileInput]) -> dict[int, str]:
             for r in facts.collect()}
 
 
-def _text_key(name: str, dtype: str) -> Column:
-    """The grouping key of a text cell under its column's inferred type."""
-    c = S.ident(name)
-    if dtype == "int64":
-        return F.expr(f"CAST(try_cast({c} AS BIGINT) AS STRING)")
-    if dtype == "float64":
-        # The type pass found every value of the column to be a plain number.
-        d = f"try_cast({c} AS DOUBLE)"
-        return F.expr(f"CAST(CASE WHEN {d} = 0 THEN 0.0D ELSE {d} END AS STRING)")
-    if dtype == "bool":
-        return F.expr(f"CASE WHEN {c} IN ({S.in_list(TRUE_TEXT)}) THEN 'True' WHEN {c} IS NOT NULL THEN 'False' END")
-    return F.col(c)
+def _typed_values(texts: DataFrame, types: dict[int, str]) -> DataFrame:
+    """Distinct typed values (pos, key, cnt, first): texts of one number or truth value become one."""
+    def of(*dtypes: str) -> list[int]:
+        return [p for p, t in types.items() if t in dtypes]
+
+    number = "try_cast(value AS DOUBLE)"  # every value of such a column was found to be a plain number
+    key = (F.when(F.col("pos").isin(of("int64")), F.expr("CAST(try_cast(value AS BIGINT) AS STRING)"))
+           .when(F.col("pos").isin(of("float64")), F.expr(f"CAST(CASE WHEN {number} = 0 THEN 0.0D ELSE {number} END AS STRING)"))
+           .otherwise(F.expr(f"CASE WHEN value IN ({S.in_list(TRUE_TEXT)}) THEN 'True' WHEN value IS NOT NULL THEN 'False' END")))
+    typed = F.col("pos").isin(of("int64", "float64", "bool"))
+    merged = (texts.where(typed).select("pos", key.alias("key"), "cnt", "first")
+              .groupBy("pos", "key").agg(F.sum("cnt").alias("cnt"), F.min("first").alias("first")))
+    return texts.where(~typed).select("pos", F.col("value").alias("key"), "cnt", "first").unionByName(merged)
 
 
 def profile_text_tables(inputs: list[ProfileInput], profiled_at: dt.datetime) -> DataFrame:
@@ -197,20 +197,16 @@ def profile_text_tables(inputs: list[ProfileInput], profiled_at: dt.datetime) ->
     Types are inferred per column: int64 when every cell is a non-null
     integer, float64 when every non-null cell is numeric or all are null, bool
     when all are true/false text, else str.  Distinct values and samples are
-    taken on the typed value, so ``1`` and ``1.0`` are one number.  Types come
-    first, from a map-side aggregate; then one shuffle groups the typed cells.
+    taken on the typed value, so ``1`` and ``1.0`` are one number.  The files
+    are parsed once, into the distinct texts of every column; types and typed
+    values come from those.
     """
-    types = infer_text_types(inputs)
-
-    def keys(df: DataFrame, names: list[str], start: int) -> list[Column]:
-        return [_text_key(n, types.get(start + i, "str")) for i, n in enumerate(names)]
-
-    long, columns = _cells(inputs, keys)
-    grouped = (long.groupBy("pos", "value")
-               .agg(F.count(F.lit(1)).alias("cnt"), F.min("first").alias("first"))
-               .withColumnRenamed("value", "key"))
+    long, columns = _cells(inputs, lambda df, names, start: [F.col(f"`{n}`") for n in names])
+    texts = stored(long.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("cnt"), F.min("first").alias("first")),
+                   "column-texts")
+    types = infer_text_types(texts)
     floats = [p for p, t in types.items() if t == "float64"]
-    typed = grouped.withColumn(
+    typed = _typed_values(texts, types).withColumn(
         "sample", F.when(F.col("pos").isin(*floats), double_text(F.col("key").cast("double")))
         .otherwise(F.col("key")) if floats else F.col("key"))
     spark = inputs[0].frame.sparkSession
