@@ -115,3 +115,12 @@ def test_an_order_id_with_two_customers_is_one_order(spark):
         .selectExpr("*", "'delivered' AS order_status", times.split(", ")[0], *times.split(", ")[1:])
     buyers = spark.createDataFrame([("c1", "p"), ("c2", "q"), ("c3", "r")], "customer_id string, customer_unique_id string")
     assert rows(order_ops.repeat_buyer_share(table, buyers)) == [(2, 1, 0.5)]
+
+
+def test_rows_without_required_values_are_held(spark, scratch):
+    from landfall.operators.quarantine import split_by_required
+    table = spark.createDataFrame([("a", 1.0), (None, 2.0), (None, None), ("b", None)], "id string, price double")
+    assert rows(split_by_required(table, ("id", "price"), scratch)) == [(4, 1, 3, 4)]
+    held = {(r.id, r.price): r.missing_columns for r in spark.read.parquet(f"{scratch}/held").collect()}
+    assert held == {(None, 2.0): ["id"], (None, None): ["id", "price"], ("b", None): ["price"]}
+    assert rows(spark.read.parquet(f"{scratch}/ready")) == [("a", 1.0)]
