@@ -1,18 +1,17 @@
-"""Lenient parsers: values that do not parse become null instead of raising.
+"""What landed text is taken for a timestamp or a number.
 
-Plain ``cast`` raises under ANSI mode and ``try_cast`` alone is too generous
-(it takes ``2018`` as a timestamp and ``1d`` as a number), so each parser is a
-regular-expression guard followed by ``try_cast``.  Timestamps are zone-less
-(``timestamp_ntz``), so results never depend on the session time zone.
+The patterns state the accepted forms; ``sqltext`` checks the same forms
+without regular expressions, which is faster in bulk.  Values that don't parse
+become null.  Timestamps are zone-less, so results never depend on the
+session time zone.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from landfall.functions.text import col_of
+from landfall.functions import sqltext
 
 # Zone-less ISO date, optionally followed by ' ' or 'T' and HH:mm:ss[.fraction].
 ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
@@ -23,70 +22,17 @@ NUMBER = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity)
 # An integer literal with optional sign.
 INTEGER = r"^[+-]?[0-9]+$"
 
-# Largest magnitude a double may have and still convert to a 64-bit integer.
-_LONG_LIMIT = 9.2e18
 
+def parse_timestamp(name: str) -> Column:
+    """The column's ISO dates and date-times as ``timestamp_ntz``; anything else is null."""
+    return F.expr(sqltext.parse_timestamp(sqltext.ident(name)))
 
-def _full(c: Column, pattern: str) -> Column:
-    # Java's '$' also matches before a final line break; require no break at all.
-    return c.rlike(pattern) & ~c.contains("\n")
 
+def parse_double(name: str) -> Column:
+    """The text column's numbers as double; NaN and other text are null."""
+    return F.expr(sqltext.parse_double_text(sqltext.ident(name)))
 
-def parse_timestamp(c: str | Column) -> Column:
-    """ISO date or date-time as ``timestamp_ntz``; anything else is null.
 
-    Impossible calendar days (month 13, 30 February) fail the cast; year 0000
-    is refused explicitly because the proleptic calendar would accept it.
-    """
-    if isinstance(c, str):
-        from landfall.functions import sqltext
-        return F.expr(sqltext.parse_timestamp(sqltext.ident(c)))
-    ok = _full(c, ISO_TIMESTAMP) & ~c.startswith("0000")
-    return F.when(ok, c.try_cast(T.TimestampNTZType()))
-
-
-def parse_double(c: str | Column, dtype: T.DataType | None = None) -> Column:
-    """A number as double; NaN and text that is not a number become null.
-
-    ``dtype`` is the input's type when known: doubles only lose NaN, integer
-    types are widened, strings go through the number guard.
-    """
-    c = col_of(c)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.when(~F.isnan(c), c.cast("double"))
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DecimalType)):
-        return c.cast("double")
-    s = c.cast("string")
-    d = F.when(_full(s, NUMBER), s.try_cast("double"))
-    return F.when(~F.isnan(d), d)
-
-
-def parse_long(c: str | Column, dtype: T.DataType | None = None) -> Column:
-    """A whole number as bigint; fractions, NaN and non-numbers become null.
-
-    ``'40'``, ``'40.0'`` and ``4e1`` all give 40.
-    """
-    c = col_of(c)
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return c.cast("bigint")
-    if isinstance(dtype, T.StringType) or dtype is None:
-        s = c.cast("string")
-        direct = F.when(_full(s, INTEGER), s.try_cast("bigint"))
-        d = parse_double(s, T.StringType())
-    else:
-        direct = F.lit(None).cast("bigint")
-        d = parse_double(c, dtype)
-    whole = F.when((d == F.floor(d)) & (F.abs(d) < _LONG_LIMIT), d.cast("bigint"))
-    return F.coalesce(direct, whole)
-
-
-def is_number(c: str | Column) -> Column:
-    """True for text that :func:`parse_double` accepts (infinity included)."""
-    s = col_of(c)
-    return _full(s, NUMBER) & s.try_cast("double").isNotNull()
-
-
-def is_integer_text(c: str | Column) -> Column:
-    """True for text holding an integer that fits in 64 bits."""
-    s = col_of(c)
-    return _full(s, INTEGER) & s.try_cast("bigint").isNotNull()
+def parse_long(name: str) -> Column:
+    """The text column's whole numbers as bigint, ``40.0`` and ``4e1`` included; anything else is null."""
+    return F.expr(sqltext.parse_long_text(sqltext.ident(name)))

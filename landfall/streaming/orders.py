@@ -92,7 +92,7 @@ def quality_counts_stream(stream: DataFrame) -> DataFrame:
         if r.kind == C.NOT_NULL:
             aggs += [F.count_if(c.isNull()).alias(f"f{i}"), F.count(F.lit(1)).alias(f"t{i}")]
         elif r.kind == C.PARSEABLE_TIMESTAMP:
-            aggs += [F.count_if(c.isNotNull() & parse_timestamp(c).isNull()).alias(f"f{i}"),
+            aggs += [F.count_if(c.isNotNull() & parse_timestamp(r.column).isNull()).alias(f"f{i}"),
                      F.count(c).alias(f"t{i}")]
         elif r.kind == C.ACCEPTED_VALUES:
             aggs += [F.count_if(c.isNotNull() & ~c.isin(*r.allowed)).alias(f"f{i}"), F.count(c).alias(f"t{i}")]
