@@ -24,7 +24,7 @@ from landfall.sources.scratch import stored
 MIN_PERCENT = 75  # of the union that two linked sets share
 AGREEMENT_SHARE = 8  # one in so many shingles of a set is looked at beyond those that may be missing
 BLOCK_SHINGLES = 4_000_000  # of a cell in one task, 8 bytes each
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 20
 BROADCAST_ROWS = 400_000
 
 
@@ -53,7 +53,9 @@ class Sets:
 def shingle_sets(texts: pa.Array) -> Sets:
     hashes, bounds = shingle_hashes(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    order = np.lexsort((hashes, text))
+    order = np.argsort(hashes)
+    # Stable sorting by a small integer type takes linear time.
+    order = order[np.argsort(text[order].astype(np.min_scalar_type(len(texts))), kind="stable")]
     hashes = hashes[order]
     fresh = np.ones(len(hashes), dtype=bool)
     fresh[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])

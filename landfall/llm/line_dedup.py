@@ -10,7 +10,7 @@ tokens, unless their lengths or the places of the token rule a match out.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,35 +26,45 @@ from landfall.sources.scratch import stored
 
 def later_matches(lines: Sequence[np.ndarray]) -> list[int]:
     """The numbers of all lines that are similar to an earlier one; ``lines`` are token sets, the earliest first."""
-    count = Counter(t for line in lines for t in line.tolist())
+    sizes = np.array([len(line) for line in lines])
+    number = np.repeat(np.arange(len(lines)), sizes)
+    tokens = np.concatenate(lines)
+    _, token, times = np.unique(tokens, return_inverse=True, return_counts=True)
+    count = times[token]
+    # A line that others share too few tokens with is like none of them.
+    shared = np.bincount(number[count > 1], minlength=len(lines))
+    possible = 100 * shared >= MIN_PERCENT * sizes
+    chosen = possible[number]
+    order = np.lexsort((token[chosen], count[chosen], number[chosen]))  # the rarest first in each line
+    ordered, rarity = token[chosen][order].tolist(), count[chosen][order]
     # For each token: the earlier lines that have it among their first ones, and its place there.
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    ordered, found = [], []
-    for number, line in enumerate(lines):
-        tokens = sorted(line.tolist(), key=lambda t: (count[t], t))
-        size = len(tokens)
-        ordered.append(frozenset(tokens))
-        first = tokens[:size - -(-MIN_PERCENT * size // 100) + 1]
-        if _matches(first, size, number, index, ordered):
-            found.append(number)
-        for place, token in enumerate(first):
-            if count[token] > 1:
-                index[token].append((number, place))
+    sets: dict[int, frozenset] = {}
+    found, end = [], 0
+    for k in np.flatnonzero(possible).tolist():
+        size = int(sizes[k])
+        begin, end = end, end + size
+        sets[k] = frozenset(ordered[begin:end])
+        first = ordered[begin:begin + size - -(-MIN_PERCENT * size // 100) + 1]
+        own = int(np.searchsorted(rarity[begin:begin + len(first)], 2))  # tokens of this line alone
+        if _matches(first, own, size, k, index, sets):
+            found.append(k)
+        for place in range(own, len(first)):
+            index[first[place]].append((k, place))
     return found
 
 
-def _matches(first: list[int], size: int, number: int, index: dict, lines: list[frozenset]) -> bool:
+def _matches(first: list[int], own: int, size: int, number: int, index: dict, sets: dict[int, frozenset]) -> bool:
+    """Whether an indexed line is similar; ``first`` are the line's first tokens, ``own`` of them in no other line."""
     compared = set()
-    for place, token in enumerate(first):
-        for other, other_place in index.get(token, ()):
+    for place in range(own, len(first)):
+        for other, other_place in index.get(first[place], ()):
             if other in compared:
                 continue
             compared.add(other)  # this is the first token that both have in front
-            other_size = len(lines[other])
+            other_size = len(sets[other])
             needed = -(-MIN_PERCENT * (size + other_size) // (100 + MIN_PERCENT))
-            if min(size, other_size) < needed or 1 + min(size - place, other_size - other_place) - 1 < needed:
-                continue
-            if len(lines[number] & lines[other]) >= needed:
+            if min(size - place, other_size - other_place) >= needed and len(sets[number] & sets[other]) >= needed:
                 return True
     return False
 
@@ -84,9 +94,9 @@ def _similar_to_earlier(texts: DataFrame, members: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows = [(row["id"], w["line"], w["cell"], w["node"], w["blocks"], row["text"].split("\n"))
-                        for row in part.to_pylist() for w in row["wanted"]]
-                rows = [(*r[:5], r[5][r[1]]) for r in rows if r[1] < len(r[5])]
+                rows = [(row["id"], w["line"], w["cell"], w["node"], w["blocks"], lines[w["line"]])
+                        for row in part.to_pylist() for lines in [row["text"].split("\n")]
+                        for w in row["wanted"] if w["line"] < len(lines)]
                 sets = shingle_sets(pa.array([r[5] for r in rows], type=pa.string()))
                 kept = [(*r[:5], s.tobytes()) for r, s, key in zip(rows, sets, sets.keys.tolist()) if key == r[3]]
                 columns = zip(*kept) if kept else [[]] * 6

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _CODES = np.arange(256, dtype=np.uint64) + 1
 _FOLDED = _CODES.copy()
