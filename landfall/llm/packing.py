@@ -42,17 +42,18 @@ def token_pieces(docs: DataFrame, size: int, definition: str, id_col: str = "doc
     end = END_OF_DOCUMENT.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokens.encoder(shared.value).ids
+        encoder = tokens.encoder(shared.value)
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = encode(text.as_py() or "") + end
+                data = encoder.ids(text.as_py() or "") + end
                 total = len(data) // 4
                 bounds = [0, *range(total % size or size, total + 1, size)] if total > size else [0, total]
                 rows += [(doc, k, a, b - a, zlib.crc32(data[4 * a:4 * b]))
                          for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
             yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*rows), _PIECE)],
                                              schema=_PIECE) if rows else pa.RecordBatch.from_pylist([], schema=_PIECE)
+        encoder.forget()
 
     chosen = docs.select(F.col(f"`{id_col}`").cast("long"), F.col(f"`{text_col}`").cast("string"))
     return chosen.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")

@@ -39,6 +39,11 @@ class Encoder:
         start = self._known(self.first, words[:1], "")
         return start + self._known(self.spaced, words[1:], " ")
 
+    def forget(self) -> None:
+        """Free the remembered words, as workers live on after a task."""
+        self.first.clear()
+        self.spaced.clear()
+
     def _known(self, cache: dict[str, bytes], words: list[str], before: str) -> bytes:
         unknown = set(words).difference(cache)
         if unknown:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pickle
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -195,8 +195,11 @@ def score_toxicity(df: DataFrame, model: Model, text_col: str = "text", name: st
     stored = pickle.dumps(model)
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(pickle.loads(stored).score(texts.to_pylist()))
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        fitted = pickle.loads(stored)
+        for texts in columns:
+            yield pa.array(fitted.score(text.as_py() for text in texts), type=pa.float64())
+        savings(fitted.toxic, fitted.ordinary).known.clear()  # workers live on after a task
 
     return df.withColumn(name, score(F.col(f"`{text_col}`")))
 
