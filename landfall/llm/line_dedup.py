@@ -70,21 +70,22 @@ def _matches(first: list[int], own: int, size: int, number: int, index: dict, se
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``line`` (from 0) of every line that repeats an earlier one.
+    """``id``, ``version`` (a hash of the whole text) and ``line`` (from 0) of every line that repeats an earlier one.
 
     Lines without words never count as repeats; neither do lines of documents
-    with a null id.  Rows that share an id are told apart by nothing, so a line
-    that stands in both is kept in both.
+    with a null id.  Rows that share an id are told apart by their texts alone,
+    so a line that stands at the same place in several of them is kept in each.
     """
-    lines = (docs.select(F.col(f"`{id_col}`").alias("id"), F.posexplode(F.split(F.col(f"`{text_col}`"), "\n"))
-                         .alias("line", "text")).where("id IS NOT NULL AND text <> ''"))
+    lines = (docs.select(F.col(f"`{id_col}`").alias("id"), F.xxhash64(f"`{text_col}`").alias("version"),
+                         F.posexplode(F.split(F.col(f"`{text_col}`"), "\n")).alias("line", "text"))
+             .where("id IS NOT NULL AND text <> ''"))
     named = stored(name_sets(lines).where("node IS NOT NULL"), "named-lines")
     sets = named.groupBy("node").agg(F.min(F.struct("id", "line")).alias("first"), F.max("n").alias("n"))
     members = stored(sets.join(find_cells(lines), "node"), "line-cells")
     similar = stored(_similar_to_earlier(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")),
                                          members).distinct().withColumn("similar", F.lit(True)), "similar-lines")
     return (named.join(sets.select("node", "first").join(similar, "node", "left"), "node")
-            .where("similar OR first.id <> id OR first.line <> line").select("id", "line"))
+            .where("similar OR first.id <> id OR first.line <> line").select("id", "version", "line"))
 
 
 def _similar_to_earlier(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -92,13 +93,18 @@ def _similar_to_earlier(texts: DataFrame, members: DataFrame) -> DataFrame:
     id_type = texts.schema["id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # rows may repeat; a task sends each set once
         for batch in batches:
             for part in slices(batch):
                 rows = [(row["id"], w["line"], w["cell"], w["node"], w["blocks"], lines[w["line"]])
                         for row in part.to_pylist() for lines in [row["text"].split("\n")]
                         for w in row["wanted"] if w["line"] < len(lines)]
                 sets = shingle_sets(pa.array([r[5] for r in rows], type=pa.string()))
-                kept = [(*r[:5], s.tobytes()) for r, s, key in zip(rows, sets, sets.keys.tolist()) if key == r[3]]
+                kept = []
+                for row, tokens, key in zip(rows, sets, sets.keys.tolist()):
+                    if key == row[3] and key not in seen:
+                        seen.add(key)
+                        kept.append((*row[:5], tokens.tobytes()))
                 columns = zip(*kept) if kept else [[]] * 6
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, type=t) for c, t in zip(columns, (batch.schema.field("id").type, pa.int32(), pa.int64(),
@@ -106,7 +112,9 @@ def _similar_to_earlier(texts: DataFrame, members: DataFrame) -> DataFrame:
                     names=["id", "line", "cell", "node", "blocks", "tokens"])
 
     def join_lines(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("id", "ascending"), ("line", "ascending")])
+        # Repeated rows of several tasks bring the same set, which is no repeat of itself.
+        group = group.take(pa.array(np.unique(group.column("node").to_numpy(), return_index=True)[1]))
+        group = group.sort_by([("id", "ascending"), ("line", "ascending"), ("node", "ascending")])
         found = later_matches([np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in group.column("tokens")])
         return pa.table({"node": group.column("node").take(pa.array(found, type=pa.int64()))})
 
@@ -125,9 +133,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text of which no line is left becomes empty.  With ``removed``, that
     column has the numbers of the lines taken out.
     """
-    gone = repeated_lines(docs, id_col, text_col).groupBy(F.col("id").alias("__id")).agg(
-        F.sort_array(F.collect_set("line")).alias("__gone"))  # at most one per line of a document
-    joined = docs.join(beside_texts(gone), F.col(f"`{id_col}`") == F.col("__id"), "left")
+    gone = (repeated_lines(docs, id_col, text_col)
+            .groupBy(F.col("id").alias("__id"), F.col("version").alias("__version"))
+            .agg(F.sort_array(F.collect_set("line")).alias("__gone")))  # at most one per line of a document
+    same = (F.col(f"`{id_col}`") == F.col("__id")) & (F.xxhash64(f"`{text_col}`") == F.col("__version"))
+    joined = docs.join(beside_texts(gone), same, "left")
     kept = F.expr("array_join(filter(transform(split(__text, '\n'), (l, i) -> IF(array_contains(__gone, i), NULL, l)),"
                   " l -> l IS NOT NULL), '\n')")
     text = F.when(F.col("__gone").isNull(), F.col("__text")).otherwise(kept)

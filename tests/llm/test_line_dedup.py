@@ -60,3 +60,19 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     found = sorted(((r.doc_id or 0), r.text) for r in line_dedup.without_repeats(docs).collect())
     assert found == [(0, "a b\nc"), (1, "a b\nq"), (1, "a b\nq"), (2, "new")]
     assert line_dedup.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_keep_the_first_occurrence_of_lines_with_near_copies(spark):
+    line = [f"w{k}" for k in range(40)]
+    first, near, other = " ".join(line), " ".join([*line[:-1], "changed"]), "a line of its own"
+    rows = [(1, first), (1, first), (1, first), (2, f"{near}\n{other}"), (3, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = sorted((r.doc_id, r.text) for r in line_dedup.without_repeats(docs).collect())
+    assert found == [(1, first), (1, first), (1, first), (2, other), (3, "")]
+
+
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    rows = [(1, "known line"), (2, "known line\nx"), (2, "another line\ny")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.text) for r in line_dedup.without_repeats(docs).collect())
+    assert found == [(1, "known line"), (2, "another line\ny"), (2, "x")]
