@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import (
-    contamination, html_text, licenses, line_dedup, line_quality, packing, secrets, sharding, similar_texts, tokens, toxicity,
+    archives, contamination, html_text, licenses, line_dedup, line_quality, packing, secrets, sharding, similar_texts, tokens, toxicity,
 )
 from landfall.llm.labels import held_out
+from landfall.sources.scratch import work_path
 from landfall.sources.tables import read_table
 
 SHARDS = 8
@@ -105,3 +108,12 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """All documents without the lines that repeat an earlier line of the corpus, exactly or nearly."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.without_repeats(docs, removed="removed_lines")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to packaged WARC archives and read back, equal pages being kept once."""
+    written = archives.write_archives(read_table(spark, folder, "pages"), work_path(spark, "archives"),
+                                      dt.datetime.now(dt.timezone.utc))
+    return archives.read_archives(written).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
