@@ -61,34 +61,35 @@ _FLOATS = (T.DoubleType, T.FloatType)
 _TIMES = (T.TimestampNTZType, T.TimestampType, T.DateType)
 
 
-def rule_counts(rule: C.Rule, df: DataFrame) -> tuple[Column, Column]:
-    """(failed, total) aggregate expressions of a rule on a table holding its column.
+def rule_tests(rule: C.Rule, schema: T.StructType) -> tuple[str, str]:
+    """(fails, counts) as SQL conditions on a row: whether its value breaks the rule, and whether it is one to check.
 
-    NaN in a floating column counts as null.
+    NaN in a floating column counts as null.  A column that already holds
+    times has nothing left to parse.
     """
-    dtype = df.schema[rule.column].dataType
+    dtype = schema[rule.column].dataType
     e = S.ident(rule.column)
     v = S.finite(e) if isinstance(dtype, _FLOATS) else e
     if rule.kind == C.NOT_NULL:
-        return F.expr(f"count_if({v} IS NULL)"), F.count(F.lit(1))
+        return f"{v} IS NULL", "true"
     if rule.kind == C.NON_NEGATIVE:
-        if isinstance(dtype, T.StringType):
-            num = S.parse_double_text(v)
-        else:
-            num = f"CAST({v} AS DOUBLE)"
-        return F.expr(f"count_if({v} IS NOT NULL AND ({num} IS NULL OR {num} < 0))"), F.count(F.lit(1))
+        num = S.parse_double_text(v) if isinstance(dtype, T.StringType) else f"CAST({v} AS DOUBLE)"
+        return f"{v} IS NOT NULL AND ({num} IS NULL OR {num} < 0)", "true"
     if rule.kind == C.PARSEABLE_TIMESTAMP:
         if isinstance(dtype, _TIMES):
-            return F.lit(0).cast("bigint"), F.expr(f"count({v})")
-        parsed = S.parse_timestamp(f"CAST({v} AS STRING)")
-        return F.expr(f"count_if({v} IS NOT NULL AND {parsed} IS NULL)"), F.expr(f"count({v})")
+            return "false", f"{v} IS NOT NULL"
+        return f"{v} IS NOT NULL AND {S.parse_timestamp(f'CAST({v} AS STRING)')} IS NULL", f"{v} IS NOT NULL"
     if rule.kind == C.ACCEPTED_VALUES:
-        allowed = S.in_list(rule.allowed)
-        return (F.expr(f"count_if({v} IS NOT NULL AND NOT CAST({v} AS STRING) IN ({allowed}))"),
-                F.expr(f"count({v})"))
+        return f"{v} IS NOT NULL AND NOT CAST({v} AS STRING) IN ({S.in_list(rule.allowed)})", f"{v} IS NOT NULL"
     raise ValueError(f"unknown rule kind: {rule.kind}")
 
 
+def rule_counts(rule: C.Rule, df: DataFrame) -> tuple[Column, Column]:
+    """(failed, total) aggregate expressions of a rule on a table holding its column."""
+    fails, counts = rule_tests(rule, df.schema)
+    return F.expr(f"count_if({fails})"), F.expr(f"count_if({counts})")
+
+
 def _row(seq, rule_id, source_file, column, rule_type, severity, failed, total, message) -> Column:
     return F.struct(
         F.lit(seq).cast("bigint").alias("seq"),

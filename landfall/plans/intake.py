@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from landfall import contracts as C
 from landfall import schemas
+from landfall.functions.metrics import status_of
 from landfall.operators import clean as clean_ops
 from landfall.operators import inventory as inventory_ops
 from landfall.operators import profile as profile_ops
 from landfall.operators import quality as quality_ops
+from landfall.operators import recheck
 from landfall.operators import validate as validate_ops
 from landfall.sources import files
 from landfall.sources.csv import (
@@ -165,6 +167,24 @@ def cleaning_job(spark: SparkSession, landing: str, store: str, reports: str, ru
     return read_report(spark, reports, schemas.CLEANING_REPORT, run_date, schemas.CLEANING)
 
 
+def checks_on_cleaned(spark: SparkSession, landing: str, store: str, run_date: dt.date,
+                      contract: C.Contract = C.MARKETPLACE) -> DataFrame:
+    """The value rules on the stored snapshots of ``run_date``, beside their results on the landed files.
+
+    Failed checks are rows; they never fail the job.
+    """
+    tables = [t for t in contract.tables if contract.rules_for(t.name)]
+    spanning = names_spanning_lines(spark, [f"{landing.rstrip('/')}/{t.file_name}" for t in tables])
+    parts = []
+    for t in tables:
+        path = f"{landing.rstrip('/')}/{t.file_name}"
+        landed = load_landed(spark, path, read_header(spark, path), t.file_name in spanning)
+        parts.append(recheck.checks_before_and_after(landed, snapshot(spark, store, t, run_date), t, contract.rules_for(t.name)))
+    return _union(parts).select(
+        "rule_id", "source_file", "column_name", "rule_type", "severity", "raw_failed_count", "failed_count", "total_count",
+        status_of("failed_count").alias("status"), "nulled_count", "fixed_count")
+
+
 # --- validation ----------------------------------------------------------------
 
 def validation_frames(spark: SparkSession, landing: str, store: str, run_date: dt.date, run_ts: dt.datetime,

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall import contracts as C
-from landfall.operators import approx, cities, geo, integrity, journeys, orders, percentiles, profile
+from landfall.operators import approx, cities, clean, forecast, geo, integrity, journeys, orders, percentiles, profile, star
+from landfall.sources.scratch import stored, work_path
 from landfall.sources.tables import ROW_FILE, ROW_INDEX, read_table, read_tables, with_stored_order
 
 
@@ -47,6 +48,20 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.products_bought_together(*_t(spark, folder, "order_lines"))
 
 
+def sales_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the sales tables, store them as a star schema and return its fact table."""
+    names = ("order_lines", "shop_orders", "buyers", "products", "merchants", "category_names")
+    now = dt.datetime.now(dt.timezone.utc)
+    cleaned = {n: clean.clean_table(read_table(spark, folder, n), C.MARKETPLACE.table(n), now.date(), now) for n in names}
+    return star.write_star(cleaned, work_path(spark, "star"))
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines each category sells in the last eight complete weeks, forecast from the weeks before."""
+    weekly = stored(forecast.weekly_category_lines(*_t(spark, folder, "order_lines", "shop_orders", "products")), "weekly-lines")
+    return forecast.forecast_demand(weekly)
+
+
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return orders.category_revenue(*_t(spark, folder, "order_lines", "products", "category_names"))
 
