@@ -263,7 +263,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     places = archives.select("archive").mapInArrow(locate, "archive string, start long, size long")
     stretch = F.expr(f"start div {16 * READ_BYTES}")
-    return places.repartition("archive", stretch).sortWithinPartitions("archive", "start").mapInArrow(fetch, _RECORD)
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # places are few bytes, what they lead to isn't
+    return places.repartition(tasks, "archive", stretch).sortWithinPartitions("archive", "start").mapInArrow(fetch, _RECORD)
 
 
 _RECORD_SCHEMA = pa.schema([("record_id", pa.string()), ("target_uri", pa.string()), ("record_type", pa.string()),

@@ -49,7 +49,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, id_col
                            F.xxhash64(role, text).alias("a"), F.xxhash64(F.lit(1), text, role).alias("b"),
                            text.alias("text"))
     content = content.select("walk", "turn", "a", "b", F.expr(f"cast(regexp_count(text, '{_WORD}') AS long)").alias("words"))
-    content = content.withColumns({"own_a": F.col("a"), "own_b": F.col("b")})
+    content = stored(content.withColumns({"own_a": F.col("a"), "own_b": F.col("b")}), "turns")
     steps = in_order(content, "walk", ("turn", "own_a", "own_b"), "depth", chained=("a", "b"))
     walks = steps.select("walk", "depth", F.struct("a", "b").alias("node"), "words")
     ids = steps.select("walk")

@@ -70,8 +70,8 @@ def subtree_sums(nodes: DataFrame, walks: DataFrame, values: Sequence[str], task
     has walk, depth, node and parent for every step of every walk, the root
     (depth 0) included.
     """
-    part = nodes.select("node", "parent", "depth", "walk", "weight", *values,
-                        F.lit(0).alias("top_depth"), F.lit(None).cast(nodes.schema["node"].dataType).alias("top"))
+    part = stored(nodes.select("node", "parent", "depth", "walk", "weight", *values, F.lit(0).alias("top_depth"),
+                               F.lit(None).cast(nodes.schema["node"].dataType).alias("top")), "components")
     light, found = [], []
     while True:
         heavy = stored(part.groupBy("top").agg(F.max("weight").alias("whole")).where(F.col("whole") > task_weight), "heavy")
