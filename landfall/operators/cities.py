@@ -50,7 +50,7 @@ def near_links(nodes: DataFrame) -> DataFrame:
 
 def smallest_linked_key(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(state, key, label): label is the smallest key of the key's component."""
-    node = "concat(state, '|', {})"  # states have no separator in them, and links no null state
+    node = "concat(state, '|', {})"  # states have no separator in them
     found = connected_components(links.select(F.expr(node.format("a")).alias("a"), F.expr(node.format("b")).alias("b")))
     named = nodes.withColumn("node", F.expr(node.format("key"))).join(found, "node", "left")
     labelled = stored(named.select("state", "key", F.coalesce("component", "node").alias("component")), "city-keys")
@@ -58,18 +58,24 @@ def smallest_linked_key(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.join(smallest, "component", "left").select("state", "key", F.coalesce("label", "key").alias("label"))
 
 
+NO_STATE = "?"
+
+
 def city_spelling_clusters(spark: SparkSession, sources: list[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Cluster city spellings per state; ``sources`` lists (table, city column, state column)."""
+    """Cluster city spellings per state; ``sources`` lists (table, city column, state column).
+
+    Spellings without a state are clustered among themselves.
+    """
     spellings = None
     for df, city, state in sources:
         part = (df.where(F.col(city).isNotNull())
                 .select(F.upper(strip_ws(state)).alias("state"), F.col(city).alias("spelling")))
         spellings = part if spellings is None else spellings.unionByName(part)
-    spellings = spellings.distinct().withColumn("key", city_key("spelling"))
+    spellings = spellings.na.fill(NO_STATE, ["state"]).distinct().withColumn("key", city_key("spelling"))
     spellings = stored(spellings, "spellings")
     nodes = spellings.select("state", "key").distinct()
     labels = smallest_linked_key(nodes, near_links(nodes))
     out = spellings.join(labels, ["state", "key"]).select("state", "spelling", F.col("label").alias("cluster_id"))
     sizes = out.groupBy("state", "cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return out.join(sizes, ["state", "cluster_id"]).select(
-        "state", "spelling", "cluster_id", "cluster_size").orderBy("state", "spelling")
+        F.nullif("state", F.lit(NO_STATE)).alias("state"), "spelling", "cluster_id", "cluster_size").orderBy("state", "spelling")

@@ -4,10 +4,11 @@ All three jobs read a folder as a file stream with an explicit schema, keep
 their progress (and any state) in a checkpoint folder, and write through
 ``foreachBatch`` in a way that makes a replayed micro-batch harmless:
 
-* daily distinct orders: streaming de-duplication on the order id, then a
-  per-day count; each batch replaces the whole (small) result table.  The ids
-  seen are kept for good, spread by key and on disk, as an order may be sent
-  again however late.
+* daily distinct orders: the state keeps the purchase day of every order, and
+  when an earlier one arrives, the order moves there.  Each batch writes what
+  it changes per day to its own folder; the count is their sum.  The ids seen
+  are kept for good, spread by key and on disk, as an order may be sent again
+  however late.
 * quality counts: one global streaming aggregate of rule counts; each batch
   replaces the result rows.
 * file intake: each batch is cleaned and written to its own ``batch_id=N``
@@ -21,10 +22,14 @@ the job again resumes from the checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from landfall import contracts as C
 from landfall.functions.keys import key_text, with_timestamps
@@ -48,35 +53,71 @@ def _run(writer, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def _replace(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; the session's own setting comes back afterwards."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 # --- daily distinct orders ------------------------------------------------------------
 
-def daily_orders_stream(stream: DataFrame) -> DataFrame:
-    """purchase_date, order_count from a stream of raw order rows."""
-    ids = stream.select(key_text("order_id").alias("order_id"), "order_purchase_timestamp")
+def order_days(orders: DataFrame) -> DataFrame:
+    """``order_id`` and ``purchase_date`` of the order rows that have both."""
+    ids = orders.select(key_text("order_id").alias("order_id"), "order_purchase_timestamp")
     o = with_timestamps(ids, {"purchase_ts": "order_purchase_timestamp"}, keep=["order_id"])
-    o = o.where(F.col("order_id").isNotNull() & F.col("purchase_ts").isNotNull())
-    return o.dropDuplicates(["order_id"]).groupBy(F.to_date("purchase_ts").alias("purchase_date")).agg(
-        F.count(F.lit(1)).alias("order_count"))
+    return o.select("order_id", F.to_date("purchase_ts").alias("purchase_date")).where(
+        "order_id IS NOT NULL AND purchase_date IS NOT NULL")
+
+
+def daily_orders(orders: DataFrame) -> DataFrame:
+    """Orders per purchase day, each on the earliest day that its rows name."""
+    return (order_days(orders).groupBy("order_id").agg(F.min("purchase_date").alias("purchase_date"))
+            .groupBy("purchase_date").agg(F.count(F.lit(1)).alias("order_count")))
+
+
+def _move(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count an order on its earliest day so far, and take it off the day that it stood on before."""
+    day = min(frame["day"].min() for frame in frames)
+    known = state.get[0] if state.exists else None
+    if known is None or day < known:
+        state.update((int(day),))
+        changes = [(day, 1)] if known is None else [(day, 1), (known, -1)]
+        yield pd.DataFrame(changes, columns=["day", "change"])
+
+
+def daily_order_changes(stream: DataFrame) -> DataFrame:
+    """``day`` (since 1970) and ``change`` for every order that a batch adds or moves."""
+    days = order_days(stream).select("order_id", F.unix_date("purchase_date").alias("day"))
+    return days.groupBy("order_id").applyInPandasWithState(_move, "day int, change int", "day int", "append",
+                                                           GroupStateTimeout.NoTimeout)
 
 
 def run_daily_orders(spark: SparkSession, source: str, checkpoint: str, output: str,
                      files_per_batch: int = 1) -> None:
     """Process every order file landed in ``source`` (parquet) and stop."""
-    spark.conf.set(STATE_STORE, ROCKS_DB)
     stream = (spark.readStream.schema(ORDERS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
-    _run(daily_orders_stream(stream).writeStream.outputMode("complete").foreachBatch(_replace(output)),
-         checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("day").agg(F.sum("change").alias("change")).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    with _state_on_disk(spark):
+        _run(daily_order_changes(stream).writeStream.outputMode("append").foreachBatch(write), checkpoint)
 
 
 def daily_orders_result(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).orderBy("purchase_date")
+    """purchase_date and order_count after all batches so far."""
+    changes = spark.read.schema("day int, change bigint, batch_id bigint").parquet(output)
+    return (changes.groupBy(F.date_from_unix_date("day").alias("purchase_date")).agg(F.sum("change").alias("order_count"))
+            .where("order_count > 0").orderBy("purchase_date"))
 
 
 # --- streaming quality counts ------------------------------------------------------------

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators import percentiles
+from landfall.operators import cities, percentiles
 from landfall.plans import queries as Q
 
 WS = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
@@ -161,3 +161,10 @@ def test_estimates_within_bounds(spark, sf001):
     top = Q.approx_top_values(spark, sf001).where(F.col("column_name") == "seller_id").collect()
     counts = lines["seller_id"].value_counts()
     assert top[0]["value"] == counts.index[0] and top[0]["approx_count"] == counts.iloc[0]
+
+
+def test_cities_without_a_state_are_clustered_too(spark):
+    rows = [(None, "Rio Claro"), (None, "rio clara"), ("SP", "Rio Claro"), (None, None)]  # made-up rows
+    table = spark.createDataFrame(rows, "state string, city string")
+    got = {(r["state"], r["spelling"]): (r["cluster_id"], r["cluster_size"]) for r in cities.city_spelling_clusters(spark, [(table, "city", "state")]).collect()}
+    assert got == {(None, "Rio Claro"): ("rio clara", 2), (None, "rio clara"): ("rio clara", 2), ("SP", "Rio Claro"): ("rio claro", 1)}

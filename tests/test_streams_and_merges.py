@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landfall import contracts as C
 from landfall.operators import upsert
 from landfall.plans import snapshots
-from landfall.sources.tables import with_stored_order
+from landfall.sources.tables import read_table, with_stored_order
 from landfall.streaming import orders as streams
 
 ORDERS = C.MARKETPLACE.table("shop_orders")
@@ -64,6 +64,26 @@ def test_daily_orders_count_each_id_once_however_late_it_comes(spark, scratch):
     assert sum(r["order_count"] for r in streams.daily_orders_result(spark, out).collect()) == 3
 
 
+def test_an_earlier_day_that_arrives_late_moves_the_order(spark, scratch):
+    src, ckpt, out = (os.path.join(scratch, x) for x in ("src", "ckpt", "out"))
+    for i, day in enumerate(("03", "01", "02")):
+        _land(spark, src, i, [("a1", "created", f"2022-01-{day} 10:00:00"), (f"b{i}", "created", "2022-01-03 10:00:00")])
+        streams.run_daily_orders(spark, src + "/*", ckpt, out)
+    got = {r["purchase_date"].day: r["order_count"] for r in streams.daily_orders_result(spark, out).collect()}
+    assert got == {1: 1, 3: 3}
+
+
+def test_stream_equals_batch_on_every_day(spark, odd, scratch):
+    src, ckpt, out = (os.path.join(scratch, x) for x in ("src", "ckpt", "out"))
+    before = spark.conf.get(streams.STATE_STORE, None)
+    orders = read_table(spark, odd, "shop_orders")
+    for i, part in enumerate(orders.randomSplit([1.0] * 3, seed=4)):  # rows of one order land in different files
+        part.coalesce(1).write.parquet(f"{src}/part_{i}")
+    streams.run_daily_orders(spark, src + "/*", ckpt, out)
+    assert spark.conf.get(streams.STATE_STORE, None) == before
+    assert set(map(tuple, streams.daily_orders_result(spark, out).collect())) == set(map(tuple, streams.daily_orders(orders).collect()))
+
+
 def test_quality_counts_stream(spark, scratch):
     src, ckpt, out = (os.path.join(scratch, x) for x in ("src", "ckpt", "out"))
     for i, rows in enumerate(BATCHES):
