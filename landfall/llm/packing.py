@@ -20,14 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm import tokens
+from landfall.llm.cells import slices
 from landfall.llm.numbering import number_within
 
 END_OF_DOCUMENT = 2
 SOLVER_STEPS = 600
 
-_PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                    ("ids_crc32", pa.int64())])
-
 
 def token_pieces(docs: DataFrame, size: int, definition: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
@@ -35,28 +33,31 @@ def token_pieces(docs: DataFrame, size: int, definition: str, id_col: str = "doc
 
     Only longer documents are cut; their first piece takes the remainder and
     all others are full.  A null text is an empty one and gives a piece of
-    one id.  Returns doc_id (the id as a long), piece, start, length and
-    ids_crc32.
+    one id.  Returns the id, piece, start, length and ids_crc32.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # one tokenizer file, whatever the input
-    end = END_OF_DOCUMENT.to_bytes(4, "little")
+    id_type = docs.schema[id_col].dataType
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.encoder(shared.value)
         for batch in batches:
-            rows: list[tuple] = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = encoder.ids(text.as_py() or "") + end
-                total = len(data) // 4
-                bounds = [0, *range(total % size or size, total + 1, size)] if total > size else [0, total]
-                rows += [(doc, k, a, b - a, zlib.crc32(data[4 * a:4 * b]))
-                         for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*rows), _PIECE)],
-                                             schema=_PIECE) if rows else pa.RecordBatch.from_pylist([], schema=_PIECE)
-        encoder.forget()
-
-    chosen = docs.select(F.col(f"`{id_col}`").cast("long"), F.col(f"`{text_col}`").cast("string"))
-    return chosen.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+            for part in slices(batch):
+                ids, bounds = encoder.encode(part.column("text"), END_OF_DOCUMENT)
+                lengths = np.diff(bounds)
+                pieces = -(-lengths // size)
+                row = np.repeat(np.arange(len(lengths)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                ends = lengths[row] - (pieces[row] - 1 - piece) * size  # all pieces but the first are full
+                starts = np.where(piece == 0, 0, ends - size)
+                data = memoryview(ids.astype("<u4")).cast("B")
+                firsts, lasts = 4 * (bounds[row] + starts), 4 * (bounds[row] + ends)
+                crc = [zlib.crc32(data[a:b]) for a, b in zip(firsts.tolist(), lasts.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(id_col).take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(starts), pa.array(ends - starts),
+                     pa.array(crc, type=pa.int64())], names=[id_col, "piece", "start", "length", "ids_crc32"])
+
+    chosen = docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    return chosen.mapInArrow(cut, f"`{id_col}` {id_type.simpleString()}, piece int, start long, length long, ids_crc32 long")
 
 
 def length_patterns(lengths: np.ndarray, size: int) -> np.ndarray:
@@ -210,4 +211,4 @@ def pack_documents(docs: DataFrame, size: int, definition: str, id_col: str = "d
         return pa.StructArray.from_arrays([pa.array(x) for x in found], names=["sequence_id", "offset"])
 
     return (pieces.withColumn("place", place("length", "rank"))
-            .select("doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset"))
+            .select(F.col(f"`{id_col}`"), "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset"))

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from landfall.llm import packing, tokens
@@ -14,11 +15,15 @@ needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="
 def test_word_by_word_ids_equal_those_of_the_whole_text():
     encoder = tokens.Encoder(tokens.read_tokenizer())
     rng = random.Random(5)
-    parts = ["it's", " ", "  ", "\n", "\t", "é", "漢字", "12", "a1b", "...", " ", "\u0085", "\x1c", "we'll", "'", "x"]
-    for _ in range(2000):
-        text = "".join(rng.choice(parts) for _ in range(rng.randrange(12)))
-        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.ids(text), dtype="<u4").tolist() == whole, repr(text)
+    parts = ["it's", " ", "  ", "\n", "\t", "é", "漢字", "12", "a1b", "...", " ", "\u0085", "\x1c", "we'll", "'", "x", ", ", ".\n", "End", "ß", "'s", "\r\n", "_", "$5"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(3000)]
+    texts += [None, "", " ", "a " * 200_000, "b" * 600_000 + " c", " x"]
+    for size in (1, 7, 4000):
+        for k in range(0, len(texts) if size > 1 else 500, size):
+            ids, bounds = encoder.encode(pa.array(texts[k:k + size], type=pa.string()), 2)
+            for text, a, b in zip(texts[k:k + size], bounds, bounds[1:]):
+                whole = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+                assert ids[a:b].tolist() == whole + [2], repr(text)[:80]
 
 
 @pytest.mark.parametrize("counts", [np.arange(65)[::-1] * 3, np.arange(65) % 7 * 5, np.eye(65, dtype=int)[40] * 9])
