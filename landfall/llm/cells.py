@@ -23,7 +23,7 @@ from landfall.sources.scratch import stored
 
 MIN_PERCENT = 75  # of the union that two linked sets share
 AGREEMENT_SHARE = 8  # one in so many shingles of a set is looked at beyond those that may be missing
-BLOCK_SHINGLES = 4_000_000  # of a cell in one task, 8 bytes each
+BLOCK_SHINGLES = 1_000_000  # of a cell in one task, 8 bytes each
 BATCH_BYTES = 1 << 20
 BROADCAST_ROWS = 400_000
 
@@ -150,10 +150,17 @@ def find_cells(texts: DataFrame) -> DataFrame:
     return connected_components(links).withColumnRenamed("component", "cell")
 
 
-def with_blocks(members: DataFrame) -> DataFrame:
-    """Add ``blocks``, the number of parts that a cell is joined in; ``members`` has cell and n."""
-    blocks = members.groupBy("cell").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    return members.join(blocks, "cell")
+def with_blocks(members: DataFrame, together: int) -> DataFrame:
+    """Add ``blocks``, the number of parts that a cell is joined in; ``members`` has cell and n.
+
+    Small cells get a common ``cell``, with about ``together`` shingles, as
+    many tiny groups cost more than comparing them.
+    """
+    blocks = stored(members.groupBy("cell").agg(F.sum("n").alias("size"))
+                    .withColumn("blocks", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int")), "cell-sizes")
+    small = blocks.where("blocks = 1").agg(F.sum("size")).first()[0] or 0
+    return (members.join(blocks.drop("size"), "cell")
+            .withColumn("cell", F.expr(f"IF(blocks = 1, pmod(xxhash64(cell), {small // together + 1}), cell)")))
 
 
 def block_pairs(sets: DataFrame) -> DataFrame:

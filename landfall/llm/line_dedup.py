@@ -10,7 +10,6 @@ tokens, unless their lengths or the places of the token rule a match out.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,50 +22,77 @@ from landfall.llm.cells import (
 )
 from landfall.sources.scratch import stored
 
+LINES_AT_ONCE = 256
+TOKENS_TOGETHER = 500_000  # of small cells in one group
+MOST_TOKENS_IN_SETS = 500_000  # about 70 bytes each
+
 
 def later_matches(lines: Sequence[np.ndarray]) -> list[int]:
     """The numbers of all lines that are similar to an earlier one; ``lines`` are token sets, the earliest first."""
     sizes = np.array([len(line) for line in lines])
-    number = np.repeat(np.arange(len(lines)), sizes)
-    tokens = np.concatenate(lines)
-    _, token, times = np.unique(tokens, return_inverse=True, return_counts=True)
-    count = times[token]
+    _, token, times = np.unique(np.concatenate(lines), return_inverse=True, return_counts=True)
+    token, number = token.astype(np.int32), np.repeat(np.arange(len(lines), dtype=np.int32), sizes)
+    count = times[token].astype(np.int32)
     # A line that others share too few tokens with is like none of them.
-    shared = np.bincount(number[count > 1], minlength=len(lines))
-    possible = 100 * shared >= MIN_PERCENT * sizes
-    chosen = possible[number]
-    order = np.lexsort((token[chosen], count[chosen], number[chosen]))  # the rarest first in each line
-    ordered, rarity = token[chosen][order].tolist(), count[chosen][order]
-    # For each token: the earlier lines that have it among their first ones, and its place there.
-    index: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    sets: dict[int, frozenset] = {}
-    found, end = [], 0
-    for k in np.flatnonzero(possible).tolist():
+    possible = 100 * np.bincount(number[count > 1], minlength=len(lines)) >= MIN_PERCENT * sizes
+    chosen = np.flatnonzero(possible[number])
+    order = chosen[np.lexsort((token[chosen], count[chosen], number[chosen]))]  # the rarest first in each line
+    token, number, count = token[order], number[order], count[order]
+    bounds = np.concatenate([[0], np.cumsum(np.where(possible, sizes, 0))])
+    place = np.arange(len(token)) - bounds[number]
+    # Two similar lines agree in one of their first tokens.
+    first = np.flatnonzero((place < (sizes - -(-MIN_PERCENT * sizes // 100) + 1)[number]) & (count > 1))
+    first = first[np.lexsort((number[first], token[first]))]
+    begins = np.concatenate([[True], token[first[1:]] != token[first[:-1]]]) if len(first) else np.zeros(0, dtype=bool)
+    begin = np.maximum.accumulate(np.where(begins, np.arange(len(first)), 0))
+    meets = np.flatnonzero(begin < np.arange(len(first)))  # where an earlier line has the token in front, too
+    meets = meets[np.lexsort((place[first[meets]], number[first[meets]]))]
+    owner, spot = number[first], place[first]
+    tokens_of = _TokenSets(token, bounds)
+    found: list[int] = []
+    compared: set[int] = set()
+    last = -1
+    for k, low, high, at in zip(owner[meets].tolist(), begin[meets].tolist(), meets.tolist(), spot[meets].tolist()):
+        if k != last:
+            last, done = k, False
+            compared.clear()
+        if done:
+            continue
         size = int(sizes[k])
-        begin, end = end, end + size
-        sets[k] = frozenset(ordered[begin:end])
-        first = ordered[begin:begin + size - -(-MIN_PERCENT * size // 100) + 1]
-        own = int(np.searchsorted(rarity[begin:begin + len(first)], 2))  # tokens of this line alone
-        if _matches(first, own, size, k, index, sets):
-            found.append(k)
-        for place in range(own, len(first)):
-            index[first[place]].append((k, place))
+        for start in range(low, high, LINES_AT_ONCE):
+            others = owner[start:min(high, start + LINES_AT_ONCE)]
+            other_sizes = sizes[others]
+            needed = -(-MIN_PERCENT * (size + other_sizes) // (100 + MIN_PERCENT))
+            fits = np.minimum(size - at, other_sizes - spot[start:start + len(others)]) >= needed
+            for other, least in zip(others[fits].tolist(), needed[fits].tolist()):
+                if other not in compared:
+                    compared.add(other)
+                    if len(tokens_of[k] & tokens_of[other]) >= least:
+                        done = True
+                        found.append(k)
+                        break
+            if done:
+                break
     return found
 
 
-def _matches(first: list[int], own: int, size: int, number: int, index: dict, sets: dict[int, frozenset]) -> bool:
-    """Whether an indexed line is similar; ``first`` are the line's first tokens, ``own`` of them in no other line."""
-    compared = set()
-    for place in range(own, len(first)):
-        for other, other_place in index.get(first[place], ()):
-            if other in compared:
-                continue
-            compared.add(other)  # this is the first token that both have in front
-            other_size = len(sets[other])
-            needed = -(-MIN_PERCENT * (size + other_size) // (100 + MIN_PERCENT))
-            if min(size - place, other_size - other_place) >= needed and len(sets[number] & sets[other]) >= needed:
-                return True
-    return False
+class _TokenSets:
+    """The tokens of lines as sets, made when they are compared; few at a time, as they take much more memory."""
+
+    def __init__(self, token: np.ndarray, bounds: np.ndarray):
+        self.token, self.bounds = token, bounds
+        self.made: dict[int, frozenset] = {}
+        self.tokens = 0
+
+    def __getitem__(self, line: int) -> frozenset:
+        found = self.made.get(line)
+        if found is None:
+            if self.tokens > MOST_TOKENS_IN_SETS:
+                self.made.clear()
+                self.tokens = 0
+            found = self.made[line] = frozenset(self.token[self.bounds[line]:self.bounds[line + 1]].tolist())
+            self.tokens += len(found)
+        return found
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -118,7 +144,7 @@ def _similar_to_earlier(texts: DataFrame, members: DataFrame) -> DataFrame:
         found = later_matches([np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in group.column("tokens")])
         return pa.table({"node": group.column("node").take(pa.array(found, type=pa.int64()))})
 
-    wanted = (with_blocks(members).groupBy("first.id")
+    wanted = (with_blocks(members, TOKENS_TOGETHER).groupBy("first.id")
               .agg(F.collect_list(F.struct("first.line", "cell", "node", "blocks")).alias("wanted")))
     sets = (texts.where("text IS NOT NULL").join(beside_texts(wanted), "id").select("id", "text", "wanted")
             .mapInArrow(read, f"id {id_type}, line int, cell long, node long, blocks int, tokens binary"))

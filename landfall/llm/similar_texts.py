@@ -29,6 +29,9 @@ from landfall.operators.components import connected_components
 from landfall.sources.scratch import stored
 
 
+SHINGLES_TOGETHER = 200_000  # of small cells in one group
+
+
 def region_links(sets: list[np.ndarray]) -> np.ndarray:
     """For every set, the number of a set that it is connected to by links; exact, without comparing all pairs."""
     count = len(sets)
@@ -105,7 +108,7 @@ def _links(texts: DataFrame, members: DataFrame) -> DataFrame:
         linked = nodes[roots] != nodes
         return pa.table({"a": nodes[roots[linked]], "b": nodes[linked]})
 
-    wanted = beside_texts(with_blocks(members).select("id", "cell", "node", "blocks"))
+    wanted = beside_texts(with_blocks(members, SHINGLES_TOGETHER).select("id", "cell", "node", "blocks"))
     sets = (texts.join(wanted, "id").select("cell", "node", "blocks", "text")
             .mapInArrow(read, "cell long, node long, blocks int, shingles binary").where("shingles IS NOT NULL"))
     return block_pairs(sets).groupBy("cell", "i", "j").applyInArrow(join_region, "a long, b long")
