@@ -107,13 +107,14 @@ def name_sets(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(name, f"{kept}, node long, n long")
 
 
-def _leading_shingles(texts: DataFrame) -> DataFrame:
+def _leading_shingles(texts: DataFrame, by_line: bool) -> DataFrame:
     """(shingle, node, n) for the leading shingles of every set, by hash; a task names each set once."""
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for part in slices(batch):
-                sets = shingle_sets(part.column("text"))
+                column = part.column("text")
+                sets = shingle_sets(pc.list_flatten(pc.split_pattern(column, "\n")) if by_line else column)
                 counts = leading(sets.sizes)
                 for k, key in enumerate(sets.keys.tolist()):
                     if key in seen:
@@ -127,20 +128,20 @@ def _leading_shingles(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(lead, "shingle long, node long, n long")
 
 
-def find_cells(texts: DataFrame) -> DataFrame:
-    """``node`` and ``cell`` of every set that may be linked to another one, for the column ``text``.
+def find_cells(texts: DataFrame, by_line: bool = False) -> DataFrame:
+    """``node`` and ``cell`` of every set that may be linked to another one, for the column ``text`` or each of its lines.
 
     Linked sets agree in several of their leading shingles, so also in one of
     the rarest of these after leaving out as many as must agree, less one.
     Shingles of one set alone count as the rarest; a set that has enough of
     them is on its own.
     """
-    known = stored(_leading_shingles(texts).groupBy("shingle")
+    known = stored(_leading_shingles(texts, by_line).groupBy("shingle")
                    .agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("texts"))
                    .where("low <> high").select("shingle", "texts"), "shared-shingles")
     agreed = F.greatest(F.lit(1), F.expr(f"({MIN_PERCENT} * n + 99) div 100 div {AGREEMENT_SHARE}"))
     rare = stored(
-        _leading_shingles(texts).join(known, "shingle")
+        _leading_shingles(texts, by_line).join(known, "shingle")
         .groupBy("node", "n").agg(F.sort_array(F.collect_set(F.struct("texts", "shingle"))).alias("shared"))
         .withColumn("take", (F.size("shared") - agreed + 1).cast("int")).where("take > 0")
         .select("node", F.explode(F.expr("slice(shared, 1, take)")).alias("s")).select("node", "s.shingle"),

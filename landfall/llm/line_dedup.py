@@ -107,7 +107,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
              .where("id IS NOT NULL AND text <> ''"))
     named = stored(name_sets(lines).where("node IS NOT NULL"), "named-lines")
     sets = named.groupBy("node").agg(F.min(F.struct("id", "line")).alias("first"), F.max("n").alias("n"))
-    members = stored(sets.join(find_cells(lines), "node"), "line-cells")
+    texts = docs.where(F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{text_col}`").alias("text"))
+    members = stored(sets.join(find_cells(texts, by_line=True), "node"), "line-cells")
     similar = stored(_similar_to_earlier(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")),
                                          members).distinct().withColumn("similar", F.lit(True)), "similar-lines")
     return (named.join(sets.select("node", "first").join(similar, "node", "left"), "node")
