@@ -22,7 +22,7 @@ from landfall.operators.components import connected_components
 from landfall.sources.scratch import stored
 
 MIN_PERCENT = 75  # of the union that two linked sets share
-AGREEMENT_SHARE = 8  # one in so many shingles of a set is looked at beyond those that may be missing
+AGREEMENT_SHARE = 16  # one in so many shingles of a set is looked at beyond those that may be missing
 BLOCK_SHINGLES = 1_000_000  # of a cell in one task, 8 bytes each
 BATCH_BYTES = 1 << 20
 BROADCAST_ROWS = 400_000
