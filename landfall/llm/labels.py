@@ -14,12 +14,11 @@ def held_out(key: str) -> F.Column:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: dict[int, int],
-                    id_col: str = "doc_id", text_col: str = "text", max_chars: int = 20_000) -> DataFrame:
-    """At most ``per_class[value]`` documents for each label value, as ``label`` and ``text``.
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """At most ``per_class[value]`` documents for each label value, as ``label``, the whole ``text`` and ``part``.
 
-    The bound is on what a model is fitted to, not on what it later reads:
-    long texts are cut to ``max_chars`` here.  The same rows give the same
-    sample.  Rows without a label, held-out ones and null texts are left out;
+    ``part`` (0 to 2) deals them to three even parts.  The same rows give the
+    same sample.  Rows without a label, held-out ones and null texts are left out;
     a document labelled twice takes its larger label.
     """
     known = (labels.where(F.col(f"`{label}`").isNotNull() & ~held_out(id_col))
@@ -28,7 +27,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: d
     for value, count in per_class.items():
         part = known.where(F.col("label") == value).orderBy(F.xxhash64("__id"), "__id").limit(count)
         chosen = part if chosen is None else chosen.unionByName(part)
-    texts = docs.select(F.col(f"`{id_col}`").alias("__id"), F.substring(f"`{text_col}`", 1, max_chars).alias("text"))
+    texts = docs.select(F.col(f"`{id_col}`").alias("__id"), F.col(f"`{text_col}`").alias("text"))
     return (texts.where("text IS NOT NULL").join(F.broadcast(chosen), "__id")  # a few thousand ids at most
             .groupBy("__id").agg(F.max("label").alias("label"), F.min("text").alias("text"))
-            .orderBy("__id").select("label", "text"))
+            .select("label", "text", F.expr("pmod(xxhash64(__id, 1), 3)").alias("part")))

@@ -211,11 +211,23 @@ def _expected(emissions: np.ndarray, switch: np.ndarray, present: np.ndarray) ->
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "quality") -> ChainModel:
-    """Fit the chain on at most ``GOOD_SAMPLE`` good and ``POOR_SAMPLE`` poor documents' first lines."""
-    sample = training_sample(docs, labels, label_col, {1: GOOD_SAMPLE, 0: POOR_SAMPLE}, id_col, text_col).collect()
-    lines = measure(pa.array([r["text"] for r in sample], type=pa.string()))
-    sequences = [lines.features[a:min(b, a + TRAINING_LINES)] for a, b in zip(lines.bounds, lines.bounds[1:])]
-    return fit_chain(sequences, [r["label"] for r in sample])
+    """Fit the chain on all lines of at most ``GOOD_SAMPLE`` good and ``POOR_SAMPLE`` poor documents.
+
+    The lines are measured in Spark's tasks, and long documents are learnt
+    from in pieces of ``TRAINING_LINES`` lines.
+    """
+    sample = training_sample(docs, labels, label_col, {1: GOOD_SAMPLE, 0: POOR_SAMPLE}, id_col, text_col)
+
+    @F.arrow_udf("array<array<double>>")
+    def measured(texts: pa.Array) -> pa.Array:
+        lines = measure(texts)
+        return pa.array([lines.features[a:b].tolist() for a, b in zip(lines.bounds, lines.bounds[1:])],
+                        type=pa.list_(pa.list_(pa.float64())))
+
+    rows = sample.select("label", measured("text").alias("lines")).collect()
+    pieces = [(r["label"], np.array(r["lines"][k:k + TRAINING_LINES])) for r in sorted(rows, key=lambda r: (r["label"], r["lines"]))
+              for k in range(0, len(r["lines"]), TRAINING_LINES)]
+    return fit_chain([lines for _, lines in pieces], [label for label, _ in pieces])
 
 
 _RESULT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

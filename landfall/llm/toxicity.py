@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.labels import held_out, training_sample
+from landfall.sources.scratch import stored
 
 TOXIC_SAMPLE, ORDINARY_SAMPLE = 2000, 4000
 PIECE = 5  # bytes of the pieces that mark a class
@@ -31,7 +32,7 @@ DICTIONARY_BYTES = 4096
 MOST_SAVED = 6  # window savings beyond this count alike
 EXPLAINED = 2  # bytes that a window costs at most when one piece of a dictionary holds all of it
 WINDOW_KINDS = 2 * (MOST_SAVED + 1)
-MAX_CACHED = 400_000
+MAX_CACHED = 200_000
 
 
 def _windows(text: str | None) -> list[bytes]:
@@ -61,12 +62,13 @@ def _typical_spans(word: bytes, typical: set[bytes]) -> list[bytes]:
     return spans
 
 
-def train_dictionaries(toxic: Sequence[str], ordinary: Sequence[str]) -> tuple[bytes, bytes]:
-    """The contents of the toxic and of the ordinary dictionary; the most frequent entries come last."""
-    toxic_words = Counter(w for text in toxic for w in set(_windows(text)))
-    ordinary_words = Counter(w for text in ordinary for w in set(_windows(text)))
-    in_toxic = Counter(p for text in toxic for p in set().union(*map(_pieces, set(_windows(text)))))
-    in_ordinary = Counter(p for text in ordinary for p in set().union(*map(_pieces, set(_windows(text)))))
+def train_dictionaries(toxic: Sequence[set[bytes]], ordinary: Sequence[set[bytes]]) -> tuple[bytes, bytes]:
+    """The contents of the toxic and of the ordinary dictionary, from each document's distinct windows.
+
+    The most frequent entries come last.
+    """
+    toxic_words, ordinary_words = (Counter(w for words in group for w in words) for group in (toxic, ordinary))
+    in_toxic, in_ordinary = (Counter(p for words in group for p in set().union(*map(_pieces, words))) for group in (toxic, ordinary))
     typical = {p for p, n in in_toxic.items() if n >= MIN_DOCUMENTS
                and n * len(ordinary) > MIN_RATIO * (in_ordinary[p] + 1) * len(toxic)}
     spans: Counter[bytes] = Counter()
@@ -157,33 +159,39 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0,
     return weights
 
 
-def fit_model(texts: Sequence[str], labels: Sequence[int], toxic_share: float) -> Model:
-    """Train the dictionaries on two thirds of the texts and calibrate them on the others.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "toxic") -> Model:
+    """Fit a model on at most ``TOXIC_SAMPLE`` toxic and ``ORDINARY_SAMPLE`` ordinary documents that aren't held out.
 
-    ``toxic_share`` is the share of toxic documents among all labelled ones,
-    which the sample needn't have.  Without texts of both classes every score
-    is that share.
+    Two thirds of them make the dictionaries, the others calibrate them.  Whole
+    texts are read in Spark's tasks; only their distinct words, and later their
+    counts of windows, come back.  Without documents of both classes every
+    score is the share of toxic ones among all labelled documents.
     """
-    labels = np.asarray(labels)
-    part = np.arange(len(labels)) % 3 > 0
-    groups = [[t for t, y, p in zip(texts, labels, part) if y == k and p] for k in (1, 0)]
-    share = min(max(toxic_share, 1e-3), 1 - 1e-3)
+    sample = stored(training_sample(docs, labels, label_col, {1: TOXIC_SAMPLE, 0: ORDINARY_SAMPLE}, id_col, text_col), "toxicity-sample")
+    share = min(max(labels.where(~held_out(id_col)).agg(F.avg(f"`{label_col}`")).first()[0] or 0.0, 1e-3), 1 - 1e-3)
     prior = np.log(share / (1 - share))
-    if not all(groups) or len(set(labels[~part])) < 2:
+
+    @F.arrow_udf("array<binary>")
+    def distinct(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted(set(_windows(t.as_py()))) for t in texts], type=pa.list_(pa.binary()))
+
+    words = sample.where("part > 0").select("label", distinct("text").alias("words")).collect()
+    groups = [[set(map(bytes, r["words"])) for r in words if r["label"] == k] for k in (1, 0)]
+    classes = sample.where("part = 0").agg(F.count_distinct("label")).first()[0]
+    if not all(groups) or classes < 2:
         return Model(b" ", b" ", np.array([prior, *[0.0] * (WINDOW_KINDS + 1)]))
     toxic, ordinary = train_dictionaries(*groups)
-    rest = labels[~part]
-    weights = fit_logistic(savings(toxic, ordinary).features(t for t, p in zip(texts, part) if not p), rest)
-    weights[0] += prior - np.log(rest.mean() / (1 - rest.mean()))
-    return Model(toxic, ordinary, weights)
 
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array(list(savings(toxic, ordinary).features(t.as_py() for t in texts)), type=pa.list_(pa.float64()))
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic") -> Model:
-    """Fit a model on at most ``TOXIC_SAMPLE`` toxic and ``ORDINARY_SAMPLE`` ordinary documents that aren't held out."""
-    sample = training_sample(docs, labels, label_col, {1: TOXIC_SAMPLE, 0: ORDINARY_SAMPLE}, id_col, text_col).collect()
-    share = labels.where(~held_out(id_col)).agg(F.avg(f"`{label_col}`")).first()[0]
-    return fit_model([r["text"] for r in sample], [r["label"] for r in sample], share or 0.0)
+    rows = sample.where("part = 0").select("label", features("text").alias("features")).collect()
+    known = np.array([r["label"] for r in rows])
+    weights = fit_logistic(np.array([r["features"] for r in rows]), known)
+    weights[0] += prior - np.log(known.mean() / (1 - known.mean()))
+    return Model(toxic, ordinary, weights)
 
 
 def score_toxicity(df: DataFrame, model: Model, text_col: str = "text", name: str = "toxicity") -> DataFrame:
@@ -192,11 +200,11 @@ def score_toxicity(df: DataFrame, model: Model, text_col: str = "text", name: st
     Null and empty texts get the score of a text without windows.  A column
     ``name`` that exists is replaced.
     """
-    stored = pickle.dumps(model)
+    packed = pickle.dumps(model)
 
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        fitted = pickle.loads(stored)
+        fitted = pickle.loads(packed)
         for texts in columns:
             yield pa.array(fitted.score(text.as_py() for text in texts), type=pa.float64())
         savings(fitted.toxic, fitted.ordinary).known.clear()  # workers live on after a task

@@ -20,12 +20,25 @@ def invented_texts(count, seed):
     return texts, np.array(labels)
 
 
-def test_held_out_accuracy_on_words_never_seen_whole():
-    model = toxicity.fit_model(*invented_texts(900, 1), toxic_share=0.25)
+def trained(spark, texts, labels):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    return toxicity.train(docs, spark.createDataFrame([(k, int(y)) for k, y in enumerate(labels)], "doc_id int, toxic int"))
+
+
+def test_held_out_accuracy_on_words_never_seen_whole(spark):
+    model = trained(spark, *invented_texts(1100, 1))
     texts, labels = invented_texts(300, 2)
     assert ((model.score(texts) >= 0.5) == labels).mean() > 0.95
 
 
+def test_learns_from_the_end_of_long_texts(spark):
+    texts, labels = invented_texts(400, 3)
+    filler = " ".join(invented_texts(1, 4)[0][0].replace("zugblop", "").split() * 60)
+    long = [f"{filler[:20_000]} {text}" for text in texts]  # what makes a text toxic comes after 20,000 characters
+    model = trained(spark, long, labels)
+    assert ((model.score(long) >= 0.5) == labels).mean() > 0.9
+
+
 def test_scores_for_odd_rows_and_without_labels(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, "word " * 50_000), (3, "x")], "doc_id int, text string") \
         .selectExpr("*", "'a' AS toxicity", "1 AS toxic")
