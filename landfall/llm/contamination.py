@@ -88,9 +88,10 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
             .distinct())
 
 
-def without_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def without_items(docs: DataFrame, items: DataFrame, text_col: str = "text",
                   item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """All rows but those whose id belongs to a document that holds a benchmark item."""
-    found = find_items(docs, items, id_col, text_col, item_id_col, item_text_col)
-    gone = stored(found.select(F.col(f"`{id_col}`").alias("__id")).distinct(), "benchmark-documents")
-    return docs.join(gone, F.col(f"`{id_col}`") == F.col("__id"), "left_anti")
+    """All rows but those whose text holds a benchmark item, whatever their id; null texts hold none."""
+    key = F.xxhash64(F.col(f"`{text_col}`"))
+    found = find_items(docs.select(key.alias("key"), F.col(f"`{text_col}`").alias("text")), items, "key", "text", item_id_col, item_text_col)
+    gone = stored(found.select(F.col("key").alias("__key")).distinct(), "benchmark-documents")
+    return docs.join(gone, key == F.col("__key"), "left_anti")
