@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.memory import give_back
 from landfall.llm.words import mix, shingle_hashes
 from landfall.operators.components import connected_components
 from landfall.sources.scratch import stored
@@ -24,7 +25,7 @@ from landfall.sources.scratch import stored
 MIN_PERCENT = 75  # of the union that two linked sets share
 AGREEMENT_SHARE = 16  # one in so many shingles of a set is looked at beyond those that may be missing
 BLOCK_SHINGLES = 1_000_000  # of a cell in one task, 8 bytes each
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 19
 BROADCAST_ROWS = 400_000
 
 
@@ -102,6 +103,7 @@ def name_sets(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in others), pa.array(sets.keys, mask=sets.sizes == 0), pa.array(sets.sizes)],
                     names=[*others, "node", "n"])
+        give_back()
 
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
     return texts.mapInArrow(name, f"{kept}, node long, n long")
@@ -124,6 +126,7 @@ def _leading_shingles(texts: DataFrame, by_line: bool) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(sets.shingles[chosen].view(np.int64)), pa.array(np.repeat(sets.keys, counts)),
                      pa.array(np.repeat(sets.sizes, counts))], names=["shingle", "node", "n"])
+        give_back()
 
     return texts.select("text").mapInArrow(lead, "shingle long, node long, n long")
 

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from landfall.llm.cells import (
     MIN_PERCENT, beside_texts, block_pairs, find_cells, name_sets, shingle_sets, slices, with_blocks,
 )
+from landfall.llm.memory import give_back
 from landfall.sources.scratch import stored
 
 LINES_AT_ONCE = 256
-TOKENS_TOGETHER = 500_000  # of small cells in one group
-MOST_TOKENS_IN_SETS = 500_000  # about 70 bytes each
+TOKENS_TOGETHER = 300_000  # of small cells in one group
+MOST_TOKENS_IN_SETS = 300_000  # about 70 bytes each
 
 
 def later_matches(lines: Sequence[np.ndarray]) -> list[int]:
@@ -137,12 +138,14 @@ def _similar_to_earlier(texts: DataFrame, members: DataFrame) -> DataFrame:
                     [pa.array(c, type=t) for c, t in zip(columns, (batch.schema.field("id").type, pa.int32(), pa.int64(),
                                                                    pa.int64(), pa.int32(), pa.binary()))],
                     names=["id", "line", "cell", "node", "blocks", "tokens"])
+        give_back()
 
     def join_lines(group: pa.Table) -> pa.Table:
         # Repeated rows of several tasks bring the same set, which is no repeat of itself.
         group = group.take(pa.array(np.unique(group.column("node").to_numpy(), return_index=True)[1]))
         group = group.sort_by([("id", "ascending"), ("line", "ascending"), ("node", "ascending")])
         found = later_matches([np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in group.column("tokens")])
+        give_back()
         return pa.table({"node": group.column("node").take(pa.array(found, type=pa.int64()))})
 
     wanted = (with_blocks(members, TOKENS_TOGETHER).groupBy("first.id")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import tokens
 from landfall.llm.cells import slices
+from landfall.llm.memory import give_back
 from landfall.llm.numbering import number_within
 
 END_OF_DOCUMENT = 2
@@ -55,6 +56,7 @@ def token_pieces(docs: DataFrame, size: int, definition: str, id_col: str = "doc
                 yield pa.RecordBatch.from_arrays(
                     [part.column(id_col).take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(starts), pa.array(ends - starts),
                      pa.array(crc, type=pa.int64())], names=[id_col, "piece", "start", "length", "ids_crc32"])
+        give_back()
 
     chosen = docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`").cast("string").alias("text"))
     return chosen.mapInArrow(cut, f"`{id_col}` {id_type.simpleString()}, piece int, start long, length long, ids_crc32 long")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from landfall.llm.cells import (
     MIN_PERCENT, beside_texts, block_pairs, find_cells, name_sets, shingle_sets, slices, with_blocks,
 )
+from landfall.llm.memory import give_back
 from landfall.operators.components import connected_components
 from landfall.sources.scratch import stored
 
@@ -101,11 +102,13 @@ def _links(texts: DataFrame, members: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in ("cell", "node", "blocks")), pa.array(found, type=pa.binary())],
                     names=["cell", "node", "blocks", "shingles"])
+        give_back()
 
     def join_region(group: pa.Table) -> pa.Table:
         nodes = group.column("node").to_numpy()
         roots = region_links([np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in group.column("shingles")])
         linked = nodes[roots] != nodes
+        give_back()
         return pa.table({"a": nodes[roots[linked]], "b": nodes[linked]})
 
     wanted = beside_texts(with_blocks(members, SHINGLES_TOGETHER).select("id", "cell", "node", "blocks"))

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from landfall.llm.words import PIECE_BYTES, range_hashes, text_bytes
 
-MAX_REMEMBERED = 1_000_000  # about 40 bytes each
+MAX_REMEMBERED = 500_000  # about 40 bytes each
 WORDS_IN_CALL = 256
 
 _SPACE, _NEWLINE = 32, 10

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.labels import held_out, training_sample
+from landfall.llm.memory import give_back
 from landfall.sources.scratch import stored
 
 TOXIC_SAMPLE, ORDINARY_SAMPLE = 2000, 4000
@@ -208,6 +209,7 @@ def score_toxicity(df: DataFrame, model: Model, text_col: str = "text", name: st
         for texts in columns:
             yield pa.array(fitted.score(text.as_py() for text in texts), type=pa.float64())
         savings(fitted.toxic, fitted.ordinary).known.clear()  # workers live on after a task
+        give_back()
 
     return df.withColumn(name, score(F.col(f"`{text_col}`")))
 
