@@ -63,23 +63,35 @@ def _typical_spans(word: bytes, typical: set[bytes]) -> list[bytes]:
     return spans
 
 
-def train_dictionaries(toxic: Sequence[set[bytes]], ordinary: Sequence[set[bytes]]) -> tuple[bytes, bytes]:
-    """The contents of the toxic and of the ordinary dictionary, from each document's distinct windows.
-
-    The most frequent entries come last.
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and ordinary documents each word, and each piece of one, occurs in."""
+    counts: dict[bool, tuple[Counter[bytes], Counter[bytes]]] = {whole: (Counter(), Counter()) for whole in (True, False)}
+    for batch in batches:
+        for label, text in zip(batch.column("label").to_pylist(), batch.column("text")):
+            words = set(_windows(text.as_py()))
+            counts[True][label].update(words)
+            counts[False][label].update(set().union(*map(_pieces, words)))
+    for whole, (ordinary, toxic) in counts.items():
+        found = list(ordinary | toxic)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([whole] * len(found), type=pa.bool_()), pa.array(found, type=pa.binary()),
+             *(pa.array([c[w] for w in found], type=pa.int64()) for c in (toxic, ordinary))], names=["whole", "token", "toxic", "ordinary"])
+
+
+def train_dictionaries(typical: set[bytes], toxic_words: Iterable[tuple[bytes, int]], frequent: Sequence[bytes]) -> tuple[bytes, bytes]:
+    """The contents of the toxic and of the ordinary dictionary.
+
+    The toxic one marks where ``typical`` pieces stand in toxic documents'
+    words, given with the number of documents that have them; the most
+    frequent come last.  Both share the most ``frequent`` ordinary words.
     """
-    toxic_words, ordinary_words = (Counter(w for words in group for w in words) for group in (toxic, ordinary))
-    in_toxic, in_ordinary = (Counter(p for words in group for p in set().union(*map(_pieces, words))) for group in (toxic, ordinary))
-    typical = {p for p, n in in_toxic.items() if n >= MIN_DOCUMENTS
-               and n * len(ordinary) > MIN_RATIO * (in_ordinary[p] + 1) * len(toxic)}
     spans: Counter[bytes] = Counter()
-    for word, n in toxic_words.items():
+    for word, n in toxic_words:
         if not typical.isdisjoint(_pieces(word)):
             for span in _typical_spans(word, typical):
                 spans[span] += n
     marked = b"".join(s for s, n in sorted(spans.items(), key=lambda e: (e[1], e[0])) if n >= MIN_DOCUMENTS)
-    frequent = [w for w, _ in sorted(ordinary_words.items(), key=lambda e: (-e[1], e[0]))]
-    words = b" " + b" ".join(frequent[:DICTIONARY_BYTES]) + b" "
+    words = b" " + b" ".join(frequent) + b" "
     shared, more = words[:DICTIONARY_BYTES], words[DICTIONARY_BYTES:]
     marked = marked[-DICTIONARY_BYTES:]
     return marked + shared, more[:len(marked)] + shared
@@ -165,24 +177,27 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit a model on at most ``TOXIC_SAMPLE`` toxic and ``ORDINARY_SAMPLE`` ordinary documents that aren't held out.
 
     Two thirds of them make the dictionaries, the others calibrate them.  Whole
-    texts are read in Spark's tasks; only their distinct words, and later their
-    counts of windows, come back.  Without documents of both classes every
+    texts are read in Spark's tasks; only counts of words, and later of
+    windows, come back.  Without documents of both classes every
     score is the share of toxic ones among all labelled documents.
     """
     sample = stored(training_sample(docs, labels, label_col, {1: TOXIC_SAMPLE, 0: ORDINARY_SAMPLE}, id_col, text_col), "toxicity-sample")
     share = min(max(labels.where(~held_out(id_col)).agg(F.avg(f"`{label_col}`")).first()[0] or 0.0, 1e-3), 1 - 1e-3)
     prior = np.log(share / (1 - share))
 
-    @F.arrow_udf("array<binary>")
-    def distinct(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(set(_windows(t.as_py()))) for t in texts], type=pa.list_(pa.binary()))
-
-    words = sample.where("part > 0").select("label", distinct("text").alias("words")).collect()
-    groups = [[set(map(bytes, r["words"])) for r in words if r["label"] == k] for k in (1, 0)]
-    classes = sample.where("part = 0").agg(F.count_distinct("label")).first()[0]
-    if not all(groups) or classes < 2:
+    sizes = sample.groupBy("label").agg(F.count_if(F.col("part") > 0).alias("learnt"), F.count_if(F.col("part") == 0).alias("tried")).collect()
+    learnt = {r["label"]: r["learnt"] for r in sizes if r["tried"]}
+    if not (learnt.get(0) and learnt.get(1)):
         return Model(b" ", b" ", np.array([prior, *[0.0] * (WINDOW_KINDS + 1)]))
-    toxic, ordinary = train_dictionaries(*groups)
+    counts = stored(sample.where("part > 0").select("label", "text")
+                    .mapInArrow(_document_counts, "whole boolean, token binary, toxic long, ordinary long")
+                    .groupBy("whole", "token").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "toxicity-counts")
+    typical = counts.where(f"NOT whole AND toxic >= {MIN_DOCUMENTS} AND toxic * {learnt[0]} > {MIN_RATIO} * (ordinary + 1) * {learnt[1]}")
+    toxic_words = counts.where("whole AND toxic > 0").select("token", "toxic").toArrow()
+    frequent = counts.where("whole AND ordinary > 0").orderBy(F.desc("ordinary"), "token").limit(DICTIONARY_BYTES)
+    toxic, ordinary = train_dictionaries(
+        set(typical.toArrow().column("token").to_pylist()),
+        zip(toxic_words.column("token").to_pylist(), toxic_words.column("toxic").to_pylist()), frequent.toArrow().column("token").to_pylist())
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
