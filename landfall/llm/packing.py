@@ -40,7 +40,7 @@ def token_pieces(docs: DataFrame, size: int, definition: str, id_col: str = "doc
     id_type = docs.schema[id_col].dataType
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokens.encoder(shared.value)
+        encoder = tokens.Encoder(shared.value)
         for batch in batches:
             for part in slices(batch):
                 ids, bounds = encoder.encode(part.column("text"), END_OF_DOCUMENT)
@@ -56,6 +56,7 @@ def token_pieces(docs: DataFrame, size: int, definition: str, id_col: str = "doc
                 yield pa.RecordBatch.from_arrays(
                     [part.column(id_col).take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(starts), pa.array(ends - starts),
                      pa.array(crc, type=pa.int64())], names=[id_col, "piece", "start", "length", "ids_crc32"])
+        del encoder  # a tokenizer takes much memory, and workers live on after a task
         give_back()
 
     chosen = docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`").cast("string").alias("text"))

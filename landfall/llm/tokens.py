@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -137,9 +136,3 @@ def _hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarra
             found[low:high] = range_hashes(codes, begins[low:high] - start, ends[low:high] - start)
         low = high
     return found
-
-
-@lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
-    """The encoder of one tokenizer definition, kept by each Python worker."""
-    return Encoder(definition)
