@@ -26,7 +26,7 @@ MIN_PERCENT = 75  # of the union that two linked sets share
 AGREEMENT_SHARE = 8  # one in so many shingles of a set is looked at beyond those that may be missing
 BLOCK_SHINGLES = 1_000_000  # of a cell in one task, 8 bytes each
 BATCH_BYTES = 1 << 19
-BROADCAST_ROWS = 400_000
+BROADCAST_BYTES = 64 << 20
 
 
 @dataclass
@@ -154,14 +154,14 @@ def find_cells(texts: DataFrame, by_line: bool = False) -> DataFrame:
     return connected_components(links).withColumnRenamed("component", "cell")
 
 
-def with_blocks(members: DataFrame, together: int) -> DataFrame:
-    """Add ``blocks``, the number of parts that a cell is joined in; ``members`` has cell and n.
+def with_blocks(members: DataFrame, together: int, most: int | None = None) -> DataFrame:
+    """Add ``blocks``, the number of parts of at most about ``most`` shingles in a cell; ``members`` has cell and n.
 
     Small cells get a common ``cell``, with about ``together`` shingles, as
     many tiny groups cost more than comparing them.
     """
     blocks = stored(members.groupBy("cell").agg(F.sum("n").alias("size"))
-                    .withColumn("blocks", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int")), "cell-sizes")
+                    .withColumn("blocks", F.ceil(F.col("size") / (most or BLOCK_SHINGLES)).cast("int")), "cell-sizes")
     small = blocks.where("blocks = 1").agg(F.sum("size")).first()[0] or 0
     return (members.join(blocks.drop("size"), "cell")
             .withColumn("cell", F.expr(f"IF(blocks = 1, pmod(xxhash64(cell), {small // together + 1}), cell)")))
@@ -179,10 +179,12 @@ def block_pairs(sets: DataFrame) -> DataFrame:
 
 
 def beside_texts(rows: DataFrame) -> DataFrame:
-    """``rows``, stored, marked to be sent to the texts they are joined with, if they are few enough.
+    """``rows``, stored, marked to be sent to the texts they are joined with, if they are small enough.
 
-    Texts are by far the larger side, and this spares moving them.  Beyond
-    ``BROADCAST_ROWS`` both sides are shuffled.
+    Texts are by far the larger side, and this spares moving them.  Where the
+    rows written out as JSON, which takes more room than they do in memory,
+    exceed ``BROADCAST_BYTES``, both sides are shuffled.
     """
     rows = stored(rows, "beside-texts")
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    size = rows.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows

@@ -7,19 +7,23 @@ of their first shingles, in one order for all texts.  What such agreements
 connect is a cell; no link leaves it.
 
 Inside a cell, pivots take in the documents within the link distance of them
-(their regions).  Two linked documents in different regions are each within
-twice that distance of the other's pivot, by the triangle inequality; only
-documents in such a window are compared with others.  Cells that are too large
-for one task are joined in blocks, every two blocks once.
+(their regions).  A document that is linked to one in a region, but stands
+outside of it, is within twice that distance of the pivot, by the triangle
+inequality; only documents in such a window are compared with the region.
+
+Cells that one task can hold are joined there.  Larger ones are dealt to their
+pivots' regions by many tasks, with copies of the documents in each window;
+what no region takes in is a smaller cell, which is handled in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.cells import (
@@ -31,6 +35,9 @@ from landfall.sources.scratch import stored
 
 
 SHINGLES_TOGETHER = 200_000  # of small cells in one group
+REGION_SHINGLES = 250_000  # of a cell or a region in one task, 8 bytes each
+PIVOTS = 32  # of a large cell, at a time
+PIVOT_TURNS = 4  # what is left of a cell then is joined in blocks, every two once
 
 
 def region_links(sets: list[np.ndarray]) -> np.ndarray:
@@ -104,17 +111,133 @@ def _links(texts: DataFrame, members: DataFrame) -> DataFrame:
                     names=["cell", "node", "blocks", "shingles"])
         give_back()
 
-    def join_region(group: pa.Table) -> pa.Table:
-        nodes = group.column("node").to_numpy()
-        roots = region_links([np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in group.column("shingles")])
-        linked = nodes[roots] != nodes
-        give_back()
-        return pa.table({"a": nodes[roots[linked]], "b": nodes[linked]})
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        return (texts.join(beside_texts(wanted), "id").select("cell", "node", "blocks", "text")
+                .mapInArrow(read, "cell long, node long, blocks int, shingles binary").where("shingles IS NOT NULL"))
+
+    wanted = stored(with_blocks(members, SHINGLES_TOGETHER, REGION_SHINGLES).select("id", "cell", "node", "blocks"),
+                    "cell-members")
+    links = sets_of(wanted.where("blocks = 1")).groupBy("cell").applyInArrow(_join_region, "a long, b long")
+    large = wanted.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    # Rows that share an id and a text bring the same set.
+    large_sets = stored(sets_of(large).drop("blocks").dropDuplicates(["node"]), "large-cells")
+    return links.unionByName(_links_of_large_cells(large_sets))
+
+
+def _join_region(group: pa.Table) -> pa.Table:
+    nodes = group.column("node").to_numpy()
+    roots = region_links([np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in group.column("shingles")])
+    linked = nodes[roots] != nodes
+    give_back()
+    return pa.table({"a": nodes[roots[linked]], "b": nodes[linked]})
+
+
+def _links_of_large_cells(sets: DataFrame) -> DataFrame:
+    """Links (a, b) in cells that are too large for one task; ``sets`` has cell, node and shingles, and is stored."""
+    size = F.expr("length(shingles) div 8")
+    links, joined_whole = [], []
+    for turn in range(PIVOT_TURNS + 1):
+        cells = stored(sets.groupBy("cell").agg(
+            F.ceil(F.sum(size) / REGION_SHINGLES).cast("int").alias("blocks"),
+            F.greatest(F.lit(1), F.least(F.lit(PIVOTS), F.floor(REGION_SHINGLES / F.max(size)))).alias("pivots")),
+            "large-cell-sizes")
+        sets = sets.join(cells, "cell")
+        if turn == PIVOT_TURNS or cells.where("blocks > 1").isEmpty():
+            joined_whole.append(sets.drop("pivots"))
+            break
+        joined_whole.append(sets.where("blocks = 1").drop("pivots"))
+        placed = stored(_placed_in_regions(sets.where("blocks > 1"), turn), "regions")
+        links.append(placed.where("inside AND region <> node").select(F.col("region").alias("a"), F.col("node").alias("b")))
+        links.append(_links_into_regions(placed, size))
+        sets = placed.where("region IS NULL").select("cell", "node", "shingles")
+    for rest in joined_whole:
+        links.append(block_pairs(rest).groupBy("cell", "i", "j").applyInArrow(_join_region, "a long, b long"))
+    return reduce(DataFrame.unionByName, links)
+
+
+def _placed_in_regions(sets: DataFrame, turn: int) -> DataFrame:
+    """Deal sets to the regions of some pivots of their cell.
+
+    ``region`` is the pivot's name and ``inside`` tells the region's own sets
+    from those in its window.  Sets that no region takes in have another row
+    with a null region.
+    """
+    chosen = stored(sets.groupBy("cell", F.expr(f"pmod(xxhash64(node, {turn}), pivots)").alias("pick"))
+                    .agg(F.min("node").alias("node")).select("node"), "pivots")
+    pivots = (sets.join(chosen, "node")
+              .select(F.col("cell").alias("cell"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("part"),
+                      F.col("node").alias("node"), F.col("shingles").alias("shingles")))
+    parts = sets.select("cell", F.expr("cast(pmod(xxhash64(node), blocks) as int)").alias("part"), "node", "shingles")
+    return (parts.groupBy("cell", "part").cogroup(pivots.groupBy("cell", "part"))
+            .applyInArrow(_place, "cell long, region long, inside boolean, node long, shingles binary"))
+
+
+def _place(sets: pa.Table, pivots: pa.Table) -> pa.Table:
+    names, centres = _separate(pivots)
+    rows = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in sets.column("shingles")]
+    percent = _similar_percent(rows, centres)
+    inside = percent >= MIN_PERCENT  # true for one pivot at most, as they are far apart
+    window = (percent >= 2 * MIN_PERCENT - 100) & ~inside
+    row, pivot = np.nonzero(inside | window)
+    alone = np.flatnonzero(~inside.any(axis=1))
+    taken = sets.select(["cell", "node", "shingles"]).take(pa.array(np.concatenate([row, alone])))
+    found = pa.table({
+        "cell": taken.column("cell"),
+        "region": pa.array([*names[pivot].tolist(), *[None] * len(alone)], type=pa.int64()),
+        "inside": pa.array(np.concatenate([inside[row, pivot], np.zeros(len(alone), dtype=bool)])),
+        "node": taken.column("node"), "shingles": taken.column("shingles")})
+    give_back()
+    return found
+
+
+def _separate(pivots: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The pivots, without those that are within three times the link distance of one before.
+
+    So no region reaches into another one's window, and copies are made only of
+    sets outside all regions.
+    """
+    names, centres = [], []
+    for row in pivots.select(["node", "shingles"]).sort_by("node").to_pylist():
+        centre = np.frombuffer(row["shingles"], dtype=np.uint64)
+        if not centres or _similar_percent([centre], centres).max() < 3 * MIN_PERCENT - 200:
+            names.append(row["node"])
+            centres.append(centre)
+    return np.array(names, dtype=np.int64), centres
+
+
+def _similar_percent(sets: list[np.ndarray], centres: list[np.ndarray]) -> np.ndarray:
+    """The Jaccard similarity of every set (row) and centre (column), in whole percent, rounded down."""
+    if not sets or not centres:
+        return np.zeros((len(sets), len(centres)), dtype=np.int64)
+    sizes, centre_sizes = (np.array([len(s) for s in group]) for group in (sets, centres))
+    known = np.concatenate(centres)
+    order = np.argsort(known, kind="stable")
+    known, centre = known[order], np.repeat(np.arange(len(centres)), centre_sizes)[order]
+    shingles = np.concatenate(sets)
+    begin = np.searchsorted(known, shingles)
+    times = np.searchsorted(known, shingles, side="right") - begin
+    places = np.repeat(begin - np.cumsum(times) + times, times) + np.arange(times.sum())
+    pairs = np.repeat(np.repeat(np.arange(len(sets)), sizes), times) * len(centres) + centre[places]
+    both = np.bincount(pairs, minlength=len(sets) * len(centres)).reshape(len(sets), len(centres))
+    return 100 * both // (sizes[:, None] + centre_sizes - both)
+
 
-    wanted = beside_texts(with_blocks(members, SHINGLES_TOGETHER).select("id", "cell", "node", "blocks"))
-    sets = (texts.join(wanted, "id").select("cell", "node", "blocks", "text")
-            .mapInArrow(read, "cell long, node long, blocks int, shingles binary").where("shingles IS NOT NULL"))
-    return block_pairs(sets).groupBy("cell", "i", "j").applyInArrow(join_region, "a long, b long")
+def _links_into_regions(placed: DataFrame, size: Column) -> DataFrame:
+    """Links between the sets of each region and those in its window; a region without a window needs no more work."""
+    sides = stored(placed.where("region IS NOT NULL").groupBy("region")
+                   .agg(F.sum(F.when(F.col("inside"), size)).alias("own"), F.sum(F.when(~F.col("inside"), size)).alias("near"))
+                   .where("near > 0")
+                   .select("region", *[F.ceil(F.col(c) / REGION_SHINGLES).cast("int").alias(c) for c in ("own", "near")]),
+                   "region-sizes")
+    # Both sides are dealt to parts, and each part of one meets each part of the other.
+    return (placed.join(sides, "region")
+            .withColumn("part", F.expr("cast(pmod(xxhash64(node), IF(inside, own, near)) as int)"))
+            .withColumn("other", F.explode(F.expr("sequence(0, IF(inside, near, own) - 1)")))
+            .select("region", F.expr("IF(inside, part, other)").alias("i"), F.expr("IF(inside, other, part)").alias("j"),
+                    "node", "shingles")
+            .groupBy("region", "i", "j").applyInArrow(_join_region, "a long, b long"))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

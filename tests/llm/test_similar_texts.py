@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pytest
 
-from landfall.llm import cells, similar_texts
+from landfall.llm import similar_texts
 
 
 def shingles(text):
@@ -63,13 +64,20 @@ def test_regions_are_exact_without_comparing_all_pairs():
                 assert (roots[a] == roots[b]) == (expected[a] == expected[b])
 
 
-def test_blocks_of_a_large_cell_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(cells, "BLOCK_SHINGLES", 200)
-    rows = invented_rows(3, 80)
+@pytest.mark.parametrize("turns", [0, 1, 4])
+def test_regions_of_large_cells_lose_no_link(spark, monkeypatch, turns):
+    monkeypatch.setattr(similar_texts, "REGION_SHINGLES", 300)
+    monkeypatch.setattr(similar_texts, "PIVOT_TURNS", turns)
+    rows = invented_rows(3, 120)
     found = similar_texts.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(tuple(r) for r in found) == plain_groups(rows)
 
 
+def test_similarity_to_pivots():
+    sets = [np.array(s, dtype=np.uint64) for s in ([1, 2, 3, 4], [3, 4, 5], [9])]
+    assert similar_texts._similar_percent(sets, sets[:2]).tolist() == [[100, 40], [40, 100], [0, 0]]
+
+
 def test_repeated_and_null_ids_and_no_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "q r s t u v"), (None, "a b c d e f"), (5, "q r s t u v")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
