@@ -125,24 +125,37 @@ def determinise(nfa: Nfa, start: Iterable[int], finals: dict[int, int], symbols:
     Symbols that no pattern tells apart are handled as one.
     """
     signature: dict[int, list[int]] = {s: [] for s in range(symbols)}
-    for number, edge in enumerate({e for moves in nfa.moves for e, _ in moves if e is not None}):
+    for number, edge in enumerate({e for moves in nfa.moves for e, _ in moves if e is not None and len(e) < symbols}):
         for s in edge:
             signature[s].append(number)
     classes: dict[tuple[int, ...], list[int]] = {}
     for s, key in signature.items():
         classes.setdefault(tuple(key), []).append(s)
-    groups = list(classes.values())
+    groups = {group[0]: group for group in classes.values()}
+    # Per state: what follows any symbol, and what follows only some, by the first symbol of each class.
+    always = [[t for edge, t in moves if edge is not None and len(edge) == symbols] for moves in nfa.moves]
+    some = [[(s, t) for edge, t in moves if edge is not None and len(edge) < symbols for s in edge if s in groups]
+            for moves in nfa.moves]
 
     first = nfa.closure(start)
     known, order, rows = {first: 0}, [first], []
+
+    def number_of(targets: set[int]) -> int:
+        after = nfa.closure(targets)
+        if after not in known:
+            known[after] = len(order)
+            order.append(after)
+        return known[after]
+
     for states in order:
-        row = np.zeros(symbols, dtype=np.int32)
-        for group in groups:
-            after = nfa.closure({t for s in states for edge, t in nfa.moves[s] if edge is not None and group[0] in edge})
-            if after not in known:
-                known[after] = len(order)
-                order.append(after)
-            row[group] = known[after]
+        anyway = {t for s in states for t in always[s]}
+        special: dict[int, set[int]] = {}
+        for s in states:
+            for symbol, target in some[s]:
+                special.setdefault(symbol, set()).add(target)
+        row = np.full(symbols, number_of(anyway) if len(special) < len(groups) else 0, dtype=np.int32)
+        for symbol, targets in special.items():
+            row[groups[symbol]] = number_of(anyway | targets)
         rows.append(row)
     return Dfa(np.array(rows), [frozenset(finals[s] for s in states if s in finals) for states in order])
 
@@ -172,14 +185,17 @@ class StartFinder:
 
     ``add`` holds one function per pattern that adds the pattern's reversed
     automaton behind a state.  The automata are compiled together; reading
-    from the end, the machine accepts exactly where matches begin.
+    from the end, the machine accepts exactly where matches begin.  Merging
+    states that behave alike (``merge``) takes long for long patterns.
     """
 
-    def __init__(self, add: list[Callable[[Nfa, int], int]], symbols: int):
+    def __init__(self, add: list[Callable[[Nfa, int], int]], symbols: int, merge: bool = True):
         nfa = Nfa()
         begin = nfa.state()
         nfa.move(begin, range(symbols), begin)
-        machine = minimise(determinise(nfa, [begin], {build(nfa, begin): k for k, build in enumerate(add)}, symbols))
+        machine = determinise(nfa, [begin], {build(nfa, begin): k for k, build in enumerate(add)}, symbols)
+        if merge:
+            machine = minimise(machine)
         # A state is a list of the states that follow each symbol, with the accepted patterns at its end.
         rows: list[list] = [[] for _ in machine.accepts]
         for row, steps, accepted in zip(rows, machine.step.tolist(), machine.accepts):
@@ -200,11 +216,12 @@ class StartFinder:
         return {pattern: places[::-1] for pattern, places in found.items()}
 
 
-def compiled(add: Callable[[Nfa, int], int], symbols: int) -> Dfa:
+def compiled(add: Callable[[Nfa, int], int], symbols: int, merge: bool = True) -> Dfa:
     """The automaton of one pattern alone, anchored where it is started."""
     nfa = Nfa()
     begin = nfa.state()
-    return minimise(determinise(nfa, [begin], {add(nfa, begin): 0}, symbols))
+    machine = determinise(nfa, [begin], {add(nfa, begin): 0}, symbols)
+    return minimise(machine) if merge else machine
 
 
 def match_ends(dfa: Dfa, sequence: Sequence[int], at: int) -> list[int]:

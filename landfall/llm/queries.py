@@ -45,8 +45,9 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which licences every document names or grants, to keep or leave out text by its terms.
 
-    Phrases count bare mentions; a matched template scores 1, a mention alone
-    one half, neither 0.
+    Phrases count bare mentions.  The score is that of the clearest match: 1
+    for a licence's whole wording or a grant by its name, less for a part of
+    the wording or a mention alone, and 0 for none.
     """
     found = licenses.find_licenses(read_table(spark, folder, "documents").select("doc_id", "text"))
     phrases = F.expr("filter(licenses.matches, m -> m.phrase)")
@@ -58,8 +59,7 @@ def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max("phrases.first_word").alias("last_word"),
         F.expr(labels.format("phrases")).alias("base_labels"),
         F.expr(labels.format("licenses.matches")).alias("labels"),
-        F.expr("CASE WHEN exists(licenses.matches, m -> NOT m.phrase) THEN 1.0D"
-               " WHEN size(phrases) > 0 THEN 0.5D ELSE 0.0D END").alias("score"),
+        F.coalesce(F.array_max("licenses.matches.weight"), F.lit(0.0)).alias("score"),
     )
 
 
