@@ -37,7 +37,7 @@ from landfall.sources.scratch import stored
 SHINGLES_TOGETHER = 200_000  # of small cells in one group
 REGION_SHINGLES = 250_000  # of a cell or a region in one task, 8 bytes each
 PIVOTS = 32  # of a large cell, at a time
-PIVOT_TURNS = 4  # what is left of a cell then is joined in blocks, every two once
+PIVOT_TURNS = 4  # what is left then, or where a turn takes in less than a quarter, is joined in blocks, every two once
 
 
 def region_links(sets: list[np.ndarray]) -> np.ndarray:
@@ -137,16 +137,18 @@ def _join_region(group: pa.Table) -> pa.Table:
 def _links_of_large_cells(sets: DataFrame) -> DataFrame:
     """Links (a, b) in cells that are too large for one task; ``sets`` has cell, node and shingles, and is stored."""
     size = F.expr("length(shingles) div 8")
-    links, joined_whole = [], []
+    links, joined_whole, before = [], [], None
     for turn in range(PIVOT_TURNS + 1):
         cells = stored(sets.groupBy("cell").agg(
             F.ceil(F.sum(size) / REGION_SHINGLES).cast("int").alias("blocks"),
             F.greatest(F.lit(1), F.least(F.lit(PIVOTS), F.floor(REGION_SHINGLES / F.max(size)))).alias("pivots")),
             "large-cell-sizes")
         sets = sets.join(cells, "cell")
-        if turn == PIVOT_TURNS or cells.where("blocks > 1").isEmpty():
+        crowded = cells.where("blocks > 1").agg(F.sum("blocks")).first()[0] or 0
+        if turn == PIVOT_TURNS or not crowded or before and 4 * crowded > 3 * before:
             joined_whole.append(sets.drop("pivots"))
             break
+        before = crowded
         joined_whole.append(sets.where("blocks = 1").drop("pivots"))
         placed = stored(_placed_in_regions(sets.where("blocks > 1"), turn), "regions")
         links.append(placed.where("inside AND region <> node").select(F.col("region").alias("a"), F.col("node").alias("b")))
