@@ -2,6 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from landfall.functions.keys import join_on_hot_key
 from landfall.functions.metrics import double_text, json_string_array, pct
 from landfall.functions.parse import parse_double, parse_long, parse_timestamp
 from landfall.functions.text import WHITESPACE, clean_text, strip_ws
@@ -92,3 +93,11 @@ def test_shape_checks_match_the_patterns(spark):
               f"CASE WHEN {S.integer_shape('v')} THEN try_cast(v AS BIGINT) END")]
     for a, b in pairs:
         assert df.where(f"NOT (({a}) <=> ({b}))").count() == 0, b
+
+
+def test_hot_key_join_never_collects_the_repeated_side(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, r int")
+    sides = spark.createDataFrame([("a", "x"), ("c", "y")], "k string, v string")
+    joined = join_on_hot_key(rows, sides, "k", "r", "left")
+    assert sorted((r["r"], r["v"]) for r in joined.collect()) == [(1, "x"), (2, "x"), (3, None), (4, None)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
