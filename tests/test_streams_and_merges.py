@@ -73,6 +73,15 @@ def test_an_earlier_day_that_arrives_late_moves_the_order(spark, scratch):
     assert got == {1: 1, 3: 3}
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    src, ckpt, out = (os.path.join(scratch, x) for x in ("src", "ckpt", "out"))
+    for i in range(4):
+        _land(spark, src, i, [(f"a{i}", "created", "2022-01-03 10:00:00"), ("b", "created", f"2022-01-0{i + 1} 10:00:00")])
+    streams.run_daily_orders(spark, src + "/*", ckpt, out)
+    assert len([name for name in os.listdir(out) if name.startswith("batch_id=")]) == 1
+    assert {r["purchase_date"].day: r["order_count"] for r in streams.daily_orders_result(spark, out).collect()} == {1: 1, 3: 4}
+
+
 def test_stream_equals_batch_on_every_day(spark, odd, scratch):
     src, ckpt, out = (os.path.join(scratch, x) for x in ("src", "ckpt", "out"))
     before = spark.conf.get(streams.STATE_STORE, None)
