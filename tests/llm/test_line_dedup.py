@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from landfall.llm import line_dedup
+from landfall.llm import cells, line_dedup
 
 
 def tokens(line):
@@ -76,3 +77,24 @@ def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = sorted((r.doc_id, r.text) for r in line_dedup.without_repeats(docs).collect())
     assert found == [(1, "known line"), (2, "another line\ny"), (2, "x")]
+
+
+def test_large_joins_move_only_texts_that_have_a_row(spark, monkeypatch):
+    monkeypatch.setattr(cells, "BROADCAST_BYTES", 0)
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(40)] + [(3, "again"), (None, "no id")], "id long, text string")
+    rows = spark.createDataFrame([(3, "x"), (7, "y"), (99, "z")], "key long, v string")
+    plain = F.col("id") == F.col("key")
+    for how in ("inner", "left", "left_anti"):
+        joined = cells.join_texts(texts, rows, {"key": F.col("id")}, how)
+        assert sorted(map(str, joined.collect())) == sorted(map(str, texts.join(rows, plain, how).collect()))
+    met = cells._among([F.col("key")], rows)(F.pmod(F.xxhash64("id"), F.lit(cells.MARKS)))
+    assert sorted(r["id"] for r in texts.where(met).collect()) == [3, 3, 7]
+
+
+def test_lines_go_alike_however_many_repeat(spark, monkeypatch):
+    line = "these eight words stand in more than one"
+    docs = spark.createDataFrame([(1, f"{line}\nfirst"), (2, f"second\n{line}"), (3, f"{line} text\nthird"), (4, None), (None, line)],
+                                 "doc_id long, text string")
+    small = sorted(map(str, line_dedup.without_repeats(docs).collect()))
+    monkeypatch.setattr(cells, "BROADCAST_BYTES", 0)
+    assert sorted(map(str, line_dedup.without_repeats(docs).collect())) == small
