@@ -27,7 +27,7 @@ from landfall.functions.keys import days_between, haversine_km, join_on_hot_key,
 from landfall.functions.text import strip_ws
 from landfall.operators.geo import _centres
 from landfall.operators.orders import distinct_lines, distinct_orders
-from landfall.sources.scratch import work_path
+from landfall.sources.scratch import stored, work_path
 
 TRAIN_DIGITS = "0123456789ab"
 TEXT_FEATURES = 1 << 16
@@ -137,6 +137,7 @@ def late_delivery_features(orders: DataFrame, buyers: DataFrame, lines: DataFram
 
 
 def late_delivery_risk(features: DataFrame) -> DataFrame:
+    features = stored(features, "late-delivery-features")  # fitting reads them several times
     cats = ["buyer_state", "seller_state", "category"]
     nums = ["log_basket", "log_freight", "log_weight", "items", "promised_days", "distance_km", "weekday",
             "month", "same_state"]
