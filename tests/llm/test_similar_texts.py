@@ -2,8 +2,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from landfall.llm import similar_texts
+from landfall.llm import cells, similar_texts
 
 
 def shingles(text):
@@ -84,3 +85,14 @@ def test_repeated_and_null_ids_and_no_rows(spark):
     found = sorted(((r.doc_id or 0, r.n_shingles, r.component_id) for r in similar_texts.similar_groups(docs).collect()))
     assert found == [(0, 2, None), (1, 2, 1), (1, 2, 1), (1, 2, 1), (5, 2, 1)]
     assert similar_texts.similar_groups(docs.limit(0)).count() == 0
+
+
+def test_only_shingles_of_several_texts_are_sent_with_their_sets(spark):
+    own = [" ".join(f"t{k}w{i}" for i in range(60)) for k in range(40)]  # invented words
+    near = own[0].replace("t0w59", "changed")
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate([*own, *own, near])], "doc_id long, text string").repartition(4)
+    sent = cells._leading_shingles(docs, by_line=False)
+    total = 41 * int(cells.leading(np.array([56]))[0])
+    shared = sent.groupBy("shingle").agg(F.count_distinct("node").alias("nodes")).where("nodes > 1").count()
+    assert shared >= 7 and sent.distinct().count() < total // 4
+    assert cells.find_cells(docs).count() == 2
