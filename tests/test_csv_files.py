@@ -1,3 +1,4 @@
+from landfall.sources import csv
 from landfall.sources.csv import read_header, read_landed_csv, write_csv, write_csv_file
 from landfall.sources.files import list_entries
 
@@ -21,3 +22,27 @@ def test_one_file_is_written_by_many_tasks(spark, scratch):
 def test_a_table_without_rows_is_a_header(spark, scratch):
     path = write_csv_file(spark.createDataFrame([], "a long, b string"), scratch, "none.csv")
     assert open(path).read() == "a,b\n"
+
+
+def test_large_files_with_line_breaks_are_parsed_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "WHOLE_BYTES", 0)
+    # Invented records: values over several lines, doubled quotes, commas, empty lines in and between records.
+    rows = [f'{i},plain {i},x\n' if i % 3 else f'{i},"two ""{i}"",\n\nlines\r\n{"é" * (i % 50)}",""\n' + "\n" * (i % 2)
+            for i in range(2000)]
+    text = 'a,"b\nc",d\n' + "".join(rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        for name, content, tasks in (("unix", text, 5), ("dos", text.replace("\r", "").replace("\n", "\r\n"), 5),
+                                     ("stray", text + '5,6" wide,7\n8,9,"two\nlines"\n9,9" wide,9\n', 1)):
+            path = f"{scratch}/{name}.csv"
+            with open(path, "w", encoding="utf-8", newline="") as out:
+                out.write(content)
+            header = read_header(spark, path)
+            whole = csv.csv_reader(spark).schema(", ".join(f"`{c}` string" for c in header)).csv(path).collect()
+            found = csv.read_in_file_order(spark, path, True, header)
+            assert [r[2:] for r in sorted(found.collect(), key=lambda r: r[csv.ORD_COL])] == [tuple(r) for r in whole], name
+            assert len(whole) >= 2000 and found.rdd.getNumPartitions() >= tasks
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
