@@ -3,7 +3,7 @@
 Snapshots carry no row numbers, so a landed row is paired with the stored row
 that has the content it should have become: its trimmed and parsed values, as
 two 64-bit hashes over all columns.  Repeated rows share a content and count
-each time.  Both sides are counted per content before they meet.
+each time.  Both sides meet as one row per content, with one character per rule.
 """
 
 from __future__ import annotations
@@ -39,28 +39,39 @@ def checks_before_and_after(landed: DataFrame, stored: DataFrame, table: C.Table
     rules = [r for r in rules if r not in absent]
     columns = [c for c in landed.columns if c not in C.LINEAGE_COLUMNS]
     day = dt.datetime(2000, 1, 1)  # lineage isn't compared
-    before = [F.struct(F.expr(rule_tests(r, landed.schema)[0]).alias("fails"), _has_value(r, landed).alias("held")) for r in rules]
-    plan = plan_clean(landed.withColumn("__tests", F.array(*before)), table, day.date(), day)
-    raw = plan.frame.select("__tests", _content(columns).alias("content"))
-    raw = raw.groupBy("content").agg(*[F.count_if(F.col("__tests")[i][flag]).alias(f"{flag}_{i}")
-                                       for i in range(len(rules)) for flag in ("fails", "held")])
-    tests = [rule_tests(r, stored.schema) for r in rules]
-    now = stored.select(_content(columns).alias("content"), *[
-        c for i, (r, (fails, counts)) in enumerate(zip(rules, tests))
-        for c in (F.expr(fails).alias(f"bad_{i}"), F.expr(counts).alias(f"counts_{i}"), (~_has_value(r, stored)).alias(f"empty_{i}"))])
-    now = now.groupBy("content").agg(F.count("*").alias("rows"), *[F.first(c).alias(c) for c in now.columns[1:]])
-    both = raw.join(now, "content", "full")
-    sums = []
-    for i in range(len(rules)):
-        sums += [F.sum(f"fails_{i}"), F.sum(F.expr(f"IF(bad_{i}, rows, 0)")), F.sum(F.expr(f"IF(counts_{i}, rows, 0)")),
-                 F.sum(F.expr(f"IF(empty_{i}, held_{i}, 0)")), F.sum(F.expr(f"IF(NOT empty_{i} AND NOT bad_{i}, fails_{i}, 0)"))]
-    named = [F.coalesce(s, F.lit(0)).cast("bigint").alias(f"n{k}") for k, s in enumerate(sums)]
+    # Binary, as cleaning leaves that alone.
+    tests = _flags([(F.expr(rule_tests(r, landed.schema)[0]), _has_value(r, landed)) for r in rules]).cast("binary")
+    plan = plan_clean(landed.withColumn("__tests", tests), table, day.date(), day)
+    raw = (plan.frame.select(_content(columns).alias("content"), F.col("__tests").cast("string").alias("landed"))
+           .groupBy("content", "landed").agg(F.count("*").alias("rows")))
+    tests = [(F.expr(rule_tests(r, stored.schema)[0]), ~_has_value(r, stored)) for r in rules]
+    now = stored.select(_content(columns).alias("content"), _flags(tests).alias("stored")).distinct()  # one per content
+    sums, totals = [], []
+    for i, r in enumerate(rules, 1):
+        fails, held = f"substr(landed, {i}, 1) IN ('1', '3')", f"substr(landed, {i}, 1) IN ('2', '3')"
+        empty, passes = f"substr(stored, {i}, 1) IN ('2', '3')", f"substr(stored, {i}, 1) = '0'"
+        sums += [F.sum(F.expr(f"IF({c}, rows, 0)")) for c in (fails, f"{held} AND {empty}", f"{fails} AND {passes}")]
+        totals += [F.count_if(F.expr(c)) for c in rule_tests(r, stored.schema)]
+    one = (raw.join(now, "content", "left").agg(*_named("r", sums))
+           .crossJoin(stored.agg(*_named("s", totals))))  # two one-row aggregates
+    counted = [[F.col(c) for c in (f"r{3 * i}", f"s{2 * i}", f"s{2 * i + 1}", f"r{3 * i + 1}", f"r{3 * i + 2}")]
+               for i in range(len(rules))]
     rows = [F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(table.file_name).alias("source_file"), F.lit(r.column).alias("column_name"),
                      F.lit(r.kind).alias("rule_type"), F.lit(r.severity).alias("severity"),
                      *counts) for r, counts in
-            [(r, [F.col(f"n{len(COUNTS) * i + k}").alias(c) for k, c in enumerate(COUNTS)]) for i, r in enumerate(rules)]
+            [(r, [n.alias(c) for c, n in zip(COUNTS, numbers)]) for r, numbers in zip(rules, counted)]
             + [(r, [F.lit(n).cast("bigint").alias(c) for c, n in zip(COUNTS, (1, 1, 1, 0, 0))]) for r in absent]]
-    return both.agg(*named).select(F.inline(F.array(*rows)))
+    return one.select(F.inline(F.array(*rows)))
+
+
+def _flags(pairs) -> F.Column:
+    """One character per pair of conditions: 1 where the first holds, 2 where the second does, 3 where both do."""
+    return F.concat(F.lit(""), *[(F.when(a, 1).otherwise(0) + F.when(b, 2).otherwise(0)).cast("string") for a, b in pairs])
+
+
+def _named(prefix: str, sums) -> list[F.Column]:
+    """The sums as whole numbers; with none, a count, as an aggregate needs one."""
+    return [F.coalesce(s, F.lit(0)).cast("bigint").alias(f"{prefix}{k}") for k, s in enumerate(sums or [F.count("*")])]
 
 
 def _has_value(rule: C.Rule, df: DataFrame) -> F.Column:
