@@ -46,3 +46,22 @@ def test_large_files_with_line_breaks_are_parsed_by_many_tasks(spark, scratch, m
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_files_are_searched_for_line_breaks_once_until_they_change(spark, scratch):
+    paths = [f"{scratch}/{name}.csv" for name in ("flat", "broken")]
+    for path, text in zip(paths, ("a\n1\n", 'a\n"1\n2"\n')):
+        with open(path, "w") as out:
+            out.write(text)
+    spark.sparkContext.setJobGroup("searches", "")
+    try:
+        assert [csv.names_spanning_lines(spark, paths) for _ in range(3)] == [{"broken.csv"}] * 3
+        first = len(spark.sparkContext.statusTracker().getJobIdsForGroup("searches"))
+        assert csv.names_spanning_lines(spark, paths[1:]) == {"broken.csv"}
+        assert csv.names_spanning_lines(spark, paths[:1]) == set()
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("searches")) == first <= 2
+        with open(paths[0], "w") as out:
+            out.write('a\n"1\n2\n3"\n')
+        assert csv.names_spanning_lines(spark, paths) == {"flat.csv", "broken.csv"}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
