@@ -89,6 +89,7 @@ def test_shape_checks_match_the_patterns(spark):
     pairs = [(f"{full(ISO_TIMESTAMP)}", S.iso_shape("v")),
              (f"CASE WHEN {full(NUMBER)} THEN try_cast(v AS DOUBLE) END",
               f"CASE WHEN {S.number_shape('v')} THEN try_cast(v AS DOUBLE) END"),
+             (f"CASE WHEN {full(NUMBER)} THEN try_cast(v AS DOUBLE) END", S.parse_double_text("v")),
              (f"CASE WHEN {full(INTEGER)} THEN try_cast(v AS BIGINT) END",
               f"CASE WHEN {S.integer_shape('v')} THEN try_cast(v AS BIGINT) END")]
     for a, b in pairs:

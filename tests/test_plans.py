@@ -32,6 +32,13 @@ def test_cleaning_has_no_shuffle(spark, sf0001):
     assert "Exchange" not in text and "PythonUDF" not in text and "ArrowEvalPython" not in text
 
 
+def test_cleaning_parses_a_number_once_for_its_value_and_once_for_the_count(spark):
+    points = spark.createDataFrame([("1", "2.5", "x", "a", "b")], "geolocation_zip_code_prefix string, geolocation_lat string,"
+                                   " geolocation_lng string, geolocation_city string, geolocation_state string")
+    frame, _, _, _ = clean_ops.observed_clean(points, C.MARKETPLACE.table("geo_points"), dt.date(2024, 1, 1), TS, "parse_once")
+    assert frame._jdf.queryExecution().optimizedPlan().toString().count(" as double)") == 4
+
+
 def test_profile_limits_top_values_per_task(spark, sf0001, scratch):
     landing = stage_tables(spark, sf0001, os.path.join(scratch, "landing"), ("merchants", "buyers"))
     text = intake.profile_frames(spark, landing, TS)._jdf.queryExecution().sparkPlan().toString()
