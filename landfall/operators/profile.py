row_count_diff: numbers with one spelling are not grouped twice

Symptom: row_count_diff, which starts with an intake run, shuffles about four bytes for each byte of stored input. All of it comes from the column profile, and it grows with every distinct number in the files.
Evidence: the profile groups all cells by text, then groups every number column again, twice, so that 1 and 1.0 count as one number. With 0.10 GB of tables, 176 of 411 MB shuffled were this second grouping.
Fix: the pass that infers column types also tells whether each number is spelled as Spark prints it. Such columns have one text per number and are left as they are; only columns with other spellings, such as 01 or 1.50, are grouped again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2064 -> 1849 s, shuffle 4.07 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 28.74 -> 25.39 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 9522 -> 7345 s, shuffle 24.23 -> 13.71 GB, spill 0.00 -> 0.00 GB, read 173.30 -> 153.29 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2077 -> 1630 s, shuffle 4.06 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 28.65 -> 25.30 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 638 -> 403 MB.

@@ -7,10 +7,10 @@ Plan, per table:
    into one long, so ``min(first)`` stays a hash aggregate.
 2. Group by ``(column, value)``: a map-side partial aggregate collapses repeats
    before the shuffle, so a value holding a third of the rows costs one row per
-   task.  This is the only data-sized shuffle.
+   task.
 3. For landed text, infer each column's type from its distinct texts (one row
    per column reaches the driver) and merge texts of one value: ``1`` and
-   ``1.0`` are one number.
+   ``1.0`` are one number.  Columns with one text per value are left as they are.
 4. Count distinct keys per column and keep the five with the earliest first
    appearance; ``row_number() <= 5`` is planned with a partial per-task limit.
 
@@ -157,38 +157,61 @@ def _text_type(rows: int, nulls: int, values: int, all_int: bool, all_num: bool,
     return "str"
 
 
-def infer_text_types(texts: DataFrame) -> dict[int, str]:
-    """Inferred type per column position, from the columns' distinct texts.
+def _number_key(number: str) -> str:
+    """One text per double, as SQL; -0.0 joins 0.0."""
+    return f"CAST(CASE WHEN {number} = 0 THEN 0.0D ELSE {number} END AS STRING)"
+
+
+def infer_text_types(texts: DataFrame) -> tuple[dict[int, str], set[int]]:
+    """Inferred type per column position, and the positions where one value may have several texts.
 
     ``texts`` has pos, value and cnt.  One row per column reaches the driver.
+    A number column whose texts are all spelled as Spark prints their values
+    has one text per value.
     """
     v = "value"
     bools = S.in_list(TRUE_TEXT + FALSE_TEXT)
-    facts = texts.groupBy("pos").agg(
+    parsed = (texts.select("pos", v, "cnt", F.expr(f"CASE WHEN {S.number_shape(v)} THEN try_cast({v} AS DOUBLE) END").alias("number"))
+              .select("*", F.expr(f"CASE WHEN number IS NOT NULL AND {S.integer_shape(v)} THEN try_cast({v} AS BIGINT) END").alias("whole")))
+
+    def all_texts(test: str) -> Column:
+        return F.expr(f"coalesce(bool_and(CASE WHEN {v} IS NOT NULL THEN {test} END), true)")
+
+    facts = parsed.groupBy("pos").agg(
         F.sum("cnt").alias("rows"),
         F.coalesce(F.sum(F.when(F.col(v).isNull(), F.col("cnt"))), F.lit(0)).alias("nulls"),
         F.count(v).alias("values"),
-        F.expr(f"coalesce(bool_and(CASE WHEN {v} IS NOT NULL THEN {S.is_integer_text(v)} END), true)").alias("all_int"),
-        F.expr(f"coalesce(bool_and(CASE WHEN {v} IS NOT NULL THEN {S.is_number(v)} END), true)").alias("all_num"),
-        F.expr(f"coalesce(bool_and(CASE WHEN {v} IS NOT NULL THEN {v} IN ({bools}) END), true)").alias("all_bool"),
-    )
-    return {r["pos"]: _text_type(r["rows"], r["nulls"], r["values"], r["all_int"], r["all_num"], r["all_bool"])
-            for r in facts.collect()}
-
-
-def _typed_values(texts: DataFrame, types: dict[int, str]) -> DataFrame:
-    """Distinct typed values (pos, key, cnt, first): texts of one number or truth value become one."""
-    def of(*dtypes: str) -> list[int]:
-        return [p for p, t in types.items() if t in dtypes]
+        all_texts("whole IS NOT NULL").alias("all_int"),
+        all_texts("number IS NOT NULL").alias("all_num"),
+        all_texts(f"{v} IN ({bools})").alias("all_bool"),
+        all_texts(f"{v} <=> CAST(whole AS STRING)").alias("plain_int"),
+        all_texts(f"{v} <=> {_number_key('number')}").alias("plain_num"),
+    ).collect()
+    types = {r["pos"]: _text_type(r["rows"], r["nulls"], r["values"], r["all_int"], r["all_num"], r["all_bool"]) for r in facts}
+    plain = {"int64": "plain_int", "float64": "plain_num"}
+    respelled = {r["pos"] for r in facts if (t := types[r["pos"]]) == "bool" or t in plain and not r[plain[t]]}
+    return types, respelled
+
+
+def _typed_values(texts: DataFrame, types: dict[int, str], respelled: set[int]) -> DataFrame:
+    """Distinct typed values (pos, key, cnt, first): texts of one number or truth value become one.
+
+    Only the ``respelled`` columns are grouped anew.
+    """
+    def of(dtype: str) -> list[int]:
+        return [p for p in respelled if types[p] == dtype]
 
     number = "try_cast(value AS DOUBLE)"  # every value of such a column was found to be a plain number
     key = (F.when(F.col("pos").isin(of("int64")), F.expr("CAST(try_cast(value AS BIGINT) AS STRING)"))
-           .when(F.col("pos").isin(of("float64")), F.expr(f"CAST(CASE WHEN {number} = 0 THEN 0.0D ELSE {number} END AS STRING)"))
+           .when(F.col("pos").isin(of("float64")), F.expr(_number_key(number)))
            .otherwise(F.expr(f"CASE WHEN value IN ({S.in_list(TRUE_TEXT)}) THEN 'True' WHEN value IS NOT NULL THEN 'False' END")))
-    typed = F.col("pos").isin(of("int64", "float64", "bool"))
-    merged = (texts.where(typed).select("pos", key.alias("key"), "cnt", "first")
+    as_read = texts.withColumnRenamed("value", "key")
+    if not respelled:
+        return as_read
+    anew = F.col("pos").isin(sorted(respelled))
+    merged = (texts.where(anew).select("pos", key.alias("key"), "cnt", "first")
               .groupBy("pos", "key").agg(F.sum("cnt").alias("cnt"), F.min("first").alias("first")))
-    return texts.where(~typed).select("pos", F.col("value").alias("key"), "cnt", "first").unionByName(merged)
+    return as_read.where(~anew).unionByName(merged)
 
 
 def profile_text_tables(inputs: list[ProfileInput], profiled_at: dt.datetime) -> DataFrame:
@@ -204,9 +227,9 @@ def profile_text_tables(inputs: list[ProfileInput], profiled_at: dt.datetime) ->
     long, columns = _cells(inputs, lambda df, names, start: [F.col(f"`{n}`") for n in names])
     texts = stored(long.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("cnt"), F.min("first").alias("first")),
                    "column-texts")
-    types = infer_text_types(texts)
+    types, respelled = infer_text_types(texts)
     floats = [p for p, t in types.items() if t == "float64"]
-    typed = _typed_values(texts, types).withColumn(
+    typed = _typed_values(texts, types, respelled).withColumn(
         "sample", F.when(F.col("pos").isin(*floats), double_text(F.col("key").cast("double")))
         .otherwise(F.col("key")) if floats else F.col("key"))
     spark = inputs[0].frame.sparkSession
