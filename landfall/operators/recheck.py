quality_checks_on_cleaned: only rows changed by cleaning are looked up

Symptom: quality_checks_on_cleaned shuffles every landed and every stored row of seven tables twice, to pair them, so its shuffle grows with all rows although cleaning changes few.
Evidence: in Spark's event log of the checks alone, after the intake run, 108 MB were shuffled with 0.10 GB of tables and 433 MB with 0.56 GB.
Fix: a row adds to the nulled or fixed cells only if cleaning changed the outcome of one of its rules, which its cleaned values tell. Rows without such a cell are counted by outcome where they are read. The others are stored, and only they are looked up in the snapshot, by a broadcast join where Spark finds them small enough. Tables are checked concurrently.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2546 -> 2106 s, shuffle 5.12 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 29.19 -> 25.60 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 11182 -> 8385 s, shuffle 30.70 -> 13.72 GB, spill 0.00 -> 0.00 GB, read 176.22 -> 154.39 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2778 -> 2298 s, shuffle 5.11 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 29.13 -> 25.49 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 638 -> 403 MB.

@@ -3,7 +3,9 @@
 Snapshots carry no row numbers, so a landed row is paired with the stored row
 that has the content it should have become: its trimmed and parsed values, as
 two 64-bit hashes over all columns.  Repeated rows share a content and count
-each time.  Both sides meet as one row per content, with one character per rule.
+each time.  Equal contents pass the same rules, so only landed rows with a cell
+that cleaning nulled or fixed are looked up; all others are counted by their
+outcome, with one character per rule.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from landfall import contracts as C
 from landfall.functions import sqltext as S
 from landfall.operators.clean import plan_clean
 from landfall.operators.quality import rule_tests
+from landfall.sources import scratch
 
 COUNTS = ("raw_failed_count", "failed_count", "total_count", "nulled_count", "fixed_count")
 
@@ -41,20 +44,29 @@ def checks_before_and_after(landed: DataFrame, stored: DataFrame, table: C.Table
     day = dt.datetime(2000, 1, 1)  # lineage isn't compared
     # Binary, as cleaning leaves that alone.
     tests = _flags([(F.expr(rule_tests(r, landed.schema)[0]), _has_value(r, landed)) for r in rules]).cast("binary")
-    plan = plan_clean(landed.withColumn("__tests", tests), table, day.date(), day)
-    raw = (plan.frame.select(_content(columns).alias("content"), F.col("__tests").cast("string").alias("landed"))
-           .groupBy("content", "landed").agg(F.count("*").alias("rows")))
-    tests = [(F.expr(rule_tests(r, stored.schema)[0]), ~_has_value(r, stored)) for r in rules]
-    now = stored.select(_content(columns).alias("content"), _flags(tests).alias("stored")).distinct()  # one per content
-    sums, totals = [], []
+    cleaned = plan_clean(landed.withColumn("__tests", tests), table, day.date(), day).frame
+    after = _flags([(F.expr(rule_tests(r, cleaned.schema)[0]), ~_has_value(r, cleaned)) for r in rules])
+    failed, changed, totals = [], [], []
     for i, r in enumerate(rules, 1):
         fails, held = f"substr(landed, {i}, 1) IN ('1', '3')", f"substr(landed, {i}, 1) IN ('2', '3')"
-        empty, passes = f"substr(stored, {i}, 1) IN ('2', '3')", f"substr(stored, {i}, 1) = '0'"
-        sums += [F.sum(F.expr(f"IF({c}, rows, 0)")) for c in (fails, f"{held} AND {empty}", f"{fails} AND {passes}")]
+        empty, passes = f"substr(cleaned, {i}, 1) IN ('2', '3')", f"substr(cleaned, {i}, 1) = '0'"
+        failed.append(fails)
+        changed += [f"{held} AND {empty}", f"{fails} AND {passes}"]
         totals += [F.count_if(F.expr(c)) for c in rule_tests(r, stored.schema)]
-    one = (raw.join(now, "content", "left").agg(*_named("r", sums))
-           .crossJoin(stored.agg(*_named("s", totals))))  # two one-row aggregates
-    counted = [[F.col(c) for c in (f"r{3 * i}", f"s{2 * i}", f"s{2 * i + 1}", f"r{3 * i + 1}", f"r{3 * i + 2}")]
+    # Rows without a nulled or fixed cell need no content, which leaves one row for each of their outcomes.
+    outcomes = scratch.stored(
+        cleaned.select(_content(columns).alias("content"), F.col("__tests").cast("string").alias("landed"), after.alias("cleaned"))
+        .select(F.expr(f"CASE WHEN {' OR '.join(changed) or 'false'} THEN content END").alias("content"), "landed", "cleaned")
+        .groupBy("content", "landed", "cleaned").agg(F.count("*").alias("rows")), "rule-outcomes")
+    in_snapshot = stored.select(_content(columns).alias("content")).join(outcomes, "content").distinct()
+
+    def cells(tests: list[str]) -> list[F.Column]:
+        return [F.sum(F.expr(f"IF({test}, rows, 0)")) for test in tests]
+
+    one = (outcomes.agg(*_named("f", cells(failed)))
+           .crossJoin(in_snapshot.agg(*_named("c", cells(changed))))
+           .crossJoin(stored.agg(*_named("s", totals))))  # three one-row aggregates
+    counted = [[F.col(c) for c in (f"f{i}", f"s{2 * i}", f"s{2 * i + 1}", f"c{2 * i}", f"c{2 * i + 1}")]
                for i in range(len(rules))]
     rows = [F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(table.file_name).alias("source_file"), F.lit(r.column).alias("column_name"),
                      F.lit(r.kind).alias("rule_type"), F.lit(r.severity).alias("severity"),

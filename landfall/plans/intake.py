@@ -168,18 +168,21 @@ def cleaning_job(spark: SparkSession, landing: str, store: str, reports: str, ru
 
 
 def checks_on_cleaned(spark: SparkSession, landing: str, store: str, run_date: dt.date,
-                      contract: C.Contract = C.MARKETPLACE) -> DataFrame:
+                      contract: C.Contract = C.MARKETPLACE, parallelism: int = 16) -> DataFrame:
     """The value rules on the stored snapshots of ``run_date``, beside their results on the landed files.
 
-    Failed checks are rows; they never fail the job.
+    Tables are checked concurrently.  Failed checks are rows; they never fail the job.
     """
     tables = [t for t in contract.tables if contract.rules_for(t.name)]
     spanning = names_spanning_lines(spark, [f"{landing.rstrip('/')}/{t.file_name}" for t in tables])
-    parts = []
-    for t in tables:
+
+    def one(t: C.TableContract) -> DataFrame:
         path = f"{landing.rstrip('/')}/{t.file_name}"
         landed = load_landed(spark, path, read_header(spark, path), t.file_name in spanning)
-        parts.append(recheck.checks_before_and_after(landed, snapshot(spark, store, t, run_date), t, contract.rules_for(t.name)))
+        return recheck.checks_before_and_after(landed, snapshot(spark, store, t, run_date), t, contract.rules_for(t.name))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        parts = list(pool.map(one, tables))
     return _union(parts).select(
         "rule_id", "source_file", "column_name", "rule_type", "severity", "raw_failed_count", "failed_count", "total_count",
         status_of("failed_count").alias("status"), "nulled_count", "fixed_count")

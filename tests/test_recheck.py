@@ -4,6 +4,8 @@ import datetime as dt
 import os
 
 from landfall import contracts as C
+from landfall.operators import recheck
+from landfall.operators.clean import clean_table
 from landfall.plans import intake
 
 from helpers import TABLES, stage_tables
@@ -53,3 +55,18 @@ def test_reads_what_is_stored(spark, sf0001, scratch):
     report = {r["rule_id"]: r for r in intake.checks_on_cleaned(spark, landing, store, DATE).collect()}
     assert (report["DQ_NOT_NULL_001"]["failed_count"], report["DQ_NOT_NULL_001"]["total_count"]) == (0, 1)
     assert report["DQ_TS_001"]["fixed_count"] == 0 and report["DQ_TS_001"]["raw_failed_count"] == 2
+
+
+def test_few_changed_rows_are_looked_up_without_a_shuffle(spark, scratch):
+    """The payments are made up: of 500, two are blank, one is padded, and one of each kind comes twice."""
+    table = C.MARKETPLACE.table("order_payments")
+    values = {7: "  ", 8: "  ", 9: " 5.0"}
+    rows = [(f"o{i}", "1", "voucher", "1", values.get(i, f"{i}.0")) for i in [*range(500), 7, 9, 10]] + [(None,) * 5]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in table.columns))
+    intake.write_snapshot(clean_table(raw, table, DATE, NOW), f"{scratch}/store", table.output_name, DATE)
+    report = recheck.checks_before_and_after(raw, intake.snapshot(spark, f"{scratch}/store", table, DATE), table,
+                                             C.MARKETPLACE.rules_for("order_payments"))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    counts = {r.column_name: (r.raw_failed_count, r.failed_count, r.total_count, r.nulled_count, r.fixed_count) for r in report.collect()}
+    assert counts == {"order_id": (1, 1, 504, 0, 0), "payment_value": (5, 0, 504, 3, 2)}
+    assert plan.count("Exchange hashpartitioning(content") == 1  # of the rows found by the lookup
