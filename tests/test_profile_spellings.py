@@ -43,3 +43,8 @@ def test_columns_with_one_text_per_number_are_not_grouped_again(landed):
         return report._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
     assert shuffles("ids", "degrees") < shuffles("ids", "prices")
+
+
+def test_counts_need_no_pass_of_their_own(landed):
+    report = profile.profile_text_table(landed.select(FILE_COL, ORD_COL, "ids", "degrees", "mixed"), "a.csv", [FILE_COL, ORD_COL], TS)
+    assert report._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1  # for the samples
